@@ -11,18 +11,16 @@ Two further rules keep the answers exact and repeatable:
 * Values are first collapsed to distinct (group, value) rows with counts
   (map-side combined), so a value shared by a third of all rows costs one
   row, and ties are resolved by construction.
-* The range partitioner samples its bounds from its input. Its input is
-  therefore hash-partitioned into a fixed number of partitions and sorted
-  on the range key, which makes the bounds a function of the data alone.
-  The slice totals and the ranks are two branches of one plan that each
-  cut the data into slices, and they must cut it the same way, also when
-  adaptive execution resizes partitions or a lost task is recomputed.
+* The slice totals and the ranks are two branches of one plan, and they
+  must see the same slices; the slice-tagged rows are persisted once and
+  read by both (see ``_sliced``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,10 +31,18 @@ def _slices(df: DataFrame, num_slices: int | None) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
-def _sliced(df: DataFrame, by: Sequence[str], order: Sequence[Column], hash_cols: Sequence[str], n: int) -> DataFrame:
-    """Range-partition on (by, order) deterministically and tag rows with their slice."""
-    fixed = df.repartition(n, *[F.col(c) for c in hash_cols]).sortWithinPartitions(*[F.col(b) for b in by], *order)
-    return fixed.repartitionByRange(n, *[F.col(b) for b in by], *order).withColumn("_slice", F.spark_partition_id())
+def _sliced(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
+    """Range-partition on (by, order) and tag every row with its slice, once.
+
+    The range partitioner seeds its sampling with the id of the data set it
+    samples, so two evaluations of the same plan would cut different slices.
+    The tagged rows are therefore persisted and both the ranks and the slice
+    totals read the same tagged rows. A lost cached block is recomputed
+    through the same shuffle dependency and partitioner, so it gets the same
+    slices again.
+    """
+    tagged = df.repartitionByRange(n, *[F.col(b) for b in by], *order).withColumn("_slice", F.spark_partition_id())
+    return tagged.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def weighted_cumulative(
@@ -55,7 +61,7 @@ def weighted_cumulative(
     by = list(by)
     n = _slices(df, num_slices)
     order = [F.col(value).desc() if descending else F.col(value).asc()]
-    sliced = _sliced(df, by, order, [*by, value], n)
+    sliced = _sliced(df, by, order, n)
     w_run = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = sliced.select("*", *[F.sum(w).over(w_run).alias(f"_l_{w}") for w in weights])
     sizes = sliced.groupBy("_slice", *by).agg(*[F.sum(w).alias(f"_s_{w}") for w in weights])
@@ -148,12 +154,12 @@ def ordered_positions(
 
     Like ``row_number() - 1`` over ``Window.partitionBy(by).orderBy(order)``,
     but a large group is spread over range slices rather than one task.
-    ``key_cols`` must identify a row (they seed the fixed hash layout), and
+    ``key_cols`` must identify a row, and
     the order should end with them for a reproducible answer.
     """
     by = list(by)
     n = _slices(df, num_slices)
-    sliced = _sliced(df, by, order, [*by, *key_cols], n)
+    sliced = _sliced(df, by, order, n)
     local = sliced.withColumn("_rn_l", F.row_number().over(Window.partitionBy("_slice", *by).orderBy(*order)))
     sizes = sliced.groupBy("_slice", *by).agg(F.count(F.lit(1)).alias("_n_s"))
     w_prev = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

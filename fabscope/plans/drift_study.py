@@ -333,3 +333,27 @@ def write_drift_results_json(spark: SparkSession, table_dir: str, out_dir: str)
     df = drift_results_json_export(spark, table_dir)
     df.write.mode("overwrite").json(out_dir)
     return df
+
+
+# Reference SQL (DuckDB, tables as views) used by the tests to check the queries above.
+STRIP_DISPOSITION_SQL = """
+SELECT strip_id, machine_id, day_index,
+       CASE WHEN burn_flag = 1 THEN 'BRN' WHEN residue_flag = 1 THEN 'RES' WHEN particle_flag = 1 THEN 'PRT'
+            WHEN crack_flag = 1 THEN 'CRK' WHEN chipping_flag = 1 THEN 'CHP' ELSE 'OK' END AS disposition,
+       CAST(coalesce(chipping_count, 0) + coalesce(crack_count, 0) + coalesce(particle_count, 0)
+            + coalesce(residue_count, 0) + coalesce(burn_count, 0) AS BIGINT) AS total_defects
+FROM (SELECT DISTINCT * FROM fdc_readings)
+"""
+
+DEFECT_CODE_COUNTS_SQL = f"""
+SELECT disposition, count(*) AS n_strips, count(*) / sum(count(*)) OVER () AS share
+FROM ({STRIP_DISPOSITION_SQL}) GROUP BY disposition
+"""
+
+MACHINE_DAILY_MEANS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"""SELECT machine_id, '{c}' AS variable, day_index,
+           avg(CASE WHEN isnan({c}) THEN NULL ELSE {c} END) AS mean_value,
+           count(CASE WHEN isnan({c}) THEN NULL ELSE {c} END) AS n
+        FROM (SELECT DISTINCT * FROM fdc_readings) GROUP BY machine_id, day_index"""
+    for c in FDC_SETTINGS
+) + ") WHERE n > 0"

@@ -332,3 +332,34 @@ def run_ingest_device_health(spark: SparkSession, table_dir: str, target: str) -
     merged = cut_lineage(merged)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("collect_round").parquet(target))
     return merged
+
+
+# Reference SQL (DuckDB, tables as views) used by the tests to check the queries above.
+WEAR_KNEE_CHECK_SQL = """
+SELECT count(*) FILTER (WHERE pe_ratio > 0.7) AS n_above, count(*) FILTER (WHERE pe_ratio <= 0.7) AS n_below,
+       avg(CASE WHEN uecc > 0 THEN 1.0 ELSE 0.0 END) FILTER (WHERE pe_ratio > 0.7) AS rate_above,
+       avg(CASE WHEN uecc > 0 THEN 1.0 ELSE 0.0 END) FILTER (WHERE pe_ratio <= 0.7) AS rate_below,
+       coalesce(rate_above > 0.02 AND rate_above > 5 * rate_below, false) AS passed
+FROM (SELECT DISTINCT * FROM device_health) WHERE pe_ratio IS NOT NULL
+"""
+
+WEAR_BIN_EVENT_RATE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM device_health),
+e AS (SELECT [0.0, 0.4, 0.55, 0.65, 0.7, 0.75, 0.85, 1.0, 99.0]::DOUBLE[] AS edges),
+b AS (SELECT len(list_filter(edges, lambda v: pe_ratio > v)) AS bin, edges, uecc FROM d, e WHERE pe_ratio > 0 AND pe_ratio <= 99)
+SELECT CAST(bin AS INTEGER) AS bin, any_value(edges[bin]) AS lo, any_value(edges[bin + 1]) AS hi, count(*) AS n,
+       avg(CASE WHEN uecc > 0 THEN 1.0 ELSE 0.0 END) AS event_rate,
+       CASE WHEN avg(CASE WHEN uecc > 0 THEN 1.0 ELSE 0.0 END) > 0.3 THEN 'danger'
+            WHEN avg(CASE WHEN uecc > 0 THEN 1.0 ELSE 0.0 END) > 0.05 THEN 'caution' ELSE 'stable' END AS tier
+FROM b GROUP BY bin
+"""
+
+DEVICE_ROUND_PROGRESSION_CHECK_SQL = """
+WITH d AS (SELECT DISTINCT * FROM device_health),
+p AS (SELECT device_uid,
+             max(pe_cycle) FILTER (WHERE collect_round = 1) AS r1, max(pe_cycle) FILTER (WHERE collect_round = 2) AS r2
+      FROM d WHERE device_uid IS NOT NULL GROUP BY device_uid)
+SELECT count(*) AS n_devices, count(*) FILTER (WHERE r2 > r1) AS n_progressed,
+       count(*) FILTER (WHERE r2 > r1) / count(*) AS share, coalesce(count(*) FILTER (WHERE r2 > r1) / count(*) > 0.95, false) AS passed
+FROM p
+"""

@@ -297,3 +297,19 @@ def run_recipe_study(spark: SparkSession, table_dir: str, out_dir: str, with_mod
             os.path.join(out_dir, "recipe_what_if")
         )
     return ranking
+
+
+# Reference SQL (DuckDB, tables as views) used by the tests to check the queries above.
+EDGE_CENTER_GAP_CHECK_SQL = """
+WITH s AS (SELECT DISTINCT * FROM site_measurements)
+SELECT process,
+       avg(defect_count) FILTER (WHERE lower(trim(zone)) = 'extreme edge') AS edge_mean,
+       avg(defect_count) FILTER (WHERE lower(trim(zone)) = 'center') AS center_mean,
+       edge_mean - center_mean AS gap, coalesce(edge_mean - center_mean > 0, false) AS passed
+FROM s GROUP BY process
+"""
+
+RECIPE_FOLD_ASSIGNMENT_SQL = """
+SELECT process, rev_no, CAST(row_number() OVER (PARTITION BY process ORDER BY rev_no) - 1 AS INTEGER) AS fold, n_rows
+FROM (SELECT process, rev_no, count(*) AS n_rows FROM (SELECT DISTINCT * FROM site_measurements) GROUP BY process, rev_no)
+"""

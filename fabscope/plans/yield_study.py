@@ -324,3 +324,27 @@ def run_holdout_blind_split(spark: SparkSession, table_dir: str, out_dir: str, s
     w.where("_hold").drop("_hold", *dropped).write.mode("overwrite").parquet(os.path.join(out_dir, "holdout_features"))
     w.where(~F.col("_hold")).drop("_hold").write.mode("overwrite").parquet(os.path.join(out_dir, "training"))
     return w.where("_hold").select(KEY, "lot_id", *TARGET_COLUMNS)
+
+
+def _present_sql(cols):
+    return " + ".join(f"CASE WHEN {c} IS NOT NULL AND NOT isnan({c}) THEN 1 ELSE 0 END" for c in cols)
+
+
+# Reference SQL (DuckDB, tables as views) used by the tests to check the queries above.
+MEASUREMENT_COVERAGE_SQL = f"""
+SELECT wafer_id, lot_id, CAST({_present_sql(RESPONSE_FACTORS)} AS INTEGER) AS n_response,
+       CAST({_present_sql(DEFECT_FACTORS)} AS INTEGER) AS n_defect,
+       CAST({_present_sql(WAFER_FACTORS)} AS INTEGER) AS n_measured
+FROM (SELECT DISTINCT * FROM wafer_history)
+"""
+
+YIELD_HISTOGRAM_SQL = """
+WITH y AS (SELECT DISTINCT wafer_id, yield_pct FROM wafer_history WHERE yield_pct IS NOT NULL),
+r AS (SELECT CASE WHEN min(yield_pct) = max(yield_pct) THEN min(yield_pct) - 0.5 ELSE min(yield_pct) END AS lo0,
+             CASE WHEN min(yield_pct) = max(yield_pct) THEN max(yield_pct) + 0.5 ELSE max(yield_pct) END AS hi0 FROM y),
+b AS (SELECT least(CAST(floor((yield_pct - lo0) / ((hi0 - lo0) / 40)) AS INTEGER) + 1, 40) AS bin FROM y, r),
+g AS (SELECT range + 1 AS bin FROM range(40))
+SELECT CAST(g.bin AS INTEGER) AS bin, lo0 + (g.bin - 1) * (hi0 - lo0) / 40 AS lo, lo0 + g.bin * (hi0 - lo0) / 40 AS hi,
+       (SELECT count(*) FROM b WHERE b.bin = g.bin) AS n
+FROM g, r
+"""
