@@ -8,8 +8,10 @@ without losing or double-counting readings.
 * ``daily_means_stream``: machine daily means of the settings. A reading
   counts only when it arrives at most seven days after it was processed;
   later ones are written to a separate late-readings sink and counted.
-  Resends are dropped by strip id within the watermark. Days close, and are
-  appended once, when the event-time watermark passes them.
+  Resends are dropped by strip id within the watermark. Each batch writes
+  the days it changed to a changelog folder of its own; the current table
+  is the latest version of each day, and a day's state is dropped once the
+  event-time watermark passes it.
 * ``limit_alerts_stream``: one alert per strip and monitored outcome outside
   three nominal sigma of nominal. Late readings still alert; each batch
   appends only alerts not yet in the sink, so replays and resends never
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from fabscope.plans.drift_study import daily_means
 from fabscope.session import scratch_path
-from fabscope.sources.tables import FDC_OUTCOMES, FDC_SETTINGS, SCHEMAS, read_table
+from fabscope.sources.tables import FDC_OUTCOMES, FDC_SETTINGS, SCHEMAS, clean_doubles, read_table
 
 LATENESS = "7 days"
 
@@ -55,10 +57,15 @@ def daily_means_stream(stream: DataFrame, out_dir: str, checkpoint: str, trigger
         *[x for c in FDC_SETTINGS for x in (F.sum(c).alias(f"s_{c}"), F.count(c).alias(f"n_{c}"))]
     )
     trig = {"availableNow": True} if trigger_once else {"processingTime": "1 minute"}
+    changes = os.path.join(out_dir, "daily_changes")
+
+    def write_changes(batch: DataFrame, batch_id: int):
+        # One folder per batch: a replayed batch overwrites its own folder, so nothing is counted twice.
+        batch.write.mode("overwrite").parquet(os.path.join(changes, f"batch_id={batch_id}"))
+
     q1 = (
-        agg.writeStream.outputMode("append").format("parquet")
-        .option("path", os.path.join(out_dir, "daily")).option("checkpointLocation", os.path.join(checkpoint, "daily"))
-        .trigger(**trig).start()
+        agg.writeStream.outputMode("update").foreachBatch(write_changes)
+        .option("checkpointLocation", os.path.join(checkpoint, "daily")).trigger(**trig).start()
     )
     late = stream.where(~_on_time(stream)).select("strip_id", "machine_id", "ts", "received_at")
     q2 = (
@@ -71,9 +78,13 @@ def daily_means_stream(stream: DataFrame, out_dir: str, checkpoint: str, trigger
 
 def read_daily_means(spark: SparkSession, out_dir: str) -> DataFrame:
     """The closed days written by the stream, in the long (machine, variable, day) form."""
-    d = spark.read.parquet(os.path.join(out_dir, "daily"))
-    # A day may close in two event-time windows when the session zone is not UTC: merge them.
-    d = d.groupBy("machine_id", "day_index").agg(*[F.sum(c).alias(c) for c in d.columns if c[:2] in ("s_", "n_")])
+    d = spark.read.parquet(os.path.join(out_dir, "daily_changes"))
+    vals = [c for c in d.columns if c[:2] in ("s_", "n_")]
+    # The latest update of each (machine, day, window) is its current value.
+    d = d.groupBy("machine_id", "day_index", "w").agg(F.max_by(F.struct(*vals), F.col("batch_id")).alias("_v"))
+    d = d.select("machine_id", "day_index", *[F.col(f"_v.{c}").alias(c) for c in vals])
+    # A day may fall in two event-time windows when the session zone is not UTC: merge them.
+    d = d.groupBy("machine_id", "day_index").agg(*[F.sum(c).alias(c) for c in vals])
     arr = F.array(*[F.struct(F.lit(c).alias("variable"), (F.col(f"s_{c}") / F.col(f"n_{c}")).alias("mean_value"), F.col(f"n_{c}").alias("n")) for c in FDC_SETTINGS])
     return d.select("machine_id", "day_index", F.inline(arr)).where(F.col("n") > 0).select(
         "machine_id", "variable", "day_index", "mean_value", "n"
@@ -140,5 +151,5 @@ def fdc_stream_limit_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def batch_daily_means(df: DataFrame) -> DataFrame:
     """The same result computed in batch, for comparison: on-time distinct readings only."""
-    d = df.where(_on_time(df)).dropDuplicates(["strip_id"])
+    d = clean_doubles(df.where(_on_time(df)).dropDuplicates(["strip_id"]))
     return daily_means(d, "machine_id", "day_index", FDC_SETTINGS)
