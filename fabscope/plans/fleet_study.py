@@ -44,16 +44,23 @@ def _whole_rows(spark, table_dir):
     return read_table(spark, table_dir, "device_health").dropDuplicates()
 
 
+def _request_rows(spark, table_dir, metric, group, filters):
+    """Distinct device rows with only the columns a request reads (repeats share their key)."""
+    cols = [c for c in dict.fromkeys([metric, group, *[f[0] for f in filters]]) if c]
+    return devices(spark, table_dir, cols)
+
+
 def audited_aggregate(spark: SparkSession, table_dir: str) -> DataFrame:
     """Median health by vendor for worn, cool devices (pe_ratio >= 0.5, temp_max_c <= 70), with its audit trail."""
-    return agg.audited_aggregate(
-        _whole_rows(spark, table_dir), "health_pct", "median", "vendor", [("pe_ratio", ">=", 0.5), ("temp_max_c", "<=", 70)]
-    )
+    filters = [("pe_ratio", ">=", 0.5), ("temp_max_c", "<=", 70)]
+    rows = _request_rows(spark, table_dir, "health_pct", "vendor", filters)
+    return agg.audited_aggregate(rows, "health_pct", "median", "vendor", filters)
 
 
 def fleet_audited_answers(spark: SparkSession, table_dir: str) -> DataFrame:
     """Answers to the seven fixed fleet questions, each with its audit trail."""
-    df = _whole_rows(spark, table_dir)
+    cols = sorted({c for _, _, m, g, fs in FLEET_REQUESTS for c in [m, g, *[f[0] for f in fs]] if c})
+    df = devices(spark, table_dir, cols)
     out = None
     for no, a, metric, group, filters in FLEET_REQUESTS:
         r = agg.audited_aggregate(df, metric, a, group, filters).select(
@@ -72,9 +79,8 @@ def write_fleet_answers(spark: SparkSession, table_dir: str, out_dir: str) -> Da
 
 def fleet_group_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rows and mean wear, errors, health and temperature per vendor; every expected vendor listed."""
-    df = _whole_rows(spark, table_dir)
-    p = agg.group_profile(df, "vendor", ["pe_ratio", "uecc", "health_pct", "temp_max_c"], VENDORS)
-    return p
+    cols = ["pe_ratio", "uecc", "health_pct", "temp_max_c"]
+    return agg.group_profile(devices(spark, table_dir, ["vendor", *cols]), "vendor", cols, VENDORS)
 
 
 def binned_event_rate(df: DataFrame, x: str, event, edges) -> DataFrame:
@@ -90,7 +96,7 @@ def binned_event_rate(df: DataFrame, x: str, event, edges) -> DataFrame:
 
 def wear_bin_event_rate(spark: SparkSession, table_dir: str) -> DataFrame:
     """Uncorrectable-error rate per wear bin of rated life, with a risk tier."""
-    return binned_event_rate(_whole_rows(spark, table_dir), "pe_ratio", F.col("uecc") > 0, WEAR_EDGES)
+    return binned_event_rate(devices(spark, table_dir, ["pe_ratio", "uecc"]), "pe_ratio", F.col("uecc") > 0, WEAR_EDGES)
 
 
 def rated_usage(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -224,7 +230,7 @@ def run_wearout_risk_study(spark: SparkSession, table_dir: str, out_dir: str) ->
 
 def device_round_progression_check(spark: SparkSession, table_dir: str, min_share: float = 0.95) -> DataFrame:
     """Devices must read strictly more program/erase cycles in round 2 than in round 1."""
-    d = _whole_rows(spark, table_dir)
+    d = devices(spark, table_dir, ["pe_cycle"])
     per = d.groupBy("device_uid").agg(
         F.max(F.when(F.col("collect_round") == 1, F.col("pe_cycle"))).alias("_r1"),
         F.max(F.when(F.col("collect_round") == 2, F.col("pe_cycle"))).alias("_r2"),
@@ -240,7 +246,7 @@ def device_round_progression_check(spark: SparkSession, table_dir: str, min_shar
 
 def wear_knee_check(spark: SparkSession, table_dir: str, threshold: float = 0.7) -> DataFrame:
     """The error rate must jump once wear passes the threshold of rated life."""
-    d = _whole_rows(spark, table_dir).where(F.col("pe_ratio").isNotNull())
+    d = devices(spark, table_dir, ["pe_ratio", "uecc"]).where(F.col("pe_ratio").isNotNull())
     ev_ = (F.col("uecc") > 0).cast("double")
     above = F.col("pe_ratio") > threshold
     g = d.agg(
@@ -289,7 +295,7 @@ def device_quality_report(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def approx_median_by_vendor(spark: SparkSession, table_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median health per vendor from a mergeable quantile sketch (rank error about 1/accuracy)."""
-    d = _whole_rows(spark, table_dir).where(F.col("health_pct").isNotNull() & F.col("vendor").isNotNull())
+    d = devices(spark, table_dir, ["vendor", "health_pct"]).where(F.col("health_pct").isNotNull() & F.col("vendor").isNotNull())
     return d.groupBy("vendor").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("health_pct", 0.5, accuracy).cast("long").alias("approx_median")
     )
