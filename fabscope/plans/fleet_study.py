@@ -369,3 +369,26 @@ SELECT count(*) AS n_devices, count(*) FILTER (WHERE r2 > r1) AS n_progressed,
        count(*) FILTER (WHERE r2 > r1) / count(*) AS share, coalesce(count(*) FILTER (WHERE r2 > r1) / count(*) > 0.95, false) AS passed
 FROM p
 """
+
+RATED_USAGE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM device_health), r AS (SELECT DISTINCT * FROM device_ratings)
+SELECT d.device_uid, d.collect_round, r.rated_pe,
+       CASE WHEN r.rated_pe IS NULL OR r.rated_pe = 0 THEN NULL ELSE d.pe_cycle / r.rated_pe END AS usage_ratio
+FROM d LEFT JOIN r ON d.vendor = r.vendor AND d.product_family = r.product_family
+"""
+
+FLEET_GROUP_PROFILE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM device_health WHERE vendor IS NOT NULL),
+g AS (SELECT vendor, count(*) AS n, avg(pe_ratio) AS mean_pe_ratio, avg(uecc) AS mean_uecc,
+             avg(health_pct) AS mean_health_pct, avg(temp_max_c) AS mean_temp_max_c FROM d GROUP BY vendor),
+l AS (SELECT unnest(['NVX', 'QML', 'TSR']) AS vendor)
+SELECT coalesce(l.vendor, g.vendor) AS vendor, coalesce(g.n, 0) AS n, g.mean_pe_ratio, g.mean_uecc, g.mean_health_pct, g.mean_temp_max_c
+FROM l FULL JOIN g ON l.vendor = g.vendor
+"""
+
+DEVICE_DATASET_SUMMARY_SQL = """
+SELECT (SELECT count(*) FROM device_health) AS n_rows, count(*) AS n_distinct_rows, 18 AS n_columns,
+       count(DISTINCT device_uid) AS n_devices, count(DISTINCT vendor) AS n_vendors,
+       count(DISTINCT product_family) AS n_families, avg(CASE WHEN uecc > 0 THEN 1.0 ELSE 0.0 END) AS uecc_rate
+FROM (SELECT DISTINCT * FROM device_health)
+"""

@@ -19,4 +19,11 @@ ORACLES = {
     "recipe_fold_assignment": recipe_study.RECIPE_FOLD_ASSIGNMENT_SQL,
     "measurement_coverage": yield_study.MEASUREMENT_COVERAGE_SQL,
     "yield_histogram": yield_study.YIELD_HISTOGRAM_SQL,
+    "rated_usage": fleet_study.RATED_USAGE_SQL,
+    "fleet_group_profile": fleet_study.FLEET_GROUP_PROFILE_SQL,
+    "device_dataset_summary": fleet_study.DEVICE_DATASET_SUMMARY_SQL,
+    "recipe_spread_check": recipe_study.RECIPE_SPREAD_CHECK_SQL,
+    "site_position_features": recipe_study.SITE_POSITION_FEATURES_SQL,
+    "tool_one_hot": reliability_study.TOOL_ONE_HOT_SQL,
+    "spec_deviation": reliability_study.SPEC_DEVIATION_SQL,
 }

@@ -313,3 +313,19 @@ RECIPE_FOLD_ASSIGNMENT_SQL = """
 SELECT process, rev_no, CAST(row_number() OVER (PARTITION BY process ORDER BY rev_no) - 1 AS INTEGER) AS fold, n_rows
 FROM (SELECT process, rev_no, count(*) AS n_rows FROM (SELECT DISTINCT * FROM site_measurements) GROUP BY process, rev_no)
 """
+
+RECIPE_SPREAD_CHECK_SQL = """
+WITH s AS (SELECT DISTINCT * FROM site_measurements),
+r AS (SELECT process, rev_no, avg(top_cd_nm) AS top_cd_nm, avg(mid_cd_nm) AS mid_cd_nm, avg(bottom_cd_nm) AS bottom_cd_nm,
+             avg(CASE WHEN process = 'gate' THEN depth_a ELSE depth_nm END) AS depth FROM s GROUP BY process, rev_no),
+l AS (UNPIVOT r ON top_cd_nm, mid_cd_nm, bottom_cd_nm, depth INTO NAME measure VALUE mu)
+SELECT process, measure, count(mu) AS n_recipes, max(mu) - min(mu) AS spread, coalesce(max(mu) - min(mu) > 0.1, false) AS passed
+FROM l GROUP BY process, measure
+"""
+
+SITE_POSITION_FEATURES_SQL = """
+SELECT sample_no,
+       CAST(CASE lower(trim(zone)) WHEN 'center' THEN 0 WHEN 'mid' THEN 1 WHEN 'edge' THEN 2 WHEN 'extreme edge' THEN 3 END AS INTEGER) AS zone_code,
+       sin(radians(angle_deg)) AS angle_sin, cos(radians(angle_deg)) AS angle_cos, radius_frac
+FROM (SELECT DISTINCT * FROM site_measurements)
+"""
