@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fabscope.operators import aggregates as agg
 from fabscope.operators import checks as chk
 from fabscope.operators import evaluation as ev
+from fabscope.operators import models as md
 from fabscope.session import cut_lineage
 from fabscope.sources.tables import SCHEMAS, load_clean, read_table
 
@@ -199,7 +200,7 @@ def wearout_logistic(spark: SparkSession, table_dir: str, max_iter: int = 200) -
     wmap = F.create_map(*[x for lab, n in counts.items() for x in (F.lit(lab), F.lit(n_train / (2.0 * n)))])
     train = train.withColumn("w", wmap[F.col("label")])
     lr = LogisticRegression(labelCol="label", weightCol="w", regParam=1.0 / n_train, elasticNetParam=0.0, maxIter=max_iter, standardization=False)
-    model = lr.fit(train)
+    model = lr.fit(md.right_size(train, n_train))
     scored = _prob1(model.transform(d.where("is_test")))
     return _evaluate("logistic", scored.select(*KEY, "label", "score"))
 
@@ -210,7 +211,7 @@ def wearout_boosted(spark: SparkSession, table_dir: str, rounds: int = 300, rate
 
     d = _vectorize(_model_frame(spark, table_dir, standardized=False).fillna(-1.0e9, MODEL_FEATURES), MODEL_FEATURES)
     gbt = GBTClassifier(labelCol="label", maxIter=rounds, stepSize=rate, seed=7)
-    model = gbt.fit(d.where(~F.col("is_test")))
+    model = gbt.fit(md.right_size(d.where(~F.col("is_test")), d.count()))
     scored = _prob1(model.transform(d.where("is_test")))
     return _evaluate("gradient_boosting", scored.select(*KEY, "label", "score"))
 
