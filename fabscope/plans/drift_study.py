@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fabscope.functions.ranking import exact_quantiles
 from fabscope.functions.stats import clip, pearson_agg
 from fabscope.operators import checks as chk
+from fabscope.operators import features as feat
 from fabscope.operators import screening as scr
 from fabscope.operators import trends as tr
 from fabscope.session import small_result
@@ -210,11 +211,8 @@ def run_drift_monitoring_study(spark: SparkSession, table_dir: str, out_dir: str
 
 def disposition(df: DataFrame) -> DataFrame:
     """One disposition code per strip (the last set flag in priority order, else OK) and its defect total."""
-    code = F.lit("OK")
-    for kind, c in DISPOSITION_CODES:
-        code = F.when(F.col(f"{kind}_flag") == 1, F.lit(c)).otherwise(code)
-    total = sum(F.coalesce(F.col(f"{k}_count"), F.lit(0)) for k in DEFECT_KINDS)
-    return df.select("strip_id", "machine_id", "day_index", code.alias("disposition"), total.cast("long").alias("total_defects"))
+    coded = feat.priority_code(df, [(f"{k}_flag", c) for k, c in DISPOSITION_CODES], [f"{k}_count" for k in DEFECT_KINDS])
+    return coded.select("strip_id", "machine_id", "day_index", "disposition", "total_defects")
 
 
 def strip_disposition(spark: SparkSession, table_dir: str) -> DataFrame:

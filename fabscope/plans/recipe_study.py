@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fabscope.operators.features import site_features
 from fabscope.session import small_result
 from fabscope.sources.tables import RECIPE_PARAMS, SITE_MEASURES, load_clean, read_table
 
@@ -111,10 +112,7 @@ def clip_sites_to_spec(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def position_features(df: DataFrame) -> DataFrame:
-    code = F.create_map(*[x for i, z in enumerate(ZONES) for x in (F.lit(z.lower()), F.lit(i))])[F.lower(F.trim(F.col("zone")))]
-    return df.withColumn("zone_code", code.cast("int")).withColumn("angle_sin", F.sin(F.radians("angle_deg"))).withColumn(
-        "angle_cos", F.cos(F.radians("angle_deg"))
-    )
+    return site_features(df, "zone", "angle_deg", ZONES)
 
 
 def site_position_features(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -13,9 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fabscope.functions.ranking import exact_quantiles
-from fabscope.functions.stats import clip, correlation_p_value, key_uniform
+from fabscope.functions.stats import correlation_p_value, key_uniform
 from fabscope.operators import checks as chk
+from fabscope.operators import features as feat
+from fabscope.operators import sampling as smp
 from fabscope.operators import screening as scr
 from fabscope.session import small_result
 from fabscope.sources.tables import (
@@ -136,23 +137,14 @@ def loss_share_closure(spark: SparkSession, table_dir: str, cap: float = 38.0, t
     composition sums to exactly ``total``.
     """
     df = wafers(spark, table_dir, [KEY, *FAIL_SHARES])
-    s = sum(F.col(c) for c in FAIL_SHARES)
-    factor = F.when(s == 0, F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.lit(cap) / s))
-    rounded = {c: F.round((F.col(c) * factor).cast("decimal(38,12)"), 2) for c in FAIL_SHARES}
-    any_null = F.greatest(*[F.col(c).isNull() for c in FAIL_SHARES])
-    total_dec = sum(rounded.values())
-    out = [F.when(~any_null, rounded[c]).cast("double").alias(c) for c in FAIL_SHARES]
-    return df.select(KEY, *out, F.when(~any_null, F.lit(total).cast("decimal(38,2)") - total_dec).cast("double").alias("yield_pct"))
+    return feat.close_composition(df, FAIL_SHARES, "yield_pct", cap, total).select(KEY, *FAIL_SHARES, "yield_pct")
 
 
 def top_screen_findings(spark: SparkSession, table_dir: str, k: int = 10, screen: DataFrame | None = None) -> DataFrame:
     """The k strongest screening correlations by absolute value (ties by factor, target)."""
     screen = screen if screen is not None else spearman_screen(spark, table_dir)
-    w = Window.orderBy(F.abs("spearman").desc(), "factor", "target")
-    # The screen has one row per (factor, target) pair, so a global ordering is small.
-    return screen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
-        F.col("rank").cast("int"), "factor", "target", "spearman", "q_value"
-    )
+    top = smp.top_findings(screen, "spearman", k, ["factor", "target"], absolute=True)
+    return top.select("rank", "factor", "target", "spearman", "q_value")
 
 
 def known_causes(spark: SparkSession, table_dir: str, study: str) -> DataFrame:
@@ -288,20 +280,13 @@ def inspection_sample(spark: SparkSession, table_dir: str, base_rate: float = 0.
     """Select wafers for inspection with probability rising with yield loss, reproducibly by wafer id."""
     w = wafers(spark, table_dir, [KEY, "yield_pct"]).where(F.col("yield_pct").isNotNull())
     risk = w.select(KEY, (100 - F.col("yield_pct")).alias("risk"))
-    q = {r["p"]: r["q"] for r in exact_quantiles(risk, [], "risk", [0.05, 0.95]).collect()}
-    p5, p95 = q[0.05], q[0.95]
-    z = F.lit(0.0) if p95 == p5 else clip((F.col("risk") - p5) / (p95 - p5), 0.0, 1.0)
-    zed = risk.withColumn("z", z)
-    mean_z = zed.agg(F.avg("z")).first()[0]
-    p = clip(base_rate * (1 + gain * (F.col("z") - F.lit(mean_z))), 0.002, 0.98)
-    return zed.withColumn("p", p).where(key_uniform(KEY, "inspect") < F.col("p")).select(KEY, "risk", "z", "p")
+    return smp.risk_weighted_sample(risk, "risk", KEY, base_rate, gain, "inspect").select(KEY, "risk", "z", "p")
 
 
 def scatter_sample(spark: SparkSession, table_dir: str, factor: str = "step05_r1", n: int = 2000) -> DataFrame:
     """A bounded uniform sample of complete (factor, yield) points, reproducible by wafer id."""
-    w = wafers(spark, table_dir, [KEY, factor, "yield_pct"]).where(F.col(factor).isNotNull() & F.col("yield_pct").isNotNull())
-    ranked = w.withColumn("_u", key_uniform(KEY, "scatter"))
-    return ranked.orderBy("_u", KEY).limit(n).select(KEY, F.col(factor).alias("x"), F.col("yield_pct").alias("y"))
+    w = wafers(spark, table_dir, [KEY, factor, "yield_pct"])
+    return smp.bounded_sample(w, [factor, "yield_pct"], n, KEY, "scatter").select(KEY, F.col(factor).alias("x"), F.col("yield_pct").alias("y"))
 
 
 TARGET_COLUMNS = ["yield_pct", *FAIL_SHARES]
@@ -321,7 +306,8 @@ def run_holdout_blind_split(spark: SparkSession, table_dir: str, out_dir: str, s
     """Write the target-free holdout table and the training table; return the answer key."""
     w = _holdout_flag(wafers(spark, table_dir), share)
     dropped = [c for c in w.columns if c in TARGET_COLUMNS or c.startswith("fr_") or c.startswith("fb_")]
-    w.where("_hold").drop("_hold", *dropped).write.mode("overwrite").parquet(os.path.join(out_dir, "holdout_features"))
+    features, _ = feat.blind_split(w.where("_hold").drop("_hold"), KEY, dropped)
+    features.write.mode("overwrite").parquet(os.path.join(out_dir, "holdout_features"))
     w.where(~F.col("_hold")).drop("_hold").write.mode("overwrite").parquet(os.path.join(out_dir, "training"))
     return w.where("_hold").select(KEY, "lot_id", *TARGET_COLUMNS)
 
