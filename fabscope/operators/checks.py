@@ -134,3 +134,72 @@ def check_categories(col: str, expected: Sequence[str], name: str, normalize: bo
     c = F.upper(F.trim(F.col(col))) if normalize else F.col(col)
     n_bad = F.count_if(c.isNotNull() & ~c.isin(list(expected)))
     return Check(name, F.when(F.count(c) > 0, n_bad), lambda o: o == 0, f"values not in {sorted(expected)}")
+
+
+def check_shape(rows: int, cols: int, n_columns: int, name: str = "shape") -> Check:
+    """Row count equals ``rows`` and the table has ``cols`` columns (``n_columns`` is len(df.columns))."""
+    ok_cols = n_columns == cols
+    return Check(name, F.count(F.lit(1)), lambda o: (o == rows) & F.lit(ok_cols), f"expects {rows} rows and {cols} columns")
+
+
+def check_mnar(feature: str, target: str, min_gap: float, min_side: int = 30, name: str | None = None) -> Check:
+    """Mean target of rows missing ``feature`` minus rows having it is at least ``min_gap``, with enough rows on each side."""
+    miss = ~present(F.col(feature))
+    n_m, n_u = F.count_if(~miss), F.count_if(miss)
+    gap = F.avg(F.when(miss, F.col(target))) - F.avg(F.when(~miss, F.col(target)))
+    observed = F.when((n_m >= min_side) & (n_u >= min_side), gap)
+    return Check(name or f"mnar_{feature}", observed, lambda o: o >= min_gap, f"unmeasured minus measured mean {target}")
+
+
+def check_rate_band(flag: Column, lo: float, hi: float, name: str, strict: bool = False) -> Check:
+    """The share of rows where ``flag`` holds lies in [lo, hi] (or strictly inside when ``strict``)."""
+    rate = F.avg(F.coalesce(flag, F.lit(False)).cast("double"))
+    if strict:
+        return Check(name, rate, lambda o: (o > lo) & (o < hi), f"rate strictly inside ({lo}, {hi})")
+    return Check(name, rate, lambda o: (o >= lo) & (o <= hi), f"rate inside [{lo}, {hi}]")
+
+
+def check_group_gap(value: str, high: Column, low: Column, min_gap: float, name: str) -> Check:
+    """Mean of ``value`` in the ``high`` cohort exceeds the ``low`` cohort by more than ``min_gap``."""
+    gap = F.avg(F.when(high, F.col(value))) - F.avg(F.when(low, F.col(value)))
+    return Check(name, gap, lambda o: o > min_gap, f"cohort gap of {value} above {min_gap}")
+
+
+def check_correlation(a: str, b: str, min_abs: float = 0.5, name: str | None = None) -> Check:
+    """abs(Pearson(a, b)) over rows with both present exceeds ``min_abs``; undefined fails."""
+    from fabscope.functions.stats import pearson_agg
+
+    both = F.col(a).isNotNull() & F.col(b).isNotNull()
+    r = pearson_agg(F.when(both, F.col(a)), F.when(both, F.col(b)))
+    return Check(name or f"corr_{a}_{b}", F.abs(r), lambda o: o > min_abs, f"abs Pearson of {a} and {b}")
+
+
+def check_knee(x: str, event: Column, threshold: float = 0.7, name: str = "knee") -> Check:
+    """Event rate above ``threshold`` exceeds 0.02 and five times the rate at or below it; observed is the rate above."""
+    ev = F.coalesce(event, F.lit(False)).cast("double")
+    above = F.avg(F.when(F.col(x) > threshold, ev))
+    below = F.avg(F.when(F.col(x) <= threshold, ev))
+    observed = F.when(above > 5 * below, above).otherwise(-above)
+    return Check(name, observed, lambda o: o > 0.02, f"event rate above {x} = {threshold}, negative when not 5x the rate below")
+
+
+def group_spread(df: DataFrame, key: str, cols: Sequence[str], min_spread: float, by: Sequence[str] = ()) -> DataFrame:
+    """Highest minus lowest group mean per column (and per ``by``); passed when above ``min_spread``."""
+    by = list(by)
+    per = df.groupBy(*by, key).agg(*[F.avg(c).alias(c) for c in cols])
+    arr = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("mu")) for c in cols])
+    long = per.select(*by, F.inline(arr))
+    g = long.groupBy(*by, "measure").agg(F.count("mu").alias("n_groups"), (F.max("mu") - F.min("mu")).alias("spread"))
+    return g.withColumn("passed", F.coalesce(F.col("spread") > min_spread, F.lit(False)))
+
+
+def progression(df: DataFrame, key: str, round_col: str, value: str, min_share: float = 0.95) -> DataFrame:
+    """Share of keys whose value in round 2 is strictly above round 1; a missing round counts against."""
+    per = df.groupBy(key).agg(
+        F.max(F.when(F.col(round_col) == 1, F.col(value))).alias("_r1"),
+        F.max(F.when(F.col(round_col) == 2, F.col(value))).alias("_r2"),
+    )
+    ok = F.coalesce(F.col("_r2") > F.col("_r1"), F.lit(False))
+    g = per.where(F.col(key).isNotNull()).agg(F.count(F.lit(1)).alias("n_keys"), F.count_if(ok).alias("n_progressed"))
+    share = F.try_divide(F.col("n_progressed").cast("double"), F.col("n_keys"))
+    return g.select("n_keys", "n_progressed", share.alias("share"), F.coalesce(share > min_share, F.lit(False)).alias("passed"))
