@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fabscope.functions.ranking import exact_quantiles
@@ -65,9 +65,9 @@ def audited_aggregate(
     if agg == "median":
         med = exact_quantiles(d.where("_m").select("_g", F.col(metric).alias("_v")), ["_g"], "_v", [0.5])
         g = g.drop("value").join(med.select("_g", F.col("q").alias("value")), "_g", "left")
-    # One row per group value: the request totals are a window over that small result.
-    whole = Window.partitionBy()
-    g = g.withColumn("rows_scanned", F.sum("_scanned").over(whole)).withColumn("rows_matched", F.sum("_matched").over(whole))
+    # Request totals: one row, attached to every group row on a constant key.
+    totals = g.agg(F.sum("_scanned").alias("rows_scanned"), F.sum("_matched").alias("rows_matched")).withColumn("_one", F.lit(1))
+    g = g.withColumn("_one", F.lit(1)).join(F.broadcast(totals), "_one")
     keep = (F.col("_matched") > 0) & (F.col("_g").isNotNull() if group_by else F.lit(True))
     return g.where(keep).select(
         F.col("_g").alias("group_value"), F.col("value").cast("double").alias("value"),
