@@ -84,3 +84,44 @@ def group_profile(df: DataFrame, key: str, cols: Sequence[str], levels: Sequence
     lv = df.sparkSession.createDataFrame([(v,) for v in levels], f"{key} string")
     out = lv.join(g, key, "full")
     return out.withColumn("n", F.coalesce("n", F.lit(0)).cast("long")).select(key, "n", *[f"{prefix}{c}" for c in cols])
+
+
+def value_counts(df: DataFrame, col: str, out: str = "n") -> DataFrame:
+    """Rows per category with its share, most frequent first (ties by category)."""
+    g = df.groupBy(col).agg(F.count(F.lit(1)).alias(out))
+    total = g.agg(F.sum(out).alias("_t")).withColumn("_one", F.lit(1))
+    # One total row, attached on a constant key.
+    j = g.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    return j.select(col, out, (F.col(out) / F.col("_t")).alias("share")).orderBy(F.col(out).desc(), F.col(col))
+
+
+def histogram(df: DataFrame, col: str, bins: int = 40) -> DataFrame:
+    """Equal-width counts from min to max: bin i covers [lo, hi), the last bin also holds the maximum.
+
+    All bins appear, empty ones with n = 0; a constant column spans value - 0.5 to value + 0.5.
+    """
+    x = df.select(F.col(col).cast("double").alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
+    rng = x.agg(F.min("_x").alias("mn"), F.max("_x").alias("mx"))
+    lo = F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn"))
+    hi = F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx"))
+    bounds = rng.select(lo.alias("_lo"), ((hi - lo) / bins).alias("_w"), F.lit(1).alias("_one"))
+    counted = (
+        x.withColumn("_one", F.lit(1)).join(F.broadcast(bounds), "_one")
+        .select(F.least(F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")) + 1, F.lit(bins)).cast("int").alias("bin"))
+        .groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
+    )
+    grid = bounds.select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "_lo", "_w")
+    return grid.join(counted, "bin", "left").select(
+        "bin", (F.col("_lo") + (F.col("bin") - 1) * F.col("_w")).alias("lo"), (F.col("_lo") + F.col("bin") * F.col("_w")).alias("hi"),
+        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+    )
+
+
+def dataset_summary(raw: DataFrame, distinct_cols: Sequence[str], rate_flags: dict | None = None) -> DataFrame:
+    """Rows, distinct rows, columns, exact distinct counts of ``distinct_cols`` and overall rates of flags."""
+    n_rows = raw.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("_one", F.lit(1))
+    d = raw.dropDuplicates()
+    aggs = [F.count(F.lit(1)).alias("n_distinct_rows"), *[F.count_distinct(c).alias(f"n_{c}") for c in distinct_cols]]
+    aggs += [F.avg(F.coalesce(cond, F.lit(False)).cast("double")).alias(name) for name, cond in (rate_flags or {}).items()]
+    s = d.agg(*aggs).withColumn("_one", F.lit(1))
+    return n_rows.join(s, "_one").drop("_one").withColumn("n_columns", F.lit(len(raw.columns)).cast("int"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fabscope.functions.ranking import exact_quantiles
 from fabscope.functions.stats import clip, pearson_agg
 from fabscope.operators import checks as chk
+from fabscope.operators.aggregates import value_counts
 from fabscope.operators import features as feat
 from fabscope.operators import screening as scr
 from fabscope.operators import trends as tr
@@ -223,10 +224,7 @@ def strip_disposition(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def defect_code_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Strips per disposition code with their share, most frequent first."""
-    g = strip_disposition(spark, table_dir).groupBy("disposition").agg(F.count(F.lit(1)).alias("n_strips"))
-    # At most six codes: the share's denominator is a window over the tiny result.
-    share = F.col("n_strips") / F.sum("n_strips").over(Window.partitionBy())
-    return g.select("disposition", "n_strips", share.alias("share")).orderBy(F.col("n_strips").desc(), "disposition")
+    return value_counts(strip_disposition(spark, table_dir), "disposition", "n_strips")
 
 
 def _pairwise_pearson(df: DataFrame, pairs):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fabscope.functions.stats import correlation_p_value, key_uniform
 from fabscope.operators import checks as chk
+from fabscope.operators.aggregates import histogram
 from fabscope.operators import features as feat
 from fabscope.operators import sampling as smp
 from fabscope.operators import screening as scr
@@ -95,24 +96,7 @@ def quantile_profile(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def yield_histogram(spark: SparkSession, table_dir: str, bins: int = 40) -> DataFrame:
     """Counts of wafer yield in equal-width bins from the lowest to the highest yield; empty bins kept."""
-    y = wafers(spark, table_dir, [KEY, "yield_pct"]).where(F.col("yield_pct").isNotNull())
-    rng = y.agg(F.min("yield_pct").alias("mn"), F.max("yield_pct").alias("mx"))
-    lo = F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn"))
-    hi = F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx"))
-    bounds = rng.select(lo.alias("lo0"), ((hi - lo) / bins).alias("w"))
-    # One bounds row against every value: a broadcast of one row.
-    counted = (
-        y.join(F.broadcast(bounds), how="left")
-        .select(F.least(F.floor((F.col("yield_pct") - F.col("lo0")) / F.col("w")) + 1, F.lit(bins)).cast("int").alias("bin"))
-        .groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
-    )
-    grid = bounds.select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "lo0", "w")
-    return grid.join(counted, "bin", "left").select(
-        "bin",
-        (F.col("lo0") + (F.col("bin") - 1) * F.col("w")).alias("lo"),
-        (F.col("lo0") + F.col("bin") * F.col("w")).alias("hi"),
-        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-    )
+    return histogram(wafers(spark, table_dir, [KEY, "yield_pct"]), "yield_pct", bins)
 
 
 def _n_present(cols):
