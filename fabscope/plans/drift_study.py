@@ -24,6 +24,7 @@ from fabscope.operators import trends as tr
 from fabscope.session import small_result
 from fabscope.sources.tables import DEFECT_KINDS, FDC_OUTCOMES, FDC_SETTINGS, load_clean, read_table
 
+PERIOD_START = "2026-02-02"
 WINDOWS = {"full": None, "last45": 45, "last30": 30, "last21": 21, "last14": 14, "last7": 7}
 SERIES = ["machine_id", "variable"]
 # Disposition codes per defect flag, in priority order (a later flag wins).
@@ -286,8 +287,8 @@ def early_late_shift_check(spark: SparkSession, table_dir: str, days: int = 120,
 def fdc_quality_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Data-quality report for dicing telemetry; every check is listed."""
     df = read_table(spark, table_dir, "fdc_readings").dropDuplicates()
-    start = F.lit("2026-02-02").cast("timestamp_ntz")
-    whole_days = F.floor((F.unix_micros(F.col("ts").cast("timestamp")) - F.unix_micros(start.cast("timestamp"))) / 86_400_000_000)
+    # Whole days since the start of the period, on calendar dates (no time zone involved).
+    whole_days = F.datediff(F.to_date("ts"), F.lit(PERIOD_START).cast("date"))
     checks = [
         chk.check_unique(["strip_id"], "unique_strip_id"),
         chk.check_categories("shift", ["A", "B", "C"], "shift_categories"),
