@@ -166,7 +166,7 @@ def small_split(spark: SparkSession, table_dir: str) -> DataFrame:
     """Model input: features, label and split flag, written once so both models train on the same rows."""
     d = devices(spark, table_dir, [*KEY, "uecc", *MODEL_FEATURES])
     s = split_devices(d).select(*KEY, "label", "is_test", *[F.col(c).cast("double") for c in MODEL_FEATURES])
-    return cut_lineage(s)
+    return cut_lineage(s.sortWithinPartitions(*KEY))
 
 
 def _evaluate(model_name: str, scored: DataFrame) -> DataFrame:
