@@ -69,12 +69,13 @@ def yield_root_cause_study(spark: SparkSession, table_dir: str) -> DataFrame:
     return control_window(spark, table_dir)
 
 
-def run_yield_root_cause_study(spark: SparkSession, table_dir: str, out_dir: str) -> DataFrame:
+def run_yield_root_cause_study(spark: SparkSession, table_dir: str, out_dir: str, with_models: bool = True) -> DataFrame:
     """The whole yield job with its side outputs written under ``out_dir``.
 
     Writes the screening and specificity tables, the detection score against
-    known causes and the operating windows as JSON records (non-finite
-    numbers become null). The screen is computed once and reused.
+    known causes, the missingness ablation metrics (``with_models``) and the
+    operating windows as JSON records (non-finite numbers become null). The
+    screen is computed once and reused.
     """
     from fabscope.sources.io import json_sink
 
@@ -85,6 +86,10 @@ def run_yield_root_cause_study(spark: SparkSession, table_dir: str, out_dir: str
     spec.write.mode("overwrite").parquet(os.path.join(out_dir, "specificity"))
     driver_detection_score(spark, table_dir, spec).write.mode("overwrite").json(os.path.join(out_dir, "driver_detection_score"))
     json_sink(windows, os.path.join(out_dir, "control_windows"))
+    if with_models:
+        from fabscope.plans import yield_models
+
+        json_sink(yield_models.missingness_ablation(spark, table_dir), os.path.join(out_dir, "missingness_ablation"))
     return windows
 
 

@@ -27,7 +27,7 @@ def test_json_sink_nested_per_key(spark, tmp_path):
 
 
 def test_yield_job_writes_its_side_outputs(spark, sf01, tmp_path):
-    windows = yield_study.run_yield_root_cause_study(spark, sf01, str(tmp_path))
+    windows = yield_study.run_yield_root_cause_study(spark, sf01, str(tmp_path), with_models=False)
     assert windows.count() > 0
     for name in ("screening", "specificity"):
         assert spark.read.parquet(str(tmp_path / name)).count() > 0

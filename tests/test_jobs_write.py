@@ -41,3 +41,44 @@ def test_device_upsert_merges_by_key(spark, sf001, tmp_path):
     fleet_study.run_ingest_device_health(spark, sf001, target)
     t = spark.read.parquet(target)
     assert t.count() == t.select("device_uid", "collect_round").distinct().count()
+
+
+def test_drift_job_writes_side_outputs(spark, sf001, tmp_path):
+    from fabscope.plans import drift_study
+
+    health = drift_study.run_drift_monitoring_study(spark, sf001, str(tmp_path), with_models=False)
+    assert health.count() > 0
+    assert spark.read.parquet(str(tmp_path / "drift_scan")).count() == drift_study.drift_scan(spark, sf001).count()
+    assert spark.read.json(str(tmp_path / "lookback_sensitivity")).count() == 6
+    nested = drift_study.write_drift_results_json(spark, sf001, str(tmp_path / "nested"))
+    assert spark.read.json(str(tmp_path / "nested")).count() == nested.count()
+
+
+def test_recipe_and_reliability_jobs_write_side_outputs(spark, sf001, tmp_path):
+    from fabscope.plans import recipe_study, reliability_study
+
+    ranking = recipe_study.run_recipe_study(spark, sf001, str(tmp_path / "recipe"), with_models=False)
+    assert spark.read.json(str(tmp_path / "recipe" / "recipe_ranking")).count() == ranking.count()
+    att = reliability_study.run_reliability_attribution_study(spark, sf001, str(tmp_path / "rel"), with_models=False)
+    assert spark.read.json(str(tmp_path / "rel" / "tool_detection_score")).count() == 1
+    assert spark.read.json(str(tmp_path / "rel" / "tool_attribution")).count() == att.count()
+
+
+def test_ingest_jobs_are_idempotent(spark, sf001, tmp_path):
+    from fabscope.plans import recipe_study, reliability_study
+
+    target = str(tmp_path / "sites")
+    recipe_study.run_ingest_site_measurements(spark, sf001, target)
+    recipe_study.run_ingest_site_measurements(spark, sf001, target)
+    sites = spark.read.parquet(target)
+    assert sites.count() == sites.select("sample_no").distinct().count()
+    routing = reliability_study.run_ingest_reliability_tables(spark, sf001, str(tmp_path / "rel"))
+    back = spark.read.parquet(str(tmp_path / "rel" / "routing"))
+    assert back.count() == routing.count()
+    assert back.where(F.col("tool") != F.upper(F.trim("tool"))).count() == 0
+
+
+def test_fleet_answers_written_rounded(spark, sf001, tmp_path):
+    fleet_study.write_fleet_answers(spark, sf001, str(tmp_path / "answers"))
+    for r in spark.read.json(str(tmp_path / "answers")).collect():
+        assert r["value"] is None or round(r["value"], 4) == r["value"]
