@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from fabscope.operators import features as feat
 from fabscope.operators import screening as scr
 from fabscope.operators import trends as tr
 from fabscope.session import small_result
-from fabscope.sources.tables import DEFECT_KINDS, FDC_OUTCOMES, FDC_SETTINGS, load_clean, read_table
+from fabscope.sources.tables import DEFECT_KINDS, FDC_OUTCOMES, FDC_SETTINGS, clean_doubles, load_clean, read_table
 
 PERIOD_START = "2026-02-02"
 WINDOWS = {"full": None, "last45": 45, "last30": 30, "last21": 21, "last14": 14, "last7": 7}
@@ -260,7 +261,10 @@ def _dicing_limits(spark, table_dir):
 
 def within_limits_check(spark: SparkSession, table_dir: str, min_share: float = 0.97) -> DataFrame:
     """Nearly all machine daily means must lie strictly within three nominal sigma of nominal."""
-    daily = _daily(spark, table_dir)
+    return _within_limits(spark, table_dir, _daily(spark, table_dir), min_share)
+
+
+def _within_limits(spark, table_dir, daily, min_share: float = 0.97):
     j = daily.join(F.broadcast(_dicing_limits(spark, table_dir)), "variable", "left")
     inside = (F.col("mean_value") > F.col("target") - 3 * F.col("sigma")) & (F.col("mean_value") < F.col("target") + 3 * F.col("sigma"))
     g = j.groupBy("variable").agg(F.count(F.lit(1)).alias("n_days"), F.avg(F.coalesce(inside, F.lit(False)).cast("int")).alias("share_within"))
@@ -285,9 +289,12 @@ def early_late_shift_check(spark: SparkSession, table_dir: str, days: int = 120,
 
 
 def fdc_quality_report(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Data-quality report for dicing telemetry; every check is listed."""
-    df = read_table(spark, table_dir, "fdc_readings").dropDuplicates()
-    # Whole days since the start of the period, on calendar dates (no time zone involved).
+    """Data-quality report for dicing telemetry; every check is listed.
+
+    All checks read one deduplicated copy of the table, persisted, so the
+    telemetry is shuffled for deduplication once for the whole report.
+    """
+    df = read_table(spark, table_dir, "fdc_readings").dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
     whole_days = F.datediff(F.to_date("ts"), F.lit(PERIOD_START).cast("date"))
     checks = [
         chk.check_unique(["strip_id"], "unique_strip_id"),
@@ -297,9 +304,11 @@ def fdc_quality_report(spark: SparkSession, table_dir: str) -> DataFrame:
         chk.Check("day_index_consistent", F.count_if(F.col("day_index") != whole_days), lambda o: o == 0, "rows whose day_index disagrees with ts"),
     ]
     base = chk.check_report(df, checks, "fdc_readings")
-    wl = within_limits_check(spark, table_dir).agg(F.count_if(~F.col("passed")).alias("o"))
+    clean = clean_doubles(df)
+    daily = daily_means(clean, "machine_id", "day_index", FDC_SETTINGS)
+    wl = _within_limits(spark, table_dir, daily).agg(F.count_if(~F.col("passed")).alias("o"))
     wl_row = chk.scalar_check(wl, "within_limits", "o", F.col("o") == 0, "fdc_readings", "settings failing the within-limits check")
-    cc = correlation_check(spark, table_dir).select(F.abs("pearson").alias("o"), "passed")
+    cc = _pairwise_pearson(clean, [("laser_power_w", "kerf_width_um")]).select(F.abs("pearson").alias("o"), (F.abs("pearson") > 0.5).alias("passed"))
     cc_row = chk.scalar_check(cc, "power_kerf_correlation", "o", "passed", "fdc_readings", "abs Pearson of laser power and kerf width")
     return chk.union_reports(base, wl_row, cc_row)
 

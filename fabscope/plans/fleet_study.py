@@ -46,7 +46,11 @@ def _whole_rows(spark, table_dir):
 
 
 def _request_rows(spark, table_dir, metric, group, filters):
-    """Distinct device rows with only the columns a request reads (repeats share their key)."""
+    """Distinct device rows with only the columns a request reads (repeats share their key).
+
+    A request reads them in several branches (counts, values, medians); the
+    branches share one deduplication exchange, which Spark reuses.
+    """
     cols = [c for c in dict.fromkeys([metric, group, *[f[0] for f in filters]]) if c]
     return devices(spark, table_dir, cols)
 
@@ -61,6 +65,7 @@ def audited_aggregate(spark: SparkSession, table_dir: str) -> DataFrame:
 def fleet_audited_answers(spark: SparkSession, table_dir: str) -> DataFrame:
     """Answers to the seven fixed fleet questions, each with its audit trail."""
     cols = sorted({c for _, _, m, g, fs in FLEET_REQUESTS for c in [m, g, *[f[0] for f in fs]] if c})
+    # Seven requests read the same distinct rows; their identical deduplication exchanges are reused.
     df = devices(spark, table_dir, cols)
     out = None
     for no, a, metric, group, filters in FLEET_REQUESTS:
