@@ -58,3 +58,10 @@ def risk_weighted_sample(df: DataFrame, risk: str, key: str, base_rate: float, g
     mean_z = zed.agg(F.avg("z")).first()[0]
     p = clip(base_rate * (1 + gain * (F.col("z") - F.lit(mean_z))), 0.002, 0.98)
     return zed.withColumn("p", p).where(key_uniform(key, salt) < F.col("p"))
+
+
+def best_row_per_group(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
+    """One whole row per group: the first under ``order`` (a list of column orderings ending with a key)."""
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

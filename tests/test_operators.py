@@ -74,3 +74,17 @@ def test_regression_metrics_and_baseline(spark):
     assert summary.first()["worst_mae"] == pytest.approx(0.75)
     base = ev.median_baseline(df, "y").first()["baseline_mae"]
     assert base == pytest.approx(0.5)
+
+
+def test_recent_mean_best_row_and_logo(spark):
+    from fabscope.operators.trends import recent_mean
+
+    daily = spark.createDataFrame([("m", d, float(d)) for d in range(20)], "m string, day long, v double")
+    assert recent_mean(daily, ["m"], "day", "v", 14).first()["recent_mean"] == pytest.approx(sum(range(6, 20)) / 14)
+    short = spark.createDataFrame([("m", 1, 2.0), ("m", 3, 4.0)], "m string, day long, v double")
+    assert recent_mean(short, ["m"], "day", "v", 14).first()["recent_mean"] == pytest.approx(3.0)
+    df = spark.createDataFrame([("a", 1, 5.0), ("a", 2, 3.0), ("b", 3, 3.0), ("b", 4, 3.0)], "g string, k int, s double")
+    best = {r["g"]: r["k"] for r in smp.best_row_per_group(df, ["g"], [F.col("s").asc(), F.col("k").asc()]).collect()}
+    assert best == {"a": 2, "b": 3}
+    folds = {(r["g"], r["k"]): r["fold"] for r in ev.leave_one_group_out(df, ["g"], "k").collect()}
+    assert folds == {("a", 1): 0, ("a", 2): 1, ("b", 3): 0, ("b", 4): 1}
