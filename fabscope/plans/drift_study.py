@@ -363,3 +363,17 @@ MACHINE_DAILY_MEANS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
         FROM (SELECT DISTINCT * FROM fdc_readings) GROUP BY machine_id, day_index"""
     for c in FDC_SETTINGS
 ) + ") WHERE n > 0"
+
+
+def out_of_control_days(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per machine and setting: days out of the fleet three-sigma limits, and the first and last such day.
+
+    Every series appears, with zero days when it never left its limits.
+    """
+    cc = control_chart(spark, table_dir)
+    return cc.groupBy("machine_id", "variable").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.count_if("out_of_control").alias("n_out"),
+        F.min(F.when(F.col("out_of_control"), F.col("day_index"))).alias("first_out_day"),
+        F.max(F.when(F.col("out_of_control"), F.col("day_index"))).alias("last_out_day"),
+    ).withColumn("share_out", F.col("n_out") / F.col("n_days"))

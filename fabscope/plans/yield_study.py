@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fabscope.functions.ranking import exact_quantiles
 from fabscope.functions.stats import correlation_p_value, key_uniform
 from fabscope.operators import checks as chk
 from fabscope.operators.aggregates import histogram
@@ -323,3 +324,19 @@ SELECT CAST(g.bin AS INTEGER) AS bin, lo0 + (g.bin - 1) * (hi0 - lo0) / 40 AS lo
        (SELECT count(*) FROM b WHERE b.bin = g.bin) AS n
 FROM g, r
 """
+
+
+def lot_yield_summary(spark: SparkSession, table_dir: str, low_share: float = 0.1) -> DataFrame:
+    """Per lot: wafers, mean and worst yield, and the share of its wafers in the fab's lowest yield decile.
+
+    Lot-level shifts show up here before any factor analysis: a lot whose
+    wafers crowd the bottom decile points at a lot-wide excursion.
+    """
+    w = wafers(spark, table_dir, [KEY, "lot_id", "yield_pct"]).where(F.col("yield_pct").isNotNull())
+    cut = exact_quantiles(w, [], "yield_pct", [low_share]).select(F.col("q").alias("_cut"), F.lit(1).alias("_one"))
+    # The fab-wide cut is one row, attached on a constant key.
+    j = w.withColumn("_one", F.lit(1)).join(F.broadcast(cut), "_one")
+    return j.groupBy("lot_id").agg(
+        F.count(F.lit(1)).alias("n_wafers"), F.avg("yield_pct").alias("mean_yield"), F.min("yield_pct").alias("worst_yield"),
+        F.avg((F.col("yield_pct") <= F.col("_cut")).cast("double")).alias("share_low"),
+    )

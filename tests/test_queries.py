@@ -135,3 +135,20 @@ def test_quality_reports_list_every_check(spark, sf001, odd):
     for table_dir in (sf001, odd):
         assert yield_study.wafer_quality_report(spark, table_dir).count() == 6
         assert fleet_study.device_quality_report(spark, table_dir).count() == 7
+
+
+def test_lot_yield_summary_matches_pandas(spark, sf01):
+    got = yield_study.lot_yield_summary(spark, sf01).toPandas().set_index("lot_id").sort_index()
+    w = pd.read_parquet(os.path.join(sf01, "wafer_history.parquet")).drop_duplicates("wafer_id").dropna(subset=["yield_pct"])
+    cut = w["yield_pct"].quantile(0.1)
+    want = w.groupby("lot_id").agg(n=("yield_pct", "size"), mean=("yield_pct", "mean"), worst=("yield_pct", "min"),
+                                   low=("yield_pct", lambda s: (s <= cut).mean())).sort_index()
+    assert (got["n_wafers"].values == want["n"].values).all()
+    assert np.allclose(got["mean_yield"], want["mean"]) and np.allclose(got["share_low"], want["low"])
+
+
+def test_out_of_control_days_counts_chart_rows(spark, sf001):
+    ooc = drift_study.out_of_control_days(spark, sf001).toPandas()
+    chart = drift_study.control_chart(spark, sf001).toPandas()
+    assert ooc["n_out"].sum() == chart["out_of_control"].sum()
+    assert len(ooc) == chart.groupby(["machine_id", "variable"]).ngroups
