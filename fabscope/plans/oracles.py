@@ -26,4 +26,7 @@ ORACLES = {
     "site_position_features": recipe_study.SITE_POSITION_FEATURES_SQL,
     "tool_one_hot": reliability_study.TOOL_ONE_HOT_SQL,
     "spec_deviation": reliability_study.SPEC_DEVIATION_SQL,
+    "site_spec_flags": recipe_study.SITE_SPEC_FLAGS_SQL,
+    "wafer_quality_score": recipe_study.WAFER_QUALITY_SCORE_SQL,
+    "recipe_ranking": recipe_study.RECIPE_RANKING_SQL,
 }

@@ -327,3 +327,79 @@ SELECT sample_no,
        sin(radians(angle_deg)) AS angle_sin, cos(radians(angle_deg)) AS angle_cos, radius_frac
 FROM (SELECT DISTINCT * FROM site_measurements)
 """
+
+_ETCH_SITES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM site_measurements),
+l AS (SELECT process, CASE WHEN measure IN ('depth_a', 'depth_nm') THEN 'depth' ELSE measure END AS m, lsl, usl, target
+      FROM spec_limits WHERE study = 'etch'
+        AND (measure NOT IN ('depth_a', 'depth_nm') OR (measure = 'depth_a') = (process = 'gate'))),
+w AS (SELECT process,
+             any_value(lsl) FILTER (WHERE m = 'top_cd_nm') AS lsl_t, any_value(usl) FILTER (WHERE m = 'top_cd_nm') AS usl_t,
+             any_value(target) FILTER (WHERE m = 'top_cd_nm') AS tg_t, count(*) FILTER (WHERE m = 'top_cd_nm') > 0 AS has_t,
+             any_value(lsl) FILTER (WHERE m = 'mid_cd_nm') AS lsl_m, any_value(usl) FILTER (WHERE m = 'mid_cd_nm') AS usl_m,
+             any_value(target) FILTER (WHERE m = 'mid_cd_nm') AS tg_m, count(*) FILTER (WHERE m = 'mid_cd_nm') > 0 AS has_m,
+             any_value(lsl) FILTER (WHERE m = 'bottom_cd_nm') AS lsl_b, any_value(usl) FILTER (WHERE m = 'bottom_cd_nm') AS usl_b,
+             any_value(target) FILTER (WHERE m = 'bottom_cd_nm') AS tg_b, count(*) FILTER (WHERE m = 'bottom_cd_nm') > 0 AS has_b,
+             any_value(lsl) FILTER (WHERE m = 'depth') AS lsl_d, any_value(usl) FILTER (WHERE m = 'depth') AS usl_d,
+             any_value(target) FILTER (WHERE m = 'depth') AS tg_d, count(*) FILTER (WHERE m = 'depth') > 0 AS has_d
+      FROM l GROUP BY process),
+f AS (SELECT s.*, CASE WHEN s.process = 'gate' THEN s.depth_a ELSE s.depth_nm END AS depth, w.* EXCLUDE (process)
+      FROM s LEFT JOIN w ON s.process = w.process),
+p AS (SELECT *,
+        coalesce(has_t AND top_cd_nm IS NOT NULL AND (lsl_t IS NULL OR top_cd_nm >= lsl_t) AND (usl_t IS NULL OR top_cd_nm <= usl_t), false) AS top_cd_pass,
+        coalesce(has_m AND mid_cd_nm IS NOT NULL AND (lsl_m IS NULL OR mid_cd_nm >= lsl_m) AND (usl_m IS NULL OR mid_cd_nm <= usl_m), false) AS mid_cd_pass,
+        coalesce(has_b AND bottom_cd_nm IS NOT NULL AND (lsl_b IS NULL OR bottom_cd_nm >= lsl_b) AND (usl_b IS NULL OR bottom_cd_nm <= usl_b), false) AS bottom_cd_pass,
+        coalesce(has_d AND depth IS NOT NULL AND (lsl_d IS NULL OR depth >= lsl_d) AND (usl_d IS NULL OR depth <= usl_d), false) AS depth_pass
+      FROM f)
+"""
+
+SITE_SPEC_FLAGS_SQL = _ETCH_SITES_SQL + """
+SELECT sample_no, process, top_cd_pass, mid_cd_pass, bottom_cd_pass, depth_pass,
+       CAST((NOT top_cd_pass)::INT + (NOT mid_cd_pass)::INT + (NOT bottom_cd_pass)::INT + (NOT depth_pass)::INT AS INTEGER) AS n_fail,
+       top_cd_pass AND mid_cd_pass AND bottom_cd_pass AND depth_pass AS all_pass
+FROM p
+"""
+
+_WAFER_SCORES_SQL = _ETCH_SITES_SQL + """,
+g AS (SELECT process, wafer_id, min(rev_no) AS rev_no, count(*) AS n_sites,
+             avg((top_cd_pass::INT + mid_cd_pass::INT + bottom_cd_pass::INT + depth_pass::INT) / 4.0) AS pass_rate,
+             avg(top_cd_nm) AS mu_t, stddev_pop(top_cd_nm) AS sd_t, any_value(lsl_t) AS l_t, any_value(usl_t) AS u_t, any_value(tg_t) AS g_t,
+             avg(mid_cd_nm) AS mu_m, stddev_pop(mid_cd_nm) AS sd_m, any_value(lsl_m) AS l_m, any_value(usl_m) AS u_m, any_value(tg_m) AS g_m,
+             avg(bottom_cd_nm) AS mu_b, stddev_pop(bottom_cd_nm) AS sd_b, any_value(lsl_b) AS l_b, any_value(usl_b) AS u_b, any_value(tg_b) AS g_b,
+             avg(depth) AS mu_d, stddev_pop(depth) AS sd_d, any_value(lsl_d) AS l_d, any_value(usl_d) AS u_d, any_value(tg_d) AS g_d
+      FROM p GROUP BY process, wafer_id),
+terms AS (SELECT process, wafer_id, rev_no, n_sites, pass_rate,
+        [CASE WHEN mu_t IS NOT NULL THEN greatest(0, 1 - 100 * sd_t / greatest(abs(mu_t), 1e-9) / 3) END,
+         CASE WHEN mu_m IS NOT NULL THEN greatest(0, 1 - 100 * sd_m / greatest(abs(mu_m), 1e-9) / 3) END,
+         CASE WHEN mu_b IS NOT NULL THEN greatest(0, 1 - 100 * sd_b / greatest(abs(mu_b), 1e-9) / 3) END,
+         CASE WHEN mu_d IS NOT NULL THEN greatest(0, 1 - 100 * sd_d / greatest(abs(mu_d), 1e-9) / 3) END] AS unis,
+        [CASE WHEN mu_t IS NOT NULL THEN greatest(0, 1 - abs(mu_t - CASE WHEN l_t IS NULL OR u_t IS NULL THEN g_t ELSE (l_t + u_t) / 2 END)
+              / greatest(abs(CASE WHEN l_t IS NULL OR u_t IS NULL THEN g_t ELSE (l_t + u_t) / 2 END), 1e-9) / 0.05) END,
+         CASE WHEN mu_m IS NOT NULL THEN greatest(0, 1 - abs(mu_m - CASE WHEN l_m IS NULL OR u_m IS NULL THEN g_m ELSE (l_m + u_m) / 2 END)
+              / greatest(abs(CASE WHEN l_m IS NULL OR u_m IS NULL THEN g_m ELSE (l_m + u_m) / 2 END), 1e-9) / 0.05) END,
+         CASE WHEN mu_b IS NOT NULL THEN greatest(0, 1 - abs(mu_b - CASE WHEN l_b IS NULL OR u_b IS NULL THEN g_b ELSE (l_b + u_b) / 2 END)
+              / greatest(abs(CASE WHEN l_b IS NULL OR u_b IS NULL THEN g_b ELSE (l_b + u_b) / 2 END), 1e-9) / 0.05) END,
+         CASE WHEN mu_d IS NOT NULL THEN greatest(0, 1 - abs(mu_d - CASE WHEN l_d IS NULL OR u_d IS NULL THEN g_d ELSE (l_d + u_d) / 2 END)
+              / greatest(abs(CASE WHEN l_d IS NULL OR u_d IS NULL THEN g_d ELSE (l_d + u_d) / 2 END), 1e-9) / 0.05) END] AS proxs
+      FROM g),
+scores AS (SELECT process, wafer_id, rev_no, n_sites, pass_rate,
+        list_avg(list_filter(unis, lambda v: v IS NOT NULL)) AS uniformity,
+        list_avg(list_filter(proxs, lambda v: v IS NOT NULL)) AS proximity
+      FROM terms)
+"""
+
+WAFER_QUALITY_SCORE_SQL = _WAFER_SCORES_SQL + """
+SELECT process, wafer_id, rev_no, n_sites, pass_rate, uniformity, proximity,
+       100 * (0.60 * pass_rate + 0.25 * uniformity + 0.15 * proximity) AS score
+FROM scores
+"""
+
+RECIPE_RANKING_SQL = _WAFER_SCORES_SQL + """,
+ws AS (SELECT *, 100 * (0.60 * pass_rate + 0.25 * uniformity + 0.15 * proximity) AS score FROM scores),
+r AS (SELECT process, rev_no, count(*) AS n_wafers, avg(pass_rate) AS pass_rate, avg(uniformity) AS uniformity,
+             avg(proximity) AS proximity, avg(score) AS score FROM ws GROUP BY process, rev_no),
+v AS (SELECT process, rev_no, min(recipe_version) AS recipe_version FROM (SELECT DISTINCT * FROM site_measurements) GROUP BY process, rev_no)
+SELECT r.process, r.rev_no, v.recipe_version, r.n_wafers, r.pass_rate, r.uniformity, r.proximity, r.score,
+       CAST(row_number() OVER (PARTITION BY r.process ORDER BY r.score DESC, r.rev_no) AS INTEGER) AS rank
+FROM r LEFT JOIN v ON r.process = v.process AND r.rev_no = v.rev_no
+"""
