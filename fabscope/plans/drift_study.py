@@ -377,3 +377,41 @@ def out_of_control_days(spark: SparkSession, table_dir: str) -> DataFrame:
         F.min(F.when(F.col("out_of_control"), F.col("day_index"))).alias("first_out_day"),
         F.max(F.when(F.col("out_of_control"), F.col("day_index"))).alias("last_out_day"),
     ).withColumn("share_out", F.col("n_out") / F.col("n_days"))
+
+_RAW_SETTINGS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS variable, CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS value FROM (SELECT DISTINCT * FROM fdc_readings)"
+    for c in FDC_SETTINGS
+) + ") WHERE value IS NOT NULL"
+
+CONTROL_CHART_SQL = f"""
+WITH lim AS (SELECT variable, quantile_cont(value, 0.5) AS center, stddev_samp(value) AS sigma FROM ({_RAW_SETTINGS_SQL}) GROUP BY variable),
+d AS ({MACHINE_DAILY_MEANS_SQL})
+SELECT d.machine_id, d.variable, d.day_index, d.mean_value, lim.center, lim.center - 3 * lim.sigma AS lcl,
+       lim.center + 3 * lim.sigma AS ucl,
+       d.mean_value < lim.center - 3 * lim.sigma OR d.mean_value > lim.center + 3 * lim.sigma AS out_of_control
+FROM d JOIN lim ON d.variable = lim.variable
+"""
+
+WITHIN_LIMITS_CHECK_SQL = f"""
+WITH d AS ({MACHINE_DAILY_MEANS_SQL}),
+l AS (SELECT measure AS variable, target, sigma FROM spec_limits WHERE study = 'dicing')
+SELECT d.variable, count(*) AS n_days,
+       avg(CASE WHEN coalesce(d.mean_value > l.target - 3 * l.sigma AND d.mean_value < l.target + 3 * l.sigma, false) THEN 1.0 ELSE 0.0 END) AS share_within,
+       coalesce(avg(CASE WHEN coalesce(d.mean_value > l.target - 3 * l.sigma AND d.mean_value < l.target + 3 * l.sigma, false) THEN 1.0 ELSE 0.0 END) > 0.97, false) AS passed
+FROM d LEFT JOIN l ON d.variable = l.variable GROUP BY d.variable
+"""
+
+CORRELATION_CHECK_SQL = """
+WITH s AS (SELECT CASE WHEN isnan(laser_power_w) THEN NULL ELSE laser_power_w END AS a,
+                  CASE WHEN isnan(kerf_width_um) THEN NULL ELSE kerf_width_um END AS b FROM (SELECT DISTINCT * FROM fdc_readings))
+SELECT 'laser_power_w' AS a, 'kerf_width_um' AS b, count(*) FILTER (WHERE a IS NOT NULL AND b IS NOT NULL) AS n,
+       corr(b, a) AS pearson, coalesce(abs(corr(b, a)) > 0.5, false) AS passed
+FROM s
+"""
+
+OUT_OF_CONTROL_DAYS_SQL = f"""
+SELECT machine_id, variable, count(*) AS n_days, count(*) FILTER (WHERE out_of_control) AS n_out,
+       min(day_index) FILTER (WHERE out_of_control) AS first_out_day, max(day_index) FILTER (WHERE out_of_control) AS last_out_day,
+       count(*) FILTER (WHERE out_of_control) / count(*) AS share_out
+FROM ({CONTROL_CHART_SQL}) GROUP BY machine_id, variable
+"""

@@ -398,3 +398,13 @@ SELECT (SELECT count(*) FROM device_health) AS n_rows, count(*) AS n_distinct_ro
        count(DISTINCT product_family) AS n_families, avg(CASE WHEN uecc > 0 THEN 1.0 ELSE 0.0 END) AS uecc_rate
 FROM (SELECT DISTINCT * FROM device_health)
 """
+
+AUDITED_AGGREGATE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM device_health),
+m AS (SELECT *, coalesce(pe_ratio >= 0.5 AND temp_max_c <= 70, false) AS matched FROM d),
+t AS (SELECT count(*) AS rows_scanned, count(*) FILTER (WHERE matched) AS rows_matched FROM m)
+SELECT CAST(vendor AS VARCHAR) AS group_value, CAST(quantile_cont(health_pct, 0.5) AS DOUBLE) AS value,
+       any_value(t.rows_scanned) AS rows_scanned, any_value(t.rows_matched) AS rows_matched,
+       ['health_pct', 'pe_ratio', 'temp_max_c', 'vendor'] AS columns_used, 'pe_ratio>=0.5 AND temp_max_c<=70' AS filters_applied
+FROM m, t WHERE matched AND vendor IS NOT NULL GROUP BY vendor
+"""

@@ -29,4 +29,13 @@ ORACLES = {
     "site_spec_flags": recipe_study.SITE_SPEC_FLAGS_SQL,
     "wafer_quality_score": recipe_study.WAFER_QUALITY_SCORE_SQL,
     "recipe_ranking": recipe_study.RECIPE_RANKING_SQL,
+    "control_chart": drift_study.CONTROL_CHART_SQL,
+    "within_limits_check": drift_study.WITHIN_LIMITS_CHECK_SQL,
+    "correlation_check": drift_study.CORRELATION_CHECK_SQL,
+    "out_of_control_days": drift_study.OUT_OF_CONTROL_DAYS_SQL,
+    "loss_share_closure": yield_study.LOSS_SHARE_CLOSURE_SQL,
+    "lot_yield_summary": yield_study.LOT_YIELD_SUMMARY_SQL,
+    "mnar_gap_check": yield_study.MNAR_GAP_CHECK_SQL,
+    "audited_aggregate": fleet_study.AUDITED_AGGREGATE_SQL,
+    "unit_genealogy": reliability_study.UNIT_GENEALOGY_SQL,
 }

@@ -340,3 +340,35 @@ def lot_yield_summary(spark: SparkSession, table_dir: str, low_share: float = 0.
         F.count(F.lit(1)).alias("n_wafers"), F.avg("yield_pct").alias("mean_yield"), F.min("yield_pct").alias("worst_yield"),
         F.avg((F.col("yield_pct") <= F.col("_cut")).cast("double")).alias("share_low"),
     )
+
+LOSS_SHARE_CLOSURE_SQL = """
+WITH w AS (SELECT DISTINCT wafer_id, fr_short, fr_open, fr_leak, fr_particle, fr_pattern FROM wafer_history),
+f AS (SELECT *, fr_short + fr_open + fr_leak + fr_particle + fr_pattern AS s FROM w),
+k AS (SELECT *, CASE WHEN s = 0 THEN 1.0 ELSE least(1.0, 38.0 / s) END AS factor FROM f),
+r AS (SELECT wafer_id,
+             round(CAST(fr_short * factor AS DECIMAL(38, 12)), 2) AS a, round(CAST(fr_open * factor AS DECIMAL(38, 12)), 2) AS b,
+             round(CAST(fr_leak * factor AS DECIMAL(38, 12)), 2) AS c, round(CAST(fr_particle * factor AS DECIMAL(38, 12)), 2) AS d,
+             round(CAST(fr_pattern * factor AS DECIMAL(38, 12)), 2) AS e FROM k)
+SELECT wafer_id, CAST(a AS DOUBLE) AS fr_short, CAST(b AS DOUBLE) AS fr_open, CAST(c AS DOUBLE) AS fr_leak,
+       CAST(d AS DOUBLE) AS fr_particle, CAST(e AS DOUBLE) AS fr_pattern, CAST(100 - (a + b + c + d + e) AS DOUBLE) AS yield_pct
+FROM r
+"""
+
+LOT_YIELD_SUMMARY_SQL = """
+WITH w AS (SELECT DISTINCT wafer_id, lot_id, yield_pct FROM wafer_history WHERE yield_pct IS NOT NULL AND NOT isnan(yield_pct)),
+c AS (SELECT quantile_cont(yield_pct, 0.1) AS cut FROM w)
+SELECT lot_id, count(*) AS n_wafers, avg(yield_pct) AS mean_yield, min(yield_pct) AS worst_yield,
+       avg(CASE WHEN yield_pct <= cut THEN 1.0 ELSE 0.0 END) AS share_low
+FROM w, c GROUP BY lot_id
+"""
+
+MNAR_GAP_CHECK_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"""SELECT '{f}' AS factor,
+           count(*) FILTER (WHERE {f} IS NOT NULL AND NOT isnan({f})) AS n_measured,
+           count(*) FILTER (WHERE {f} IS NULL OR isnan({f})) AS n_unmeasured,
+           avg(yield_pct) FILTER (WHERE {f} IS NULL OR isnan({f})) - avg(yield_pct) FILTER (WHERE {f} IS NOT NULL AND NOT isnan({f})) AS gap,
+           coalesce(count(*) FILTER (WHERE {f} IS NOT NULL AND NOT isnan({f})) >= 30 AND count(*) FILTER (WHERE {f} IS NULL OR isnan({f})) >= 30
+                    AND avg(yield_pct) FILTER (WHERE {f} IS NULL OR isnan({f})) - avg(yield_pct) FILTER (WHERE {f} IS NOT NULL AND NOT isnan({f})) >= 0.8, false) AS passed
+        FROM (SELECT DISTINCT * FROM wafer_history) WHERE yield_pct IS NOT NULL AND NOT isnan(yield_pct)"""
+    for f in WAFER_FACTORS
+) + ")"

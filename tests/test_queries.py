@@ -34,6 +34,15 @@ QUERIES = {
     "site_spec_flags": recipe_study.site_spec_flags,
     "wafer_quality_score": recipe_study.wafer_quality_score,
     "recipe_ranking": recipe_study.recipe_ranking,
+    "control_chart": drift_study.control_chart,
+    "within_limits_check": drift_study.within_limits_check,
+    "correlation_check": drift_study.correlation_check,
+    "out_of_control_days": drift_study.out_of_control_days,
+    "loss_share_closure": yield_study.loss_share_closure,
+    "lot_yield_summary": yield_study.lot_yield_summary,
+    "mnar_gap_check": yield_study.mnar_gap_check,
+    "audited_aggregate": fleet_study.audited_aggregate,
+    "unit_genealogy": reliability_study.unit_genealogy,
 }
 
 
@@ -44,9 +53,18 @@ def _duck(table_dir, sql):
     return con.execute(sql).df()
 
 
+def _as_text_if_list(df: pd.DataFrame) -> pd.DataFrame:
+    out = df.copy()
+    for c in out.columns:
+        if out[c].map(lambda v: isinstance(v, (list, tuple, np.ndarray))).any():
+            out[c] = out[c].map(lambda v: str(list(v)))
+    return out
+
+
 def _same(a: pd.DataFrame, b: pd.DataFrame):
     assert list(a.columns) == list(b.columns)
     assert len(a) == len(b)
+    a, b = _as_text_if_list(a), _as_text_if_list(b)
     a = a.sort_values(list(a.columns)).reset_index(drop=True)
     b = b.sort_values(list(b.columns)).reset_index(drop=True)
     for c in a.columns:
