@@ -38,4 +38,8 @@ ORACLES = {
     "mnar_gap_check": yield_study.MNAR_GAP_CHECK_SQL,
     "audited_aggregate": fleet_study.AUDITED_AGGREGATE_SQL,
     "unit_genealogy": reliability_study.UNIT_GENEALOGY_SQL,
+    "clip_sites_to_spec": recipe_study.CLIP_SITES_TO_SPEC_SQL,
+    "first_seen_codes": recipe_study.FIRST_SEEN_CODES_SQL,
+    "recipe_best_worst": recipe_study.RECIPE_BEST_WORST_SQL,
+    "recipe_site_map": recipe_study.RECIPE_SITE_MAP_SQL,
 }

@@ -403,3 +403,46 @@ SELECT r.process, r.rev_no, v.recipe_version, r.n_wafers, r.pass_rate, r.uniform
        CAST(row_number() OVER (PARTITION BY r.process ORDER BY r.score DESC, r.rev_no) AS INTEGER) AS rank
 FROM r LEFT JOIN v ON r.process = v.process AND r.rev_no = v.rev_no
 """
+
+CLIP_SITES_TO_SPEC_SQL = _ETCH_SITES_SQL + """,
+c AS (SELECT sample_no, process, top_cd_nm AS t0, mid_cd_nm AS m0, bottom_cd_nm AS b0, depth AS d0,
+        CASE WHEN usl_t IS NOT NULL AND top_cd_nm > usl_t THEN usl_t WHEN lsl_t IS NOT NULL AND top_cd_nm < lsl_t THEN lsl_t ELSE top_cd_nm END AS top_cd_nm,
+        CASE WHEN usl_m IS NOT NULL AND mid_cd_nm > usl_m THEN usl_m WHEN lsl_m IS NOT NULL AND mid_cd_nm < lsl_m THEN lsl_m ELSE mid_cd_nm END AS mid_cd_nm,
+        CASE WHEN usl_b IS NOT NULL AND bottom_cd_nm > usl_b THEN usl_b WHEN lsl_b IS NOT NULL AND bottom_cd_nm < lsl_b THEN lsl_b ELSE bottom_cd_nm END AS bottom_cd_nm,
+        CASE WHEN usl_d IS NOT NULL AND depth > usl_d THEN usl_d WHEN lsl_d IS NOT NULL AND depth < lsl_d THEN lsl_d ELSE depth END AS depth
+      FROM p)
+SELECT sample_no, process, top_cd_nm, mid_cd_nm, bottom_cd_nm, depth,
+       CAST(coalesce(top_cd_nm <> t0, false)::INT + coalesce(mid_cd_nm <> m0, false)::INT + coalesce(bottom_cd_nm <> b0, false)::INT
+            + coalesce(depth <> d0, false)::INT AS INTEGER) AS n_clipped
+FROM c
+"""
+
+FIRST_SEEN_CODES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM site_measurements),
+l AS (SELECT process, 'tool_id' AS attribute, tool_id AS value, measured_at, sample_no FROM s WHERE tool_id IS NOT NULL
+      UNION ALL SELECT process, 'chamber_id', chamber_id, measured_at, sample_no FROM s WHERE chamber_id IS NOT NULL),
+f AS (SELECT process, attribute, value, min(measured_at) AS first_seen FROM l GROUP BY process, attribute, value),
+g AS (SELECT f.*, (SELECT min(sample_no) FROM l WHERE l.process = f.process AND l.attribute = f.attribute AND l.value = f.value
+                   AND l.measured_at = f.first_seen) AS first_sample FROM f)
+SELECT process, attribute, value,
+       CAST(row_number() OVER (PARTITION BY process, attribute ORDER BY first_seen, first_sample, value) - 1 AS INTEGER) AS code, first_seen
+FROM g
+"""
+
+RECIPE_BEST_WORST_SQL = f"""
+WITH r AS ({RECIPE_RANKING_SQL}), m AS (SELECT *, max(rank) OVER (PARTITION BY process) AS last FROM r)
+SELECT process, 'best' AS side, rev_no, rank, score FROM m WHERE rank <= 2
+UNION ALL SELECT process, 'worst', rev_no, rank, score FROM m WHERE rank = last
+"""
+
+RECIPE_SITE_MAP_SQL = _ETCH_SITES_SQL + f""",
+r AS ({RECIPE_RANKING_SQL}),
+e AS (SELECT process, rev_no, CASE WHEN rank = 1 THEN 'best' ELSE 'worst' END AS side
+      FROM (SELECT *, max(rank) OVER (PARTITION BY process) AS last FROM r) WHERE rank = 1 OR rank = last
+      UNION SELECT process, rev_no, 'worst' FROM (SELECT *, max(rank) OVER (PARTITION BY process) AS last FROM r) WHERE rank = 1 AND rank = last)
+SELECT p.process, e.side, p.rev_no, p.site_id, count(*) AS n, avg(radius_frac) AS radius, avg(top_cd_nm) AS top_cd_mean,
+       avg(mid_cd_nm) AS mid_cd_mean, avg(bottom_cd_nm) AS bottom_cd_mean, avg(depth) AS depth_mean, avg(defect_count) AS defect_mean,
+       avg(CASE WHEN top_cd_pass AND mid_cd_pass AND bottom_cd_pass AND depth_pass THEN 1.0 ELSE 0.0 END) AS pass_rate
+FROM p JOIN e ON p.process = e.process AND p.rev_no = e.rev_no
+GROUP BY p.process, e.side, p.rev_no, p.site_id
+"""
