@@ -17,3 +17,45 @@ def test_stream_alerts_once_per_strip_and_variable(spark, sf001):
     alerts = fdc_stream.fdc_stream_limit_alerts(spark, sf001).toPandas()
     assert not alerts.duplicated(["strip_id", "variable"]).any()
     assert ((alerts["value"] < alerts["lower"]) | (alerts["value"] > alerts["upper"])).all()
+
+
+def test_stream_resumes_without_loss_or_double_count(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    raw = read_table(spark, sf001, "fdc_readings")
+    landing = tmp_path / "landing"
+    # Two arrivals: the first 60% of days, then the rest (and a resend of some early rows).
+    raw.where(F.col("day_index") < 72).write.parquet(str(landing / "part-a"))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    q1, q2 = fdc_stream.daily_means_stream(fdc_stream.telemetry_stream(spark, str(landing / "*")), out, ckpt)
+    q1.awaitTermination()
+    q2.awaitTermination()
+    raw.where(F.col("day_index") >= 60).write.parquet(str(landing / "part-b"))
+    q1, q2 = fdc_stream.daily_means_stream(fdc_stream.telemetry_stream(spark, str(landing / "*")), out, ckpt)
+    q1.awaitTermination()
+    q2.awaitTermination()
+    got = fdc_stream.read_daily_means(spark, out).toPandas()
+    want = fdc_stream.batch_daily_means(raw).toPandas()
+    m = got.merge(want, on=["machine_id", "variable", "day_index"], how="outer")
+    assert len(m) == len(got) == len(want)
+    assert (m["n_x"] == m["n_y"]).all()
+    assert np.allclose(m["mean_value_x"], m["mean_value_y"], atol=1e-9)
+
+
+def test_alert_stream_emits_each_alert_once_across_restarts(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    raw = read_table(spark, sf001, "fdc_readings")
+    bounds = fdc_stream.dicing_bounds(spark, sf001)
+    landing = tmp_path / "landing"
+    raw.where(F.col("day_index") < 70).write.parquet(str(landing / "part-a"))
+    sink, ckpt = str(tmp_path / "alerts"), str(tmp_path / "ckpt")
+    fdc_stream.limit_alerts_stream(fdc_stream.telemetry_stream(spark, str(landing / "*")), bounds, sink, ckpt).awaitTermination()
+    # The second arrival repeats days 50-69: resends must not alert twice.
+    raw.where(F.col("day_index") >= 50).write.parquet(str(landing / "part-b"))
+    fdc_stream.limit_alerts_stream(fdc_stream.telemetry_stream(spark, str(landing / "*")), bounds, sink, ckpt).awaitTermination()
+    got = spark.read.parquet(sink).toPandas()
+    cleaned = raw.select(*[F.when(~F.isnan(c), F.col(c)).alias(c) if t == "double" else F.col(c) for c, t in raw.dtypes])
+    want = fdc_stream.alerts_of(cleaned, bounds).toPandas()
+    assert not got.duplicated(["strip_id", "variable"]).any()
+    assert set(zip(got.strip_id, got.variable)) == set(zip(want.strip_id, want.variable))
