@@ -222,8 +222,9 @@ def wearout_boosted(spark: SparkSession, table_dir: str, rounds: int = 300, rate
 
 
 def wearout_risk_study(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Both wear-out models on one split, one row each."""
-    return wearout_logistic(spark, table_dir).unionByName(wearout_boosted(spark, table_dir))
+    """Both wear-out models on one split, one row each; the two fits run side by side."""
+    logistic, boosted = md.run_parallel([wearout_logistic, wearout_boosted], lambda fit: fit(spark, table_dir), workers=2)
+    return logistic.unionByName(boosted)
 
 
 def run_wearout_risk_study(spark: SparkSession, table_dir: str, out_dir: str) -> DataFrame:
