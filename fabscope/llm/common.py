@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from fabscope.session import scratch_path
 from fabscope.sources.tables import table_path
 
+Text = TypeVar("Text", str, bytes)
+
 # Characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -67,3 +70,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
+
+
+def groups_of(texts: list[Text], size: int) -> Iterator[list[Text]]:
+    """The texts in groups of about ``size`` characters or bytes, for work whose memory grows with its input."""
+    group, total = [], 0
+    for t in texts:
+        group.append(t)
+        total += len(t) + 1
+        if total >= size:
+            yield group
+            group, total = [], 0
+    if group:
+        yield group

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fabscope.llm.common import load, stored
+from fabscope.llm.common import groups_of, load, stored
 
 DEPTH = 6
 MAX_CONTEXTS = 1 << 18  # for each length
@@ -130,19 +130,6 @@ def log10_probability(levels: list[Level], grams: np.ndarray) -> np.ndarray:
     return out
 
 
-def _chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
-    """The texts in groups of about BYTES_AT_ONCE, which bounds the size of the arrays."""
-    group, size = [], 0
-    for t in texts:
-        group.append(t)
-        size += len(t) + 1
-        if size >= BYTES_AT_ONCE:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 def _plain(texts: pd.Series) -> list[bytes]:
     """UTF-8 of the texts with A-Z in lower case; null is empty."""
     return [(t or "").encode().lower() for t in texts]
@@ -156,7 +143,7 @@ def count_corpus(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             texts = _plain(b["text"])
-            for group in _chunks(texts):
+            for group in groups_of(texts, BYTES_AT_ONCE):
                 grams, n = np.unique(text_grams(group, depth)[0], return_counts=True)
                 yield pd.DataFrame({"gram": grams.astype(np.int64), "word": None, "n": n})
             words = Counter(chain.from_iterable(t.split() for t in texts))
@@ -200,7 +187,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         tree, common = shipped.value
         for b in batches:
             texts, scores, out = _plain(b["text"]), [], []
-            for group in _chunks(texts):
+            for group in groups_of(texts, BYTES_AT_ONCE):
                 grams, sizes = text_grams(group, len(tree) - 1)
                 distinct, at = np.unique(grams, return_inverse=True)
                 scores.append(np.add.reduceat(log10_probability(tree, distinct)[at], np.cumsum(sizes) - sizes))

@@ -60,7 +60,7 @@ def _token_ids(docs: DataFrame, tokenizer: bytes, end_id: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = word_bpe(shipped.value)
         for b in batches:
-            ids = [np.append(encode(t or ""), np.uint32(end_id)) for t in b["text"]]
+            ids = [np.append(i, np.uint32(end_id)) for i in encode(b["text"].fillna("").tolist())]
             yield pd.DataFrame({"doc_id": b["doc_id"], "wide": [bool(i.max() > 0xFFFF) for i in ids],
                                 "ids": [i.astype("<u4" if i.max() > 0xFFFF else "<u2").tobytes() for i in ids]})
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
+from bisect import bisect_left
 from collections.abc import Callable
 
 import numpy as np
@@ -12,9 +12,12 @@ import regex
 import tiktoken
 from tokenizers import Tokenizer
 
+from fabscope.llm.common import groups_of
+
 # The pattern by which byte-level BPE splits a text before merging.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
+CHARS_AT_ONCE = 1 << 22
 
 
 def byte_characters() -> dict[str, int]:
@@ -41,24 +44,13 @@ def byte_bpe(definition: bytes) -> Callable[[str], np.ndarray]:
     return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
 
 
-class _Words(dict):
-    """Ids of words as little-endian 32-bit numbers, worked out when a word is first asked for."""
-
-    def __init__(self, encode: Callable[[str], list[int]]):
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = array("I", self.encode(word)).tobytes()
-        return ids
-
-
-def word_bpe(definition: bytes) -> Callable[[str], np.ndarray]:
-    """Encoder for a lower-casing BPE file whose words end with a marked character.
+def word_bpe(definition: bytes) -> Callable[[list[str]], list[np.ndarray]]:
+    """Encoder of lists of texts for a lower-casing BPE file whose words end with a marked character.
 
-    No merge reaches over white space, so words are encoded one by one and
-    remembered, up to CACHED_WORDS of them. tiktoken does the merges: a zero
-    byte after each word stands for the end mark. Words that hold a zero byte
-    or could hold a special token go through the tokenizers library.
+    No merge reaches over white space, so every word is encoded once and then
+    looked up; up to CACHED_WORDS are remembered. New words are merged by
+    tiktoken, all at once, with a zero byte in place of the end mark. Words
+    that hold a zero byte or a special token go through the tokenizers library.
     """
     tokenizer = Tokenizer.from_str(definition.decode())
     parsed = json.loads(definition)
@@ -68,21 +60,35 @@ def word_bpe(definition: bytes) -> Callable[[str], np.ndarray]:
     ranks = {
         bytes(to_byte[c] for c in token.removesuffix(mark)) + b"\0" * token.endswith(mark): i
         for token, i in parsed["model"]["vocab"].items() if token not in special}
-    merges = tiktoken.Encoding("word-end", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
-    parts = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
-
-    def encode_word(word: str) -> list[int]:
-        if "\0" in word or "<|" in word:
-            return tokenizer.encode(word, add_special_tokens=False).ids
-        plain = word.lower() if word.isascii() else tokenizer.normalizer.normalize_str(word)
-        return merges.encode_ordinary("".join(p + "\0" for p in parts.findall(plain)))
-
-    known = _Words(encode_word)
-
-    def encode(text: str) -> np.ndarray:
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        words = re.findall(r"[^ \t\n\r]+", text)
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32)
+    merges = tiktoken.Encoding("word-end", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks, special_tokens={})
+    parts = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}\x00]+|\x00")
+    known: dict[str, bytes] = {}
+
+    def learn(words: list[str]) -> None:
+        text = "\0".join(words)
+        text = text.lower() if text.isascii() else tokenizer.normalizer.normalize_str(text)
+        # a zero byte between words is a part of its own, which makes two zero tokens in a row
+        ids = merges.encode_to_numpy("\0".join(parts.findall(text)) + "\0").astype("<u4")
+        zeros = 4 * np.flatnonzero(ids == ranks[b"\0"])
+        raw = ids.tobytes()
+        known.update(zip(words, (raw[a:z] for a, z in zip([0, *(zeros[1::2] + 4)], [*zeros[::2], len(raw)]))))
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        out = []
+        for group in groups_of(texts, CHARS_AT_ONCE):
+            split = [re.findall(r"[^ \t\n\r]+", t) for t in group]
+            new = {w for words in split for w in words if w not in known}
+            if len(known) + len(new) > CACHED_WORDS:
+                known.clear()
+                new = {w for words in split for w in words}
+            odd = {w for w in new if "\0" in w or "<|" in w}
+            known.update((w, np.array(tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()) for w in odd)
+            plain = sorted(new - odd, key=str.isascii)
+            first = bisect_left(plain, True, key=str.isascii)
+            for words in (plain[:first], plain[first:]):
+                if words:
+                    learn(words)
+            out += [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
+        return out
 
     return encode

@@ -125,8 +125,8 @@ def write_archive(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES,
                 cdx.write(block)
         return pd.DataFrame(directory, columns=["part", "key", "page_id", "path", "offset", "size"])
 
-    # a task for each part: the default would merge tasks by the size of their rows
-    return stored(placed.repartition(parts, "part").groupBy("part").cogroup(originals.groupBy("part")).applyInPandas(
+    # about a task for each part: the default would merge tasks by the size of their rows
+    return stored(placed.repartition(4 * parts, "part").groupBy("part").cogroup(originals.groupBy("part")).applyInPandas(
         write, "part int, key string, page_id long, path string, offset long, size long"), "capture-directory")
 
 
@@ -168,8 +168,8 @@ def look_up(directory: DataFrame, urls: DataFrame) -> DataFrame:
                 found += [parse_record(raw[offset - begin:offset - begin + size]) for *_, offset, size in hits]
         return pd.DataFrame(found, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]).astype({"refers_to": "Int64"})
 
-    # the rows are few but each part is read from its files, so every part gets a task
-    return routed.repartition(max(1, len(edges)), "part").groupBy("part").cogroup(directory.groupBy("part")).applyInPandas(
+    # the rows are few but each part is read from its files, so parts should rarely share a task
+    return routed.repartition(4 * len(edges) + 1, "part").groupBy("part").cogroup(directory.groupBy("part")).applyInPandas(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
