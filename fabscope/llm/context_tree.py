@@ -16,12 +16,12 @@ seen is kept together in one node beside their siblings.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabscope.llm.common import groups_of, load, stored
@@ -30,6 +30,7 @@ DEPTH = 6
 MAX_CONTEXTS = 1 << 18  # for each length
 MAX_COMMON_WORDS = 1 << 18
 BYTES_AT_ONCE = 1 << 22
+GRAMS_AT_ONCE = 1 << 23
 END = 0xFF  # never part of UTF-8; stands before and after every text
 
 
@@ -77,14 +78,15 @@ def _nodes(context: np.ndarray, byte: np.ndarray, n: np.ndarray) -> tuple[np.nda
     return keys, np.bincount(at, np.where(one, 0, weight), len(keys)), np.bincount(at, np.where(one, weight, 0), len(keys))
 
 
-def build_tree(counts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[Level]:
+def build_tree(counts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[Level]:
     """The tree over the counts of bytes in each context.
 
-    ``counts[d]`` holds (context, byte, count) arrays of the contexts of d bytes.
+    ``counts`` yields (context, byte, count) arrays, for the longest contexts
+    first and the empty one last. Level d of the result has contexts of d bytes.
     """
     levels: list[Level] = []
     longer: tuple | None = None
-    for context, byte, n in reversed(counts):
+    for context, byte, n in counts:
         keys, zeros, ones = _nodes(context, byte, n)
         own = log_estimate(zeros, ones)
         if longer is None:
@@ -130,40 +132,97 @@ def log10_probability(levels: list[Level], grams: np.ndarray) -> np.ndarray:
     return out
 
 
+def seen_bytes(levels: list[Level]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each level its contexts, the grams of every byte seen in them, and the log10 probability of each."""
+    out = []
+    for d, (keys, zeros, ones, _) in enumerate(levels):
+        last = keys & np.uint64(128) > 0  # nodes of the last bit
+        context, path = keys[last] >> np.uint64(8), (keys[last] & np.uint64(127)) << np.uint64(1)
+        grams = np.sort(np.concatenate([(context << np.uint64(8) | path | np.uint64(bit))[n[last] > 0] for bit, n in enumerate((zeros, ones))]))
+        out.append((np.unique(context), grams, log10_probability(levels[:d + 1], grams).astype(np.float32)))
+    return out
+
+
+def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each wanted value in sorted ``values``, and whether it is there."""
+    at = np.minimum(np.searchsorted(values, wanted), max(0, len(values) - 1))
+    return at, values[at] == wanted if len(values) else np.zeros(len(wanted), bool)
+
+
+def score_grams(levels: list[Level], seen: list[tuple[np.ndarray, np.ndarray, np.ndarray]], grams: np.ndarray) -> np.ndarray:
+    """The same as ``log10_probability``, looked up wherever the byte has been seen in its longest known context."""
+    out, open_ = np.zeros(len(grams)), np.arange(len(grams))
+    for d in range(len(levels) - 1, -1, -1):
+        contexts, known, score = seen[d]
+        short = grams[open_] >> np.uint64(8 * (len(levels) - d))
+        _, here = _find(contexts, short)
+        at, hit = _find(known, short[here] << np.uint64(8) | grams[open_[here]] & np.uint64(255))
+        mine = open_[here]
+        out[mine[hit]] = score[at[hit]]
+        out[mine[~hit]] = log10_probability(levels, grams[mine[~hit]])
+        open_ = open_[~here]
+    out[open_] = log10_probability(levels, grams[open_])
+    return out
+
+
 def _plain(texts: pd.Series) -> list[bytes]:
     """UTF-8 of the texts with A-Z in lower case; null is empty."""
     return [(t or "").encode().lower() for t in texts]
 
 
-def count_corpus(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """How often each gram and each word occurs in all texts, as rows (gram, word, n) with one of the two null.
+def _sum_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Add up the counts of equal grams."""
+    grams, at = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
+    return grams, np.bincount(at, np.concatenate([n for _, n in parts]), len(grams)).astype(np.int64)
 
-    The empty word stands for the end of a text.
-    """
+
+def count_grams(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """(gram, n) over all texts: every byte with the ``depth`` bytes before it."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts: list[tuple[np.ndarray, np.ndarray]] = []
+        for group in (g for b in batches for g in groups_of(_plain(b["text"]), BYTES_AT_ONCE)):
+            parts.append(np.unique(text_grams(group, depth)[0], return_counts=True))
+            if sum(len(g) for g, _ in parts) > GRAMS_AT_ONCE:
+                parts = [_sum_counts(parts)]
+                if len(parts[0][0]) > GRAMS_AT_ONCE // 2:
+                    yield pd.DataFrame({"gram": parts[0][0].astype(np.int64), "n": parts[0][1]})
+                    parts = []
+        if parts:
+            grams, n = _sum_counts(parts)
+            yield pd.DataFrame({"gram": grams.astype(np.int64), "n": n})
+
+    return docs.select("text").mapInPandas(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """(word, n) over all texts; the empty word stands for the end of a text."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            texts = _plain(b["text"])
-            for group in groups_of(texts, BYTES_AT_ONCE):
-                grams, n = np.unique(text_grams(group, depth)[0], return_counts=True)
-                yield pd.DataFrame({"gram": grams.astype(np.int64), "word": None, "n": n})
-            words = Counter(chain.from_iterable(t.split() for t in texts))
-            words[b""] = len(texts)
-            yield pd.DataFrame({"gram": pd.array([None] * len(words), "Int64"), "word": list(words), "n": list(words.values())})
+            words = Counter(chain.from_iterable(t.split() for t in _plain(b["text"])))
+            words[b""] = len(b)
+            yield pd.DataFrame({"word": list(words), "n": list(words.values())})
 
-    return docs.select("text").mapInPandas(run, "gram long, word binary, n long").groupBy("gram", "word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInPandas(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def fit_tree(grams: DataFrame, depth: int = DEPTH, max_contexts: int = MAX_CONTEXTS) -> list[Level]:
     """Build the tree from (gram, n), keeping contexts with at least 1 / ``max_contexts`` of all bytes."""
     total = grams.agg(F.sum("n")).first()[0] or 0
-    each = F.explode(F.array(*[
-        F.struct(F.lit(d).alias("length"), F.shiftrightunsigned("gram", 8 * (depth - d + 1)).alias("context")) for d in range(depth + 1)])).alias("c")
-    counts = grams.select(each, F.col("gram").bitwiseAND(F.lit(255)).alias("byte"), "n").groupBy("c.length", "c.context", "byte").agg(F.sum("n").alias("n"))
-    # a context has at most 256 rows here
-    known = counts.withColumn("total", F.sum("n").over(Window.partitionBy("length", "context"))).filter(F.col("total") >= total / max_contexts)
-    rows = known.select("length", "context", "byte", "n").toPandas()
-    by_length = (rows[rows["length"] == d].sort_values(["context", "byte"]) for d in range(depth + 1))
-    return build_tree([(r["context"].to_numpy(np.uint64), r["byte"].to_numpy(np.uint64), r["n"].to_numpy(np.float64)) for r in by_length])
+
+    def counts() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        level = grams
+        for d in range(depth, -1, -1):
+            # a context has at most 256 rows, one for each next byte
+            context = F.shiftrightunsigned("gram", 8).alias("context")
+            frequent = level.groupBy(context).agg(F.sum("n").alias("total"), F.collect_list(F.struct("gram", "n")).alias("rows"))
+            rows = frequent.filter(F.col("total") >= total / max_contexts).select(F.inline("rows")).toPandas().sort_values("gram")
+            gram = rows["gram"].to_numpy(np.uint64)
+            yield gram >> np.uint64(8), gram & np.uint64(255), rows["n"].to_numpy(np.float64)
+            if d:
+                shorter = F.shiftleft(F.shiftrightunsigned("gram", 16), 8).bitwiseOR(F.col("gram").bitwiseAND(F.lit(255)))
+                level = stored(level.groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n")), "shorter-contexts")
+
+    return build_tree(counts())
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -174,23 +233,22 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     one half. Repeated rows are scored one by one.
     """
     spark = docs.sparkSession
-    counts = stored(count_corpus(docs.filter(training)), "corpus-counts")
-    words = counts.filter("word is not null").select("word", "n")
-    tree = fit_tree(counts.filter("gram is not null"))
+    words = stored(count_words(docs.filter(training)), "word-counts")
+    tree = fit_tree(stored(count_grams(docs.filter(training)), "gram-counts"))
     n_all, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = n_all + distinct + 1
     # words this frequent number at most MAX_COMMON_WORDS; the others are joined by a shuffle
-    common = {bytes(r["word"]): r["n"] for r in words.filter(F.col("n") >= n_all / MAX_COMMON_WORDS).toLocalIterator()}
-    shipped = spark.sparkContext.broadcast((tree, {w: float(np.log10((n + 1) / scale)) for w, n in common.items()}))
+    common = words.filter(F.col("n") >= n_all / MAX_COMMON_WORDS).select("word", F.log10((F.col("n") + 1) / F.lit(scale)).alias("score")).toPandas()
+    shipped = spark.sparkContext.broadcast((tree, seen_bytes(tree), dict(zip(map(bytes, common["word"]), common["score"]))))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, common = shipped.value
+        tree, seen, common = shipped.value
         for b in batches:
             texts, scores, out = _plain(b["text"]), [], []
             for group in groups_of(texts, BYTES_AT_ONCE):
                 grams, sizes = text_grams(group, len(tree) - 1)
                 distinct, at = np.unique(grams, return_inverse=True)
-                scores.append(np.add.reduceat(log10_probability(tree, distinct)[at], np.cumsum(sizes) - sizes))
+                scores.append(np.add.reduceat(score_grams(tree, seen, distinct)[at], np.cumsum(sizes) - sizes))
             for t in texts:
                 tokens = [*t.split(), b""]
                 rare = [w for w in tokens if w not in common]
