@@ -212,10 +212,10 @@ def fit_tree(grams: DataFrame, depth: int = DEPTH, max_contexts: int = MAX_CONTE
     def counts() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         level = grams
         for d in range(depth, -1, -1):
-            # a context has at most 256 rows, one for each next byte
+            # at most max_contexts contexts, each with a row for every next byte
             context = F.shiftrightunsigned("gram", 8).alias("context")
-            frequent = level.groupBy(context).agg(F.sum("n").alias("total"), F.collect_list(F.struct("gram", "n")).alias("rows"))
-            rows = frequent.filter(F.col("total") >= total / max_contexts).select(F.inline("rows")).toPandas().sort_values("gram")
+            frequent = level.groupBy(context).agg(F.sum("n").alias("total")).filter(F.col("total") >= total / max_contexts)
+            rows = level.select(context, "gram", "n").join(F.broadcast(frequent.select("context")), "context").toPandas().sort_values("gram")
             gram = rows["gram"].to_numpy(np.uint64)
             yield gram >> np.uint64(8), gram & np.uint64(255), rows["n"].to_numpy(np.float64)
             if d:
@@ -237,23 +237,27 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     tree = fit_tree(stored(count_grams(docs.filter(training)), "gram-counts"))
     n_all, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = n_all + distinct + 1
-    # words this frequent number at most MAX_COMMON_WORDS; the others are joined by a shuffle
-    common = words.filter(F.col("n") >= n_all / MAX_COMMON_WORDS).select("word", F.log10((F.col("n") + 1) / F.lit(scale)).alias("score")).toPandas()
+    # the most frequent words are looked up in the tasks, all others are joined by a shuffle
+    common = words.orderBy(F.desc("n"), "word").limit(MAX_COMMON_WORDS).select("word", F.log10((F.col("n") + 1) / F.lit(scale)).alias("score")).toPandas()
     shipped = spark.sparkContext.broadcast((tree, seen_bytes(tree), dict(zip(map(bytes, common["word"]), common["score"]))))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tree, seen, common = shipped.value
         for b in batches:
-            texts, scores, out = _plain(b["text"]), [], []
-            for group in groups_of(texts, BYTES_AT_ONCE):
+            done = 0
+            for group in groups_of(_plain(b["text"]), BYTES_AT_ONCE):
                 grams, sizes = text_grams(group, len(tree) - 1)
-                distinct, at = np.unique(grams, return_inverse=True)
-                scores.append(np.add.reduceat(score_grams(tree, seen, distinct)[at], np.cumsum(sizes) - sizes))
-            for t in texts:
-                tokens = [*t.split(), b""]
-                rare = [w for w in tokens if w not in common]
-                out.append((len(tokens), len(tokens) - len(rare), sum(common[w] for w in tokens if w in common), rare))
-            yield b.drop(columns="text").assign(score=np.concatenate(scores), **dict(zip(["n_tokens", "n_common", "common_score", "rare"], zip(*out))))
+                at, distinct = pd.factorize(grams)
+                order, score = np.argsort(distinct), np.empty(len(distinct))
+                score[order] = score_grams(tree, seen, distinct[order])
+                rows = b.iloc[done:done + len(group)].drop(columns="text").assign(score=np.add.reduceat(score[at], np.cumsum(sizes) - sizes))
+                done += len(group)
+                tokens = [[*t.split(), b""] for t in group]
+                known = [list(map(common.get, words)) for words in tokens]
+                yield rows.assign(
+                    n_tokens=[len(words) for words in tokens], n_common=[len(k) - k.count(None) for k in known],
+                    common_score=[sum(filter(None, k)) for k in known],
+                    rare=[[w for w, s in zip(words, k) if s is None] for words, k in zip(tokens, known)])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", (~training).alias("held_out"), "text").mapInPandas(
