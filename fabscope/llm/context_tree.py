@@ -69,13 +69,16 @@ Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def _nodes(context: np.ndarray, byte: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Counts of zeros and ones at every node on the way to each byte."""
-    bits = np.arange(8, dtype=np.uint64)
-    path = (np.uint64(1) << bits) | (byte[:, None] >> (np.uint64(8) - bits))
-    keys, at = np.unique((context[:, None] << np.uint64(8) | path).ravel(), return_inverse=True)
-    one = ((byte[:, None] >> (np.uint64(7) - bits)) & np.uint64(1)).ravel().astype(bool)
-    weight = np.repeat(n, 8)
-    return keys, np.bincount(at, np.where(one, 0, weight), len(keys)), np.bincount(at, np.where(one, weight, 0), len(keys))
+    """Keys and counts of zeros and ones of every node on the way to each byte, from rows in order of (context, byte)."""
+    found = []
+    for bit in range(8):
+        key = context << np.uint64(8) | np.uint64(1 << bit) | byte >> np.uint64(8 - bit)
+        one = (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
+        first = np.flatnonzero(np.diff(key, prepend=~key[:1]))
+        found.append((key[first], np.add.reduceat(np.where(one, 0.0, n), first), np.add.reduceat(np.where(one, n, 0.0), first)))
+    keys, zeros, ones = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(keys)
+    return keys[order], zeros[order], ones[order]
 
 
 def build_tree(counts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[Level]:
@@ -238,7 +241,9 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     n_all, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = n_all + distinct + 1
     # the most frequent words are looked up in the tasks, all others are joined by a shuffle
-    common = words.orderBy(F.desc("n"), "word").limit(MAX_COMMON_WORDS).select("word", F.log10((F.col("n") + 1) / F.lit(scale)).alias("score")).toPandas()
+    frequencies = words.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
+    least = frequencies["n"][frequencies["words"].cumsum() <= MAX_COMMON_WORDS].min()
+    common = words.filter(F.col("n") >= F.lit(None if pd.isna(least) else int(least))).select("word", F.log10((F.col("n") + 1) / F.lit(scale)).alias("score")).toPandas()
     shipped = spark.sparkContext.broadcast((tree, seen_bytes(tree), dict(zip(map(bytes, common["word"]), common["score"]))))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
