@@ -15,8 +15,10 @@ seen is kept together in one node beside their siblings.
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -25,6 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabscope.llm.common import groups_of, load, stored
+from fabscope.llm.files import new_file, open_file
+from fabscope.session import scratch_path
 
 DEPTH = 6
 MAX_CONTEXTS = 1 << 18  # for each length
@@ -208,24 +212,38 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def fit_tree(grams: DataFrame, depth: int = DEPTH, max_contexts: int = MAX_CONTEXTS) -> list[Level]:
-    """Build the tree from (gram, n), keeping contexts with at least 1 / ``max_contexts`` of all bytes."""
+def fit_tree(grams: DataFrame, depth: int = DEPTH, max_contexts: int = MAX_CONTEXTS) -> str:
+    """Build the tree from (gram, n), keeping contexts with at least 1 / ``max_contexts`` of all bytes.
+
+    Returns the path of the model's file. The contexts kept have a fixed
+    number, so one task can build the tree; it never passes through the driver.
+    """
     total = grams.agg(F.sum("n")).first()[0] or 0
+    folder = scratch_path(grams.sparkSession, "context-tree")
+    level, known = grams, []
+    for length in range(depth, -1, -1):
+        context = F.shiftrightunsigned("gram", 8).alias("context")
+        frequent = level.groupBy(context).agg(F.sum("n").alias("total")).filter(F.col("total") >= total / max_contexts)
+        known.append(level.select(context, "gram", "n").join(F.broadcast(frequent.select("context")), "context").withColumn("length", F.lit(length)))
+        shorter = F.shiftleft(F.shiftrightunsigned("gram", 16), 8).bitwiseOR(F.col("gram").bitwiseAND(F.lit(255)))
+        level = stored(level.groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n")), "shorter-contexts") if length else level
+
+    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"length": [], "gram": [], "n": []}, dtype=np.int64), *batches]).sort_values("gram")
+        by_length = (rows[rows["length"] == d] for d in range(depth, -1, -1))
+        tree = build_tree((r["gram"].to_numpy(np.uint64) >> np.uint64(8), r["gram"].to_numpy(np.uint64) & np.uint64(255), r["n"].to_numpy(float)) for r in by_length)
+        with new_file(folder, "model") as (path, out):
+            out.write(pickle.dumps((tree, seen_bytes(tree))))
+        yield pd.DataFrame({"path": [path]})
+
+    rows = reduce(DataFrame.unionByName, known).select("length", "gram", "n")
+    return stored(rows.repartition(1).mapInPandas(build, "path string"), "context-tree-file").first()["path"]
 
-    def counts() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        level = grams
-        for d in range(depth, -1, -1):
-            # at most max_contexts contexts, each with a row for every next byte
-            context = F.shiftrightunsigned("gram", 8).alias("context")
-            frequent = level.groupBy(context).agg(F.sum("n").alias("total")).filter(F.col("total") >= total / max_contexts)
-            rows = level.select(context, "gram", "n").join(F.broadcast(frequent.select("context")), "context").toPandas().sort_values("gram")
-            gram = rows["gram"].to_numpy(np.uint64)
-            yield gram >> np.uint64(8), gram & np.uint64(255), rows["n"].to_numpy(np.float64)
-            if d:
-                shorter = F.shiftleft(F.shiftrightunsigned("gram", 16), 8).bitwiseOR(F.col("gram").bitwiseAND(F.lit(255)))
-                level = stored(level.groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n")), "shorter-contexts")
 
-    return build_tree(counts())
+def load_tree(path: str) -> tuple[list[Level], list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """The tree that ``fit_tree`` wrote, and its table of seen bytes."""
+    with open_file(path) as f:
+        return pickle.loads(f.read())
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -237,17 +255,18 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     words = stored(count_words(docs.filter(training)), "word-counts")
-    tree = fit_tree(stored(count_grams(docs.filter(training)), "gram-counts"))
+    model = fit_tree(stored(count_grams(docs.filter(training)), "gram-counts"))
     n_all, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = n_all + distinct + 1
     # the most frequent words are looked up in the tasks, all others are joined by a shuffle
     frequencies = words.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
     least = frequencies["n"][frequencies["words"].cumsum() <= MAX_COMMON_WORDS].min()
     common = words.filter(F.col("n") >= F.lit(None if pd.isna(least) else int(least))).select("word", F.log10((F.col("n") + 1) / F.lit(scale)).alias("score")).toPandas()
-    shipped = spark.sparkContext.broadcast((tree, seen_bytes(tree), dict(zip(map(bytes, common["word"]), common["score"]))))
+    shipped = spark.sparkContext.broadcast(dict(zip(map(bytes, common["word"]), common["score"])))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, seen, common = shipped.value
+        common = shipped.value
+        tree, seen = load_tree(model)
         for b in batches:
             done = 0
             for group in groups_of(_plain(b["text"]), BYTES_AT_ONCE):
@@ -267,6 +286,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", (~training).alias("held_out"), "text").mapInPandas(
         run, f"row long, doc_id {id_type}, held_out boolean, score double, n_tokens long, n_common long, common_score double, rare array<binary>"), "scored-texts")
+    shipped.destroy()
     n = F.coalesce("n", F.lit(0))
     rest = scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("row").agg(
         F.sum(F.log10((n + 1) / F.lit(scale))).alias("rare_score"), F.count_if(n > 0).alias("n_rare"))
