@@ -229,14 +229,16 @@ def fit_tree(grams: DataFrame, depth: int = DEPTH, max_contexts: int = MAX_CONTE
         level = stored(level.groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n")), "shorter-contexts") if length else level
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"length": [], "gram": [], "n": []}, dtype=np.int64), *batches]).sort_values("gram")
+        rows = pd.concat(batches).sort_values("gram")
         by_length = (rows[rows["length"] == d] for d in range(depth, -1, -1))
         tree = build_tree((r["gram"].to_numpy(np.uint64) >> np.uint64(8), r["gram"].to_numpy(np.uint64) & np.uint64(255), r["n"].to_numpy(float)) for r in by_length)
         with new_file(folder, "model") as (path, out):
             out.write(pickle.dumps((tree, seen_bytes(tree))))
         yield pd.DataFrame({"path": [path]})
 
-    rows = reduce(DataFrame.unionByName, known).select("length", "gram", "n")
+    # a row of no length, so that there is a tree even without training text
+    none = grams.sparkSession.range(1).select(F.lit(-1).alias("length"), F.lit(0).cast("long").alias("gram"), F.lit(0).cast("long").alias("n"))
+    rows = reduce(DataFrame.unionByName, known).select("length", "gram", "n").unionByName(none)
     return stored(rows.repartition(1).mapInPandas(build, "path string"), "context-tree-file").first()["path"]
 
 

@@ -20,6 +20,7 @@ from collections import defaultdict
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from fabscope.llm.common import load, stored
 from fabscope.llm.files import new_file, open_file
@@ -39,7 +40,7 @@ def url_key(url: str | None) -> str:
     return ",".join(reversed(name.split("."))) + colon + port + ")" + slash + rest
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _key(urls: pd.Series) -> pd.Series:
     return urls.map(url_key)
 
