@@ -25,13 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _slices(df: DataFrame, num_slices: int | None) -> int:
-    if num_slices:
-        return num_slices
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-
-
-def _sliced(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
+def _sliced(df: DataFrame, by: Sequence[str], order: Sequence[Column], num_slices: int | None) -> DataFrame:
     """Range-partition on (by, order) and tag every row with its slice, once.
 
     The range partitioner seeds its sampling with the id of the data set it
@@ -39,9 +33,11 @@ def _sliced(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int) -
     The tagged rows are therefore persisted and both the ranks and the slice
     totals read the same tagged rows. A lost cached block is recomputed
     through the same shuffle dependency and partitioner, so it gets the same
-    slices again.
+    slices again. Without a given number, adaptive execution merges the slices
+    of a small table.
     """
-    tagged = df.repartitionByRange(n, *[F.col(b) for b in by], *order).withColumn("_slice", F.spark_partition_id())
+    wanted = [num_slices] if num_slices else []
+    tagged = df.repartitionByRange(*wanted, *[F.col(b) for b in by], *order).withColumn("_slice", F.spark_partition_id())
     return tagged.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -59,9 +55,8 @@ def weighted_cumulative(
     ``_cum_<w>``: the sum of w over rows ordered at or before this one.
     """
     by = list(by)
-    n = _slices(df, num_slices)
     order = [F.col(value).desc() if descending else F.col(value).asc()]
-    sliced = _sliced(df, by, order, n)
+    sliced = _sliced(df, by, order, num_slices)
     w_run = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = sliced.select("*", *[F.sum(w).over(w_run).alias(f"_l_{w}") for w in weights])
     sizes = sliced.groupBy("_slice", *by).agg(*[F.sum(w).alias(f"_s_{w}") for w in weights])
@@ -117,6 +112,8 @@ def exact_quantiles(
     req = (
         counts.select(*by, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
         .withColumn("_at", (F.col("_n") - 1) * F.col("p"))
+        # 0.7 x 90 is 62.99...: a position that misses a whole number only by rounding is that number
+        .withColumn("_at", F.when(F.abs(F.col("_at") - F.round("_at")) <= 1e-12 * F.col("_n"), F.round("_at")).otherwise(F.col("_at")))
         .withColumn("_lo", F.floor("_at").cast("long"))
         .withColumn("_hi", F.ceil("_at").cast("long"))
         .withColumn("_frac", F.col("_at") - F.col("_lo"))
@@ -158,8 +155,7 @@ def ordered_positions(
     the order should end with them for a reproducible answer.
     """
     by = list(by)
-    n = _slices(df, num_slices)
-    sliced = _sliced(df, by, order, n)
+    sliced = _sliced(df, by, order, num_slices)
     local = sliced.withColumn("_rn_l", F.row_number().over(Window.partitionBy("_slice", *by).orderBy(*order)))
     sizes = sliced.groupBy("_slice", *by).agg(F.count(F.lit(1)).alias("_n_s"))
     w_prev = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -50,7 +50,8 @@ def audited_aggregate(
     used = sorted({c for c in [metric, group_by, *[f[0] for f in filters]] if c})
     applied = " AND ".join(f"{c}{op}{_format_number(v)}" for c, op, v in filters)
     d = df.withColumn("_m", pred)
-    gcol = F.col(group_by).cast("string") if group_by else F.lit(None).cast("string")
+    # a request without groups is one group with a key of its own, so that joins find it
+    gcol = F.col(group_by).cast("string") if group_by else F.lit("all")
     d = d.withColumn("_g", gcol)
     m = F.col(metric).cast("double") if metric else None
     value = {
@@ -70,7 +71,7 @@ def audited_aggregate(
     g = g.withColumn("_one", F.lit(1)).join(F.broadcast(totals), "_one")
     keep = (F.col("_matched") > 0) & (F.col("_g").isNotNull() if group_by else F.lit(True))
     return g.where(keep).select(
-        F.col("_g").alias("group_value"), F.col("value").cast("double").alias("value"),
+        (F.col("_g") if group_by else F.lit(None).cast("string")).alias("group_value"), F.col("value").cast("double").alias("value"),
         F.col("rows_scanned").cast("long"), F.col("rows_matched").cast("long"),
         F.array(*[F.lit(c) for c in used]).alias("columns_used"), F.lit(applied).alias("filters_applied"),
     )

@@ -17,6 +17,7 @@ from fabscope.operators import checks as chk
 from fabscope.operators import evaluation as ev
 from fabscope.operators import models as md
 from fabscope.session import cut_lineage
+from fabscope.sources.io import read_existing
 from fabscope.sources.tables import SCHEMAS, load_clean, read_table
 
 KEY = ["device_uid", "collect_round"]
@@ -205,7 +206,7 @@ def wearout_logistic(spark: SparkSession, table_dir: str, max_iter: int = 200) -
     wmap = F.create_map(*[x for lab, n in counts.items() for x in (F.lit(lab), F.lit(n_train / (2.0 * n)))])
     train = train.withColumn("w", wmap[F.col("label")])
     lr = LogisticRegression(labelCol="label", weightCol="w", regParam=1.0 / n_train, elasticNetParam=0.0, maxIter=max_iter, standardization=False)
-    model = lr.fit(md.right_size(train, n_train))
+    model = lr.fit(train)
     scored = _prob1(model.transform(d.where("is_test")))
     return _evaluate("logistic", scored.select(*KEY, "label", "score"))
 
@@ -216,7 +217,7 @@ def wearout_boosted(spark: SparkSession, table_dir: str, rounds: int = 300, rate
 
     d = _vectorize(_model_frame(spark, table_dir, standardized=False).fillna(-1.0e9, MODEL_FEATURES), MODEL_FEATURES)
     gbt = GBTClassifier(labelCol="label", maxIter=rounds, stepSize=rate, seed=7)
-    model = gbt.fit(md.right_size(d.where(~F.col("is_test")), d.count()))
+    model = gbt.fit(d.where(~F.col("is_test")))
     scored = _prob1(model.transform(d.where("is_test")))
     return _evaluate("gradient_boosting", scored.select(*KEY, "label", "score"))
 
@@ -334,14 +335,9 @@ def run_ingest_device_health(spark: SparkSession, table_dir: str, target: str) -
     merged result is checkpointed before it overwrites the partitions it
     came from, so the job never reads and rewrites the same files at once.
     """
-    from pyspark.sql.utils import AnalysisException
-
     new = ingest_device_health(spark, table_dir)
-    try:
-        old = spark.read.schema(SCHEMAS["device_health"]).parquet(target).select(*new.columns)
-        merged = old.join(new.select(*KEY), KEY, "left_anti").unionByName(new)
-    except AnalysisException:
-        merged = new
+    old = read_existing(spark, target, SCHEMAS["device_health"])
+    merged = old.select(*new.columns).join(new.select(*KEY), KEY, "left_anti").unionByName(new) if old else new
     merged = cut_lineage(merged)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("collect_round").parquet(target))
     return merged

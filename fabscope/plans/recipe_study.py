@@ -158,9 +158,10 @@ def quality_score(flagged: DataFrame, unit=("process", "wafer_id")) -> DataFrame
         err = F.abs(mu - mid) / F.greatest(F.abs(mid), F.lit(1e-9))
         proxs.append(F.when(mu.isNotNull(), F.greatest(F.lit(0.0), 1 - err / 0.05)))
     def mean_present(cols):
-        return F.aggregate(F.filter(F.array(*cols), lambda v: v.isNotNull()), F.lit(0.0), lambda a, v: a + v) / F.size(
-            F.filter(F.array(*cols), lambda v: v.isNotNull())
-        )
+        # NULL for a unit without any measured value
+        present = F.filter(F.array(*cols), lambda v: v.isNotNull())
+        return F.try_divide(F.aggregate(present, F.lit(0.0), lambda a, v: a + v), F.size(present))
+
     out = g.withColumn("uniformity", mean_present(unis)).withColumn("proximity", mean_present(proxs))
     score = 100 * (0.60 * F.col("pass_rate") + 0.25 * F.col("uniformity") + 0.15 * F.col("proximity"))
     return out.select(*unit, "rev_no", F.col("n_sites").cast("long"), "pass_rate", "uniformity", "proximity", score.alias("score"))

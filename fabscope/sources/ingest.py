@@ -2,8 +2,8 @@
 
 One row per strip (resends collapse), NaN turned into NULL, shift codes
 trimmed and upper-cased, and the table written partitioned by day. Only
-the day partitions present in the input are overwritten, so rerunning or
-resuming a load rewrites those days and nothing else.
+the days present in the input are rewritten, so a load can be repeated or
+resumed.
 """
 
 from __future__ import annotations
@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabscope.session import cut_lineage
+from fabscope.sources.io import read_existing
 from fabscope.sources.tables import SCHEMAS, clean_doubles, read_table
 
+FILES_PER_DAY = 4
+
 
 def clean_fdc(raw: DataFrame) -> DataFrame:
     d = clean_doubles(raw.dropDuplicates(["strip_id"]))
@@ -25,10 +29,22 @@ def ingest_fdc_readings(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def run_ingest_fdc_readings(spark: SparkSession, table_dir: str, target: str) -> dict:
-    """Write the clean table partitioned by day_index; returns raw, written and collapsed row counts."""
+    """Merge the input into the clean table and return this run's raw, written and collapsed row counts.
+
+    The table is partitioned by day. Of the days in the input, strips loaded
+    earlier stay unless the input holds them again, so an increment with late
+    strips adds to its days.
+    """
     raw = read_table(spark, table_dir, "fdc_readings")
-    clean = clean_fdc(raw)
-    (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day_index").parquet(target))
-    n_raw = raw.count()
-    n_written = spark.read.parquet(target).count()
-    return {"raw": n_raw, "written": n_written, "collapsed": n_raw - clean.count()}
+    new = cut_lineage(clean_fdc(raw))
+    old = read_existing(spark, target, SCHEMAS["fdc_readings"])
+    merged = new
+    if old:
+        days = new.select("day_index").distinct()
+        kept = old.select(*new.columns).join(days, "day_index", "left_semi").join(new.select("strip_id"), "strip_id", "left_anti")
+        merged = cut_lineage(new.unionByName(kept.select(*new.columns)))
+    # A few files a day, each from one task.
+    slices = F.pmod(F.hash("strip_id"), F.lit(FILES_PER_DAY))
+    merged.repartition("day_index", slices).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day_index").parquet(target)
+    n_raw, n_new = raw.count(), new.count()
+    return {"raw": n_raw, "written": n_new, "collapsed": n_raw - n_new}

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,3 +73,13 @@ def json_sink(df: DataFrame, path: str, nest_by: Sequence[str] | None = None, mo
         rest = [c for c in out.columns if c not in keys]
         out = out.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(*rest))).alias("records"))
     out.write.mode(mode).json(path)
+
+
+def read_existing(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there yet; any other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

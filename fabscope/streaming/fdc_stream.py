@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from fabscope.plans.drift_study import daily_means
 from fabscope.session import scratch_path
+from fabscope.sources.io import read_existing
 from fabscope.sources.tables import FDC_OUTCOMES, FDC_SETTINGS, SCHEMAS, clean_doubles, read_table
 
 LATENESS = "7 days"
@@ -76,6 +77,12 @@ def daily_means_stream(stream: DataFrame, out_dir: str, checkpoint: str, trigger
     return q1, q2
 
 
+def late_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Readings per machine that came too late for their day's mean; a resent reading counts once."""
+    late = spark.read.schema("strip_id string, machine_id string, ts timestamp_ntz, received_at timestamp_ntz").parquet(os.path.join(out_dir, "late"))
+    return late.groupBy("machine_id").agg(F.count_distinct("strip_id").alias("n_late"))
+
+
 def read_daily_means(spark: SparkSession, out_dir: str) -> DataFrame:
     """The closed days written by the stream, in the long (machine, variable, day) form."""
     d = spark.read.parquet(os.path.join(out_dir, "daily_changes"))
@@ -126,11 +133,9 @@ def limit_alerts_stream(stream: DataFrame, bounds: DataFrame, sink: str, checkpo
 
     def write_batch(batch: DataFrame, batch_id: int):
         new = alerts_of(batch, bounds)
-        try:
-            existing = spark.read.schema(schema).parquet(sink).select("strip_id", "variable")
-            new = new.join(existing, ["strip_id", "variable"], "left_anti")
-        except Exception:
-            pass
+        existing = read_existing(spark, sink, schema)
+        if existing:
+            new = new.join(existing.select("strip_id", "variable"), ["strip_id", "variable"], "left_anti")
         new.write.mode("append").parquet(sink)
 
     trig = {"availableNow": True} if trigger_once else {"processingTime": "1 minute"}
