@@ -138,8 +138,8 @@ def lookback_sensitivity(spark: SparkSession, table_dir: str, scan: DataFrame |
     )
 
 
-def health_index(daily: DataFrame, limits: DataFrame, trend: DataFrame, recent: int = 14) -> DataFrame:
-    """Margin left to the fleet limit, discounted for instability and trend; worst variable per machine.
+def series_health(daily: DataFrame, limits: DataFrame, trend: DataFrame, recent: int = 14) -> DataFrame:
+    """Margin left to the fleet limit, discounted for instability and trend, per machine and variable.
 
     level    = 100 * (1 - |recent mean - center| / (3 sigma))
     maturity = clip(cv / 0.02, 0, 1), cv = sd / |mean| of the daily means
@@ -161,10 +161,15 @@ def health_index(daily: DataFrame, limits: DataFrame, trend: DataFrame, recent:
     maturity = clip(cv / 0.02, 0.0, 1.0)
     change = F.when(F.col("n_days") >= tr.MIN_POINTS, F.coalesce(F.abs("total_change"), F.lit(0.0))).otherwise(0.0)
     urgency = clip(change / (2 * sigma), 0.0, 1.0)
-    j = j.select(*SERIES, level.alias("level"), maturity.alias("maturity"), urgency.alias("urgency"))
-    idx = 10 + (F.col("level") - 10) * (1 - 0.45 * F.greatest("maturity", "urgency"))
-    j = j.withColumn("index", idx)
-    worst = j.groupBy("machine_id").agg(
+    j = j.select(
+        *SERIES, "recent_mean", "center", "sigma", level.alias("level"), maturity.alias("maturity"), urgency.alias("urgency")
+    )
+    return j.withColumn("index", 10 + (F.col("level") - 10) * (1 - 0.45 * F.greatest("maturity", "urgency")))
+
+
+def health_index(daily: DataFrame, limits: DataFrame, trend: DataFrame, recent: int = 14) -> DataFrame:
+    """The health of each machine is that of its worst variable."""
+    worst = series_health(daily, limits, trend, recent).groupBy("machine_id").agg(
         F.min_by(F.struct("index", "variable", "level", "maturity", "urgency"), F.struct("index", "variable")).alias("w")
     )
     return worst.select(
@@ -181,6 +186,21 @@ def machine_health_index(spark: SparkSession, table_dir: str) -> DataFrame:
     return health_index(daily, limits, trend)
 
 
+def machine_variable_health(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Health of every setting of every dicing machine, the weakest first, with its trend over all days."""
+    daily = _daily(spark, table_dir)
+    limits = small_result(fleet_limits(spark, table_dir))
+    health = series_health(daily, limits, tr.linear_trend(daily, SERIES, "day_index", "mean_value"))
+    full = scan_series(daily, {"full": WINDOWS["full"]}).select(*SERIES, F.col("significant").alias("trend_significant"))
+    # A machine has one row per setting here.
+    weakest = Window.partitionBy("machine_id").orderBy("index", "variable")
+    return health.join(full, SERIES, "left").select(
+        *SERIES, "recent_mean", "center", "sigma", "level", "maturity", "urgency", F.col("index").alias("health_index"),
+        F.coalesce("trend_significant", F.lit(False)).alias("trend_significant"), F.min("index").over(Window.partitionBy("machine_id")).alias("machine_health"),
+        F.row_number().over(weakest).alias("severity_rank"),
+    )
+
+
 def drift_monitoring_study(spark: SparkSession, table_dir: str) -> DataFrame:
     """The drift job's main result: health per machine (side outputs via ``run_drift_monitoring_study``)."""
     return machine_health_index(spark, table_dir)

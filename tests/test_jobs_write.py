@@ -82,3 +82,32 @@ def test_fleet_answers_written_rounded(spark, sf001, tmp_path):
     fleet_study.write_fleet_answers(spark, sf001, str(tmp_path / "answers"))
     for r in spark.read.json(str(tmp_path / "answers")).collect():
         assert r["value"] is None or round(r["value"], 4) == r["value"]
+
+
+def test_increment_keeps_strips_loaded_earlier(spark, sf001, tmp_path):
+    from fabscope.sources.ingest import run_ingest_fdc_readings
+    from fabscope.sources.tables import read_table
+
+    raw = read_table(spark, sf001, "fdc_readings")
+    for name, part in (("first", "pmod(hash(strip_id), 4) < 3"), ("late", "pmod(hash(strip_id), 4) >= 2")):
+        (tmp_path / name).mkdir()
+        raw.where(part).write.parquet(str(tmp_path / name / "fdc_readings.parquet"))
+    target = str(tmp_path / "clean")
+    run_ingest_fdc_readings(spark, str(tmp_path / "first"), target)
+    counts = run_ingest_fdc_readings(spark, str(tmp_path / "late"), target)
+    late = raw.where("pmod(hash(strip_id), 4) >= 2")
+    assert counts["raw"] == late.count() and counts["written"] == late.select("strip_id").distinct().count()
+    loaded = spark.read.parquet(target)
+    assert loaded.count() == loaded.select("strip_id").distinct().count() == raw.select("strip_id").distinct().count()
+
+
+def test_unreadable_target_is_an_error_not_an_empty_table(spark, tmp_path):
+    import pytest
+
+    from fabscope.sources.io import read_existing
+
+    assert read_existing(spark, str(tmp_path / "nothing"), "a int") is None
+    # a file corrupted on purpose for this test
+    (tmp_path / "broken").write_text("not a table")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_existing(spark, str(tmp_path / "broken"), "a int").count()

@@ -88,3 +88,75 @@ def test_recent_mean_best_row_and_logo(spark):
     assert best == {"a": 2, "b": 3}
     folds = {(r["g"], r["k"]): r["fold"] for r in ev.leave_one_group_out(df, ["g"], "k").collect()}
     assert folds == {("a", 1): 0, ("a", 2): 1, ("b", 3): 0, ("b", 4): 1}
+
+
+def test_bin_numbers_keep_order_and_mark_missing(spark):
+    from fabscope.plans.yield_models import bin_numbers
+
+    rows = [(float(i), None, 7.0) for i in range(40)] + [(None, None, None)]
+    got = bin_numbers(spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"], bins=4).collect()
+    assert [r["a"] for r in got] == [1.0 + i // 10 for i in range(40)] + [0.0]
+    assert {r["b"] for r in got} == {0.0} and {r["c"] for r in got[:40]} == {1.0} and got[40]["c"] == 0.0
+
+
+def test_constant_factor_has_one_bin(spark):
+    from fabscope.operators.screening import quantile_profile
+
+    rows = [("flat", 5.0, float(i)) for i in range(20)] + [("slope", float(i), float(i)) for i in range(20)]
+    got = quantile_profile(spark.createDataFrame(rows, "factor string, x double, y double"), bins=4).collect()
+    flat = [tuple(r)[1:6] for r in got if r["factor"] == "flat"]
+    assert flat == [(1, 5.0, 5.0, 20, 5.0)]
+    assert sum(r["factor"] == "slope" for r in got) == 4
+
+
+def test_ungrouped_median(spark):
+    from fabscope.operators.aggregates import audited_aggregate
+
+    df = spark.createDataFrame([(1.0,), (2.0,), (10.0,), (None,)], "x double")
+    r = audited_aggregate(df, "x", "median").first()
+    assert (r["group_value"], r["value"], r["rows_scanned"], r["rows_matched"]) == (None, 2.0, 4, 4)
+
+
+def test_modules_whose_lots_all_tie_are_not_flagged(spark):
+    from fabscope.plans.reliability_study import rank_sum_test
+
+    rows = [("m", f"t{i % 2}", 0.5) for i in range(12)]
+    got = rank_sum_test(spark.createDataFrame(rows, "module string, tool string, v double"), "module", "tool", "v").collect()
+    assert len(got) == 2 and all(r["p_value"] is None for r in got)
+
+
+def test_tied_lots_by_the_thousand_take_the_normal_form(spark):
+    import time
+
+    from fabscope.plans.reliability_study import rank_sum_test
+
+    rows = [("m", f"t{i % 3}", float((i * 7 + i % 3) % 50)) for i in range(6000)]
+    began = time.time()
+    got = rank_sum_test(spark.createDataFrame(rows, "module string, tool string, v double"), "module", "tool", "v").collect()
+    assert len(got) == 3 and all(0 < r["p_value"] < 1 for r in got) and time.time() - began < 30
+
+
+def test_roc_auc_counts_ties_half(spark):
+    from fabscope.operators.evaluation import roc_auc
+
+    rows = [(i % 3 == 0, float(i * i % 7)) for i in range(60)]
+    df = spark.createDataFrame([(int(a), b) for a, b in rows], "label int, score double")
+    pos, neg = [b for a, b in rows if a], [b for a, b in rows if not a]
+    expected = sum((p > n) + (p == n) / 2 for p in pos for n in neg) / len(pos) / len(neg)
+    assert abs(roc_auc(df, "label", "score").first()["roc_auc"] - expected) < 1e-12
+    assert roc_auc(df.where("label = 1"), "label", "score").first()["roc_auc"] is None
+
+
+def test_wafer_without_measures_has_no_score(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from fabscope.plans import recipe_study as rs
+    from fabscope.sources.tables import SITE_MEASURES
+
+    sites = rs.sites(spark, sf001)
+    wafer = sites.select("process", "wafer_id").orderBy("process", "wafer_id").first()
+    blank = (F.col("process") == wafer["process"]) & (F.col("wafer_id") == wafer["wafer_id"])
+    sites = sites.withColumns({m: F.when(~blank, F.col(m)) for m in SITE_MEASURES})
+    scores = rs.quality_score(rs.spec_flags(rs.with_limits(sites, rs.etch_limits(spark, sf001))))
+    assert scores.where(blank).first()["score"] is None
+    assert scores.where(~blank & F.col("score").isNull()).count() == 0

@@ -59,3 +59,19 @@ def test_alert_stream_emits_each_alert_once_across_restarts(spark, sf001, tmp_pa
     want = fdc_stream.alerts_of(cleaned, bounds).toPandas()
     assert not got.duplicated(["strip_id", "variable"]).any()
     assert set(zip(got.strip_id, got.variable)) == set(zip(want.strip_id, want.variable))
+
+
+def test_readings_later_than_a_week_are_dropped_and_counted(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    raw = read_table(spark, sf001, "fdc_readings")
+    # made up for this test: every reading of one machine's first day arrives nine days late
+    machine = raw.groupBy("machine_id").count().orderBy(F.desc("count"), "machine_id").first()["machine_id"]
+    late = (F.col("machine_id") == machine) & (F.col("day_index") < 3)
+    raw = raw.withColumn("received_at", F.when(late, F.col("ts") + F.expr("interval 9 days")).otherwise(F.col("received_at")))
+    raw.write.parquet(str(tmp_path / "landing" / "part-a"))
+    for q in fdc_stream.daily_means_stream(fdc_stream.telemetry_stream(spark, str(tmp_path / "landing" / "*")), str(tmp_path / "out"), str(tmp_path / "ckpt")):
+        q.awaitTermination()
+    counted = {r["machine_id"]: r["n_late"] for r in fdc_stream.late_counts(spark, str(tmp_path / "out")).collect()}
+    assert counted == {machine: raw.where(late).select("strip_id").distinct().count()}
+    assert fdc_stream.read_daily_means(spark, str(tmp_path / "out")).where(late).count() == 0
