@@ -38,6 +38,16 @@ def _pairs(spark, table_dir, factors=WAFER_FACTORS, targets=YIELD_TARGETS):
     return scr.complete_pairs(df, KEY, factors, targets)
 
 
+def _chosen_pairs(spark, table_dir, chosen: DataFrame) -> DataFrame:
+    """The wafers' values for the (factor, target) pairs in ``chosen``; columns of no pair are not read."""
+    # At most one row for every factor and target of the schema.
+    names = chosen.select("factor", "target").distinct().collect()
+    factors = [f for f in WAFER_FACTORS if any(r["factor"] == f for r in names)]
+    targets = [t for t in YIELD_TARGETS if any(r["target"] == t for r in names)]
+    pairs = _pairs(spark, table_dir, factors or WAFER_FACTORS[:1], targets or YIELD_TARGETS[:1])
+    return pairs.join(F.broadcast(chosen.select("factor", "target")), ["factor", "target"], "left_semi")
+
+
 def spearman_screen(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rank-correlate all 46 factors with yield and each fail share (276 tests, one FDR family)."""
     df = wafers(spark, table_dir, [KEY, *WAFER_FACTORS, *YIELD_TARGETS])
@@ -53,16 +63,14 @@ def factor_specificity(spark: SparkSession, table_dir: str, screen: DataFrame |
 def response_shape(spark: SparkSession, table_dir: str, screen: DataFrame | None = None) -> DataFrame:
     """Linear and quadratic fit per kept screening pair: U-shaped, monotonic or flat."""
     screen = screen if screen is not None else small_result(spearman_screen(spark, table_dir))
-    pairs = _pairs(spark, table_dir).join(F.broadcast(screen.select("factor", "target")), ["factor", "target"], "left_semi")
-    return scr.response_shape(pairs)
+    return scr.response_shape(_chosen_pairs(spark, table_dir, screen))
 
 
 def control_window(spark: SparkSession, table_dir: str, spec: DataFrame | None = None) -> DataFrame:
     """Optimum and recommended operating range for every causal candidate factor."""
     spec = spec if spec is not None else small_result(factor_specificity(spark, table_dir))
     cand = spec.where("causal_candidate").select("factor", F.col("best_target").alias("target"))
-    pairs = _pairs(spark, table_dir).join(F.broadcast(cand), ["factor", "target"], "left_semi")
-    return scr.control_window(pairs, KEY, WINDOW_BINS)
+    return scr.control_window(_chosen_pairs(spark, table_dir, cand), KEY, WINDOW_BINS)
 
 
 def yield_root_cause_study(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -171,9 +179,7 @@ def _confirmed_pairs(spark, table_dir):
 def factor_relation_check(spark: SparkSession, table_dir: str, lo: float = 0.25, hi: float = 0.8) -> DataFrame:
     """Each confirmed driver must correlate with its failure share really but not implausibly strongly."""
     conf = _confirmed_pairs(spark, table_dir)
-    valid = [c for c in WAFER_FACTORS]
-    pairs = _pairs(spark, table_dir, valid, YIELD_TARGETS).join(F.broadcast(conf), ["factor", "target"], "left_semi")
-    corr = scr.rank_correlation(pairs)
+    corr = scr.rank_correlation(_chosen_pairs(spark, table_dir, conf))
     j = conf.join(corr, ["factor", "target"], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
     j = j.withColumn("p_value", correlation_p_value("spearman", "n"))
     passed = (F.abs("spearman") >= lo) & (F.abs("spearman") <= hi) & (F.col("p_value") < 0.01) & (F.col("n") >= 100)
@@ -183,8 +189,7 @@ def factor_relation_check(spark: SparkSession, table_dir: str, lo: float = 0.25,
 def u_shape_check(spark: SparkSession, table_dir: str, min_gain: float = 0.02, min_n: int = 200) -> DataFrame:
     """Each confirmed driver's response must be curved: quadratic beats linear, curvature positive."""
     conf = _confirmed_pairs(spark, table_dir)
-    pairs = _pairs(spark, table_dir).join(F.broadcast(conf), ["factor", "target"], "left_semi")
-    shape = scr.response_shape(pairs)
+    shape = scr.response_shape(_chosen_pairs(spark, table_dir, conf))
     j = conf.join(shape, ["factor", "target"], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
     gain = F.col("quad_r2") - F.col("linear_r2")
     passed = (gain >= min_gain) & (F.col("curvature") > 0) & (F.col("n") >= min_n)

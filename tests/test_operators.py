@@ -160,3 +160,19 @@ def test_wafer_without_measures_has_no_score(spark, sf001):
     scores = rs.quality_score(rs.spec_flags(rs.with_limits(sites, rs.etch_limits(spark, sf001))))
     assert scores.where(blank).first()["score"] is None
     assert scores.where(~blank & F.col("score").isNull()).count() == 0
+
+
+def test_factor_ranks_are_shared_only_between_targets_with_the_same_rows(spark):
+    import pandas as pd
+
+    from fabscope.operators.screening import complete_pairs, rank_correlation, same_missing_rows
+
+    rows = [(f"w{i}", float(i * 7 % 13) if i % 5 else None, float(i % 11), float(i * i % 17), float(i * 3 % 7) if i % 4 else None) for i in range(90)]
+    df = spark.createDataFrame(rows, "k string, f double, a double, b double, c double")
+    shared = same_missing_rows(df, "k", ["a", "b", "c"])
+    assert shared == {"a": "a", "b": "a", "c": "c"}
+    got = {r["target"]: r["spearman"] for r in rank_correlation(complete_pairs(df, "k", ["f"], ["a", "b", "c"]), shared).collect()}
+    p = pd.DataFrame(rows, columns=["k", "f", "a", "b", "c"])
+    for t in "abc":
+        both = p[["f", t]].dropna().rank()
+        assert abs(got[t] - both["f"].corr(both[t])) < 1e-9
