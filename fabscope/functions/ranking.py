@@ -12,7 +12,7 @@ Two further rules keep the answers exact and repeatable:
   (map-side combined), so a value shared by a third of all rows costs one
   row, and ties are resolved by construction.
 * The slice totals and the ranks are two branches of one plan, and they
-  must see the same slices; the slice-tagged rows are persisted once and
+  must see the same slices; the slice-tagged rows are checkpointed once and
   read by both (see ``_sliced``).
 """
 
@@ -20,25 +20,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fabscope.session import cut_lineage
+
 
 def _sliced(df: DataFrame, by: Sequence[str], order: Sequence[Column], num_slices: int | None) -> DataFrame:
     """Range-partition on (by, order) and tag every row with its slice, once.
 
     The range partitioner seeds its sampling with the id of the data set it
     samples, so two evaluations of the same plan would cut different slices.
-    The tagged rows are therefore persisted and both the ranks and the slice
-    totals read the same tagged rows. A lost cached block is recomputed
-    through the same shuffle dependency and partitioner, so it gets the same
-    slices again. Without a given number, adaptive execution merges the slices
+    The tagged rows are therefore checkpointed, and both the ranks and the
+    slice totals read the same tagged rows; nothing stays cached on the
+    executors afterwards. Without a given number, adaptive execution merges the slices
     of a small table.
     """
     wanted = [num_slices] if num_slices else []
     tagged = df.repartitionByRange(*wanted, *[F.col(b) for b in by], *order).withColumn("_slice", F.spark_partition_id())
-    return tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    return cut_lineage(tagged)
 
 
 def weighted_cumulative(

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from fabscope.operators.aggregates import value_counts
 from fabscope.operators import features as feat
 from fabscope.operators import screening as scr
 from fabscope.operators import trends as tr
-from fabscope.session import small_result
+from fabscope.session import cut_lineage, small_result
 from fabscope.sources.tables import DEFECT_KINDS, FDC_OUTCOMES, FDC_SETTINGS, clean_doubles, load_clean, read_table
 
 PERIOD_START = "2026-02-02"
@@ -311,10 +310,10 @@ def early_late_shift_check(spark: SparkSession, table_dir: str, days: int = 120,
 def fdc_quality_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Data-quality report for dicing telemetry; every check is listed.
 
-    All checks read one deduplicated copy of the table, persisted, so the
+    All checks read one deduplicated copy of the columns they need, so the
     telemetry is shuffled for deduplication once for the whole report.
     """
-    df = read_table(spark, table_dir, "fdc_readings").dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
+    df = cut_lineage(read_table(spark, table_dir, "fdc_readings").dropDuplicates().drop("note"))
     whole_days = F.datediff(F.to_date("ts"), F.lit(PERIOD_START).cast("date"))
     checks = [
         chk.check_unique(["strip_id"], "unique_strip_id"),

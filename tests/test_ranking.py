@@ -57,3 +57,12 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = midranks(spark.createDataFrame(pdf).repartition(1), ["g"], "x", "r").toPandas().set_index("id")["r"].sort_index()
     b = midranks(spark.createDataFrame(pdf).repartition(13), ["g"], "x", "r", num_slices=11).toPandas().set_index("id")["r"].sort_index()
     assert np.allclose(a.values, b.values)
+
+
+def test_no_cache_stays_behind(spark, sf001):
+    from fabscope.plans import drift_study, yield_study
+
+    before = len(spark.sparkContext._jsc.getPersistentRDDs())
+    drift_study.control_chart(spark, sf001).count()
+    yield_study.quantile_profile(spark, sf001).count()
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == before
