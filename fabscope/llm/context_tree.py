@@ -7,19 +7,19 @@ weighted prediction mixes its own estimate with that of the next longer
 context; the shares follow from how well either would have coded the training
 text, so all depths take part.
 
-Counting and scoring run on the executors. Only contexts that hold at least
-``1 / MAX_CONTEXTS`` of the training text get a node, so the tree that is sent
-around has a fixed size however large the corpus; what rarer contexts have
-seen is kept together in one node beside their siblings.
+The tree keeps every context of the training text and so grows with it. It is
+spread over shards by the latest bytes of the context; only the short contexts
+above them, whose number the alphabet bounds, are sent to every task. Texts are
+read in batches. The distinct grams of a batch (a byte with its context) go to
+their shards, which count them, build their part of the tree and send back the
+score of each gram.
 """
 
 from __future__ import annotations
 
-import pickle
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from functools import reduce
-from itertools import chain
+from collections.abc import Iterator
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -27,14 +27,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabscope.llm.common import groups_of, load, stored
-from fabscope.llm.files import new_file, open_file
+from fabscope.llm.files import read_values, write_values
 from fabscope.session import scratch_path
 
 DEPTH = 6
-MAX_CONTEXTS = 1 << 18  # for each length
+SHARED_LENGTHS = 3  # contexts of 0, 1 and 2 bytes are shared, longer ones lie in shards
 MAX_COMMON_WORDS = 1 << 18
-BYTES_AT_ONCE = 1 << 22
-GRAMS_AT_ONCE = 1 << 23
+BYTES_AT_ONCE = 1 << 24
+GRAMS_AT_ONCE = 1 << 21
 END = 0xFF  # never part of UTF-8; stands before and after every text
 
 
@@ -85,33 +85,32 @@ def _nodes(context: np.ndarray, byte: np.ndarray, n: np.ndarray) -> tuple[np.nda
     return keys[order], zeros[order], ones[order]
 
 
-def build_tree(counts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[Level]:
-    """The tree over the counts of bytes in each context.
+# The same nodes with the log probability that the next longer contexts together give to what was seen.
+Nodes = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
-    ``counts`` yields (context, byte, count) arrays, for the longest contexts
-    first and the empty one last. Level d of the result has contexts of d bytes.
+
+def longest_contexts(grams: np.ndarray, n: np.ndarray) -> Nodes:
+    """Nodes of the longest contexts from sorted distinct grams and their counts."""
+    keys, zeros, ones = _nodes(grams >> np.uint64(8), grams & np.uint64(255), n.astype(float))
+    return keys, zeros, ones, log_estimate(zeros, ones)
+
+
+def weigh(nodes: Nodes, lengths: int) -> tuple[list[Level], Nodes]:
+    """The levels of ``lengths`` context lengths, the shortest first, and the nodes of the next shorter contexts.
+
+    ``nodes`` are those of the longest of these lengths.
     """
     levels: list[Level] = []
-    longer: tuple | None = None
-    for context, byte, n in counts:
-        keys, zeros, ones = _nodes(context, byte, n)
+    for _ in range(lengths):
+        keys, zeros, ones, split = nodes
         own = log_estimate(zeros, ones)
-        if longer is None:
-            split, share = own, np.ones(len(keys))
-        else:
-            # drop the oldest byte of the longer contexts to find the node they extend
-            child, child_zeros, child_ones, child_log = longer
-            parent = np.searchsorted(keys, (child >> np.uint64(16)) << np.uint64(8) | child & np.uint64(255))
-
-            def total(x: np.ndarray) -> np.ndarray:
-                return np.bincount(parent, x, len(keys))
-
-            # rare longer contexts have no node of their own; together they are one more child
-            split = total(child_log) + log_estimate(np.maximum(zeros - total(child_zeros), 0), np.maximum(ones - total(child_ones), 0))
-            share = 1 / (1 + np.exp(np.clip(split - own, -700, 700)))
+        share = 1 / (1 + np.exp(np.clip(split - own, -700, 700)))
         levels.append((keys, *(x.astype(np.float32) for x in (zeros, ones, share))))
-        longer = keys, zeros, ones, own if longer is None else np.logaddexp(own, split) - np.log(2)
-    return levels[::-1]
+        # without its oldest byte, a context is the one that it extends
+        shorter, parent = np.unique((keys >> np.uint64(16)) << np.uint64(8) | keys & np.uint64(255), return_inverse=True)
+        weighted = np.logaddexp(own, split) - np.log(2)
+        nodes = shorter, *(np.bincount(parent, x, len(shorter)) for x in (zeros, ones, weighted))
+    return levels[::-1], nodes
 
 
 def log10_probability(levels: list[Level], grams: np.ndarray) -> np.ndarray:
@@ -139,39 +138,12 @@ def log10_probability(levels: list[Level], grams: np.ndarray) -> np.ndarray:
     return out
 
 
-def seen_bytes(levels: list[Level]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each level its contexts, the grams of every byte seen in them, and the log10 probability of each."""
-    out = []
-    for d, (keys, zeros, ones, _) in enumerate(levels):
-        last = keys & np.uint64(128) > 0  # nodes of the last bit
-        context, path = keys[last] >> np.uint64(8), (keys[last] & np.uint64(127)) << np.uint64(1)
-        grams = np.sort(np.concatenate([(context << np.uint64(8) | path | np.uint64(bit))[n[last] > 0] for bit, n in enumerate((zeros, ones))]))
-        out.append((np.unique(context), grams, log10_probability(levels[:d + 1], grams).astype(np.float32)))
-    return out
-
-
 def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Place of each wanted value in sorted ``values``, and whether it is there."""
     at = np.minimum(np.searchsorted(values, wanted), max(0, len(values) - 1))
     return at, values[at] == wanted if len(values) else np.zeros(len(wanted), bool)
 
 
-def score_grams(levels: list[Level], seen: list[tuple[np.ndarray, np.ndarray, np.ndarray]], grams: np.ndarray) -> np.ndarray:
-    """The same as ``log10_probability``, looked up wherever the byte has been seen in its longest known context."""
-    out, open_ = np.zeros(len(grams)), np.arange(len(grams))
-    for d in range(len(levels) - 1, -1, -1):
-        contexts, known, score = seen[d]
-        short = grams[open_] >> np.uint64(8 * (len(levels) - d))
-        _, here = _find(contexts, short)
-        at, hit = _find(known, short[here] << np.uint64(8) | grams[open_[here]] & np.uint64(255))
-        mine = open_[here]
-        out[mine[hit]] = score[at[hit]]
-        out[mine[~hit]] = log10_probability(levels, grams[mine[~hit]])
-        open_ = open_[~here]
-    out[open_] = log10_probability(levels, grams[open_])
-    return out
-
-
 def _plain(texts: pd.Series) -> list[bytes]:
     """UTF-8 of the texts with A-Z in lower case; null is empty."""
     return [(t or "").encode().lower() for t in texts]
@@ -183,24 +155,6 @@ def _sum_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
     return grams, np.bincount(at, np.concatenate([n for _, n in parts]), len(grams)).astype(np.int64)
 
 
-def count_grams(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """(gram, n) over all texts: every byte with the ``depth`` bytes before it."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts: list[tuple[np.ndarray, np.ndarray]] = []
-        for group in (g for b in batches for g in groups_of(_plain(b["text"]), BYTES_AT_ONCE)):
-            parts.append(np.unique(text_grams(group, depth)[0], return_counts=True))
-            if sum(len(g) for g, _ in parts) > GRAMS_AT_ONCE:
-                parts = [_sum_counts(parts)]
-                if len(parts[0][0]) > GRAMS_AT_ONCE // 2:
-                    yield pd.DataFrame({"gram": parts[0][0].astype(np.int64), "n": parts[0][1]})
-                    parts = []
-        if parts:
-            grams, n = _sum_counts(parts)
-            yield pd.DataFrame({"gram": grams.astype(np.int64), "n": n})
-
-    return docs.select("text").mapInPandas(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, n) over all texts; the empty word stands for the end of a text."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -212,40 +166,87 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def fit_tree(grams: DataFrame, depth: int = DEPTH, max_contexts: int = MAX_CONTEXTS) -> str:
-    """Build the tree from (gram, n), keeping contexts with at least 1 / ``max_contexts`` of all bytes.
+def sort_by_shard(grams: np.ndarray, shards: int, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct grams in order of (shard, gram), their shards, and the place of every given gram among them."""
+    at, distinct = pd.factorize(grams)
+    latest = distinct >> np.uint64(8 * (depth - SHARED_LENGTHS + 1))
+    shard = ((latest * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(shards)
+    order = np.lexsort((distinct, shard))
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return distinct[order], shard[order].astype(np.int64), place[at]
+
+
+def send_grams(docs: DataFrame, shards: int, folder: str) -> DataFrame:
+    """(batch, shard, grams, n): the distinct grams of each batch of texts, with their counts in training texts.
+
+    ``docs`` has ``held_out`` and ``text``. The batch is the path of a file with its rows and texts.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            done = 0
+            for texts in groups_of(_plain(b["text"]), BYTES_AT_ONCE):
+                rows = b.iloc[done:done + len(texts)].drop(columns="text").reset_index(drop=True)
+                done += len(texts)
+                grams, sizes = text_grams(texts)
+                distinct, shard, at = sort_by_shard(grams, shards)
+                n = np.bincount(at, np.repeat(~rows["held_out"].to_numpy(bool), sizes), len(distinct)).astype("<u4")
+                first = np.flatnonzero(np.diff(shard, prepend=-1))
+                yield pd.DataFrame({
+                    "batch": write_values(folder, "texts", [(rows, texts)]), "shard": shard[first],
+                    "grams": [distinct[a:z].tobytes() for a, z in zip(first, [*first[1:], len(distinct)])],
+                    "n": [n[a:z].tobytes() for a, z in zip(first, [*first[1:], len(distinct)])]})
+
+    return docs.mapInPandas(run, "batch string, shard long, grams binary, n binary")
+
+
+def build_shards(sent: DataFrame, shards: int, folder: str) -> DataFrame:
+    """Build the tree of each shard, and return its files with the nodes it adds to the shared contexts.
 
-    Returns the path of the model's file. The contexts kept have a fixed
-    number, so one task can build the tree; it never passes through the driver.
+    One row per node: (requests, tree, node, zeros, ones, split). Every shard also has a row for node 0, which does not exist.
     """
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    folder = scratch_path(grams.sparkSession, "context-tree")
-    level, known = grams, []
-    for length in range(depth, -1, -1):
-        context = F.shiftrightunsigned("gram", 8).alias("context")
-        frequent = level.groupBy(context).agg(F.sum("n").alias("total")).filter(F.col("total") >= total / max_contexts)
-        known.append(level.select(context, "gram", "n").join(F.broadcast(frequent.select("context")), "context").withColumn("length", F.lit(length)))
-        shorter = F.shiftleft(F.shiftrightunsigned("gram", 16), 8).bitwiseOR(F.col("gram").bitwiseAND(F.lit(255)))
-        level = stored(level.groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n")), "shorter-contexts") if length else level
-
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(batches).sort_values("gram")
-        by_length = (rows[rows["length"] == d] for d in range(depth, -1, -1))
-        tree = build_tree((r["gram"].to_numpy(np.uint64) >> np.uint64(8), r["gram"].to_numpy(np.uint64) & np.uint64(255), r["n"].to_numpy(float)) for r in by_length)
-        with new_file(folder, "model") as (path, out):
-            out.write(pickle.dumps((tree, seen_bytes(tree))))
-        yield pd.DataFrame({"path": [path]})
-
-    # a row of no length, so that there is a tree even without training text
-    none = grams.sparkSession.range(1).select(F.lit(-1).alias("length"), F.lit(0).cast("long").alias("gram"), F.lit(0).cast("long").alias("n"))
-    rows = reduce(DataFrame.unionByName, known).select("length", "gram", "n").unionByName(none)
-    return stored(rows.repartition(1).mapInPandas(build, "path string"), "context-tree-file").first()["path"]
-
-
-def load_tree(path: str) -> tuple[list[Level], list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
-    """The tree that ``fit_tree`` wrote, and its table of seen bytes."""
-    with open_file(path) as f:
-        return pickle.loads(f.read())
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (r for b in batches for r in b.itertuples(index=False))
+        for shard, group in groupby(rows, key=lambda r: r.shard):
+            counts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+
+            def counted() -> Iterator[tuple[str, int, bytes]]:
+                for r in group:
+                    grams, n = np.frombuffer(r.grams, "<u8"), np.frombuffer(r.n, "<u4")
+                    counts.append((grams[n > 0], n[n > 0]))
+                    if sum(len(g) for g, _ in counts[1:]) > GRAMS_AT_ONCE + len(counts[0][0]):
+                        counts[:] = [_sum_counts(counts)]
+                    yield r.batch, shard, r.grams
+
+            requests = write_values(folder, "requests", counted())
+            grams, n = _sum_counts(counts)
+            levels, (node, zeros, ones, split) = weigh(longest_contexts(grams, n), DEPTH + 1 - SHARED_LENGTHS)
+            tree = write_values(folder, "tree", [(grams, levels)])
+            yield pd.DataFrame({"requests": requests, "tree": tree, "node": [0, *node.astype(np.int64)],
+                                "zeros": [0.0, *zeros], "ones": [0.0, *ones], "split": [0.0, *split]})
+
+    return sent.repartition(shards, "shard").sortWithinPartitions("shard").mapInPandas(
+        run, "requests string, tree string, node long, zeros double, ones double, split double")
+
+
+def score_grams(files: DataFrame, shared: list[Level], shards: int) -> DataFrame:
+    """(batch, shard, scores): the log10 probability of every gram that was sent, in the order sent."""
+    shipped = files.sparkSession.sparkContext.broadcast(shared)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for r in (r for b in batches for r in b.itertuples(index=False)):
+            grams, longer = next(read_values(r.tree))
+            levels = [*shipped.value, *longer]
+            known = log10_probability(levels, grams)
+            for batch, shard, sent in read_values(r.requests):
+                wanted = np.frombuffer(sent, "<u8")
+                at, seen = _find(grams, wanted)
+                score = np.empty(len(wanted), "<f4")
+                score[seen] = known[at[seen]]
+                score[~seen] = log10_probability(levels, wanted[~seen])
+                yield pd.DataFrame({"batch": [batch], "shard": [shard], "scores": [score.tobytes()]})
+
+    return files.repartition(shards).mapInPandas(run, "batch string, shard long, scores binary")
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -257,37 +258,44 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     words = stored(count_words(docs.filter(training)), "word-counts")
-    model = fit_tree(stored(count_grams(docs.filter(training)), "gram-counts"))
     n_all, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = n_all + distinct + 1
+
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # distinct contexts grow about as the square root of the text
+    shards = int(size ** 0.5 / 400) + 1
+    folder = scratch_path(spark, "context-tree")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", (~training).alias("held_out"), "text")
+    built = stored(build_shards(send_grams(rows, shards, folder), shards, folder), "context-shards")
+    # at most 255 nodes for each of the contexts of two bytes
+    top = built.filter("node != 0").groupBy("node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "split")]).toPandas().sort_values("node")
+    shared, _ = weigh((top["node"].to_numpy(np.uint64), *(top[c].to_numpy(float) for c in ("zeros", "ones", "split"))), SHARED_LENGTHS)
+    scores = score_grams(built.filter("node = 0").select("requests", "tree"), shared, shards)
+
     # the most frequent words are looked up in the tasks, all others are joined by a shuffle
     frequencies = words.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
     least = frequencies["n"][frequencies["words"].cumsum() <= MAX_COMMON_WORDS].min()
     common = words.filter(F.col("n") >= F.lit(None if pd.isna(least) else int(least))).select("word", F.log10((F.col("n") + 1) / F.lit(scale)).alias("score")).toPandas()
     shipped = spark.sparkContext.broadcast(dict(zip(map(bytes, common["word"]), common["score"])))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def finish(parts: pd.DataFrame) -> pd.DataFrame:
         common = shipped.value
-        tree, seen = load_tree(model)
-        for b in batches:
-            done = 0
-            for group in groups_of(_plain(b["text"]), BYTES_AT_ONCE):
-                grams, sizes = text_grams(group, len(tree) - 1)
-                at, distinct = pd.factorize(grams)
-                order, score = np.argsort(distinct), np.empty(len(distinct))
-                score[order] = score_grams(tree, seen, distinct[order])
-                rows = b.iloc[done:done + len(group)].drop(columns="text").assign(score=np.add.reduceat(score[at], np.cumsum(sizes) - sizes))
-                done += len(group)
-                tokens = [[*t.split(), b""] for t in group]
-                known = [list(map(common.get, words)) for words in tokens]
-                yield rows.assign(
-                    n_tokens=[len(words) for words in tokens], n_common=[len(k) - k.count(None) for k in known],
-                    common_score=[sum(filter(None, k)) for k in known],
-                    rare=[[w for w, s in zip(words, k) if s is None] for words, k in zip(tokens, known)])
+        rows, texts = next(read_values(parts["batch"].iloc[0]))
+        grams, sizes = text_grams(texts)
+        at = sort_by_shard(grams, shards)[2]
+        score = np.concatenate([np.frombuffer(s, "<f4") for s in parts.sort_values("shard")["scores"]])
+        rows["score"] = np.add.reduceat(score[at], np.cumsum(sizes) - sizes, dtype=float)
+        found = []
+        for words in ([*t.split(), b""] for t in texts):
+            known = list(map(common.get, words))
+            rare = [w for w, s in zip(words, known) if s is None]
+            found.append((len(words), len(words) - len(rare), sum(filter(None, known)), rare))
+        return rows.join(pd.DataFrame(found, columns=["n_tokens", "n_common", "common_score", "rare"]))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    scored = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", (~training).alias("held_out"), "text").mapInPandas(
-        run, f"row long, doc_id {id_type}, held_out boolean, score double, n_tokens long, n_common long, common_score double, rare array<binary>"), "scored-texts")
+    # a batch is far larger than its scores, so batches should rarely share a task
+    scored = stored(scores.repartition(4 * (size // BYTES_AT_ONCE + 1), "batch").groupBy("batch").applyInPandas(
+        finish, f"row long, doc_id {id_type}, held_out boolean, score double, n_tokens long, n_common long, common_score double, rare array<binary>"), "scored-texts")
     shipped.destroy()
     n = F.coalesce("n", F.lit(0))
     rest = scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("row").agg(

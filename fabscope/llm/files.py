@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import io
+import pickle
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyarrow import NativeFile
+from pyarrow import CompressedInputStream, CompressedOutputStream, NativeFile
 from pyarrow.fs import FileSystem
 
 
@@ -31,3 +33,18 @@ def open_file(path: str) -> Iterator[NativeFile]:
     system, inner = FileSystem.from_uri(path)
     with system.open_input_file(inner) as stream:
         yield stream
+
+
+def write_values(folder: str, kind: str, values: Iterable) -> str:
+    """Write Python values one after the other to a new compressed file, and return its path."""
+    with new_file(folder, kind) as (path, stream), CompressedOutputStream(stream, "zstd") as out:
+        for value in values:
+            out.write(pickle.dumps(value))
+    return path
+
+
+def read_values(path: str) -> Iterator:
+    """The values that ``write_values`` wrote, one at a time."""
+    with open_file(path) as stream, io.BufferedReader(CompressedInputStream(stream, "zstd")) as values:
+        while values.peek(1):
+            yield pickle.load(values)

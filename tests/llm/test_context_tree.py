@@ -9,14 +9,26 @@ from fabscope.llm import context_tree
 from rows import documents, no_documents, prose
 
 
-def test_probabilities_of_all_bytes_sum_to_one(spark):
-    docs = documents(spark)
-    tree, seen = context_tree.load_tree(context_tree.fit_tree(context_tree.count_grams(docs, 3), 3))
+def tree_of(texts, depth):
+    grams, n = np.unique(context_tree.text_grams(texts, depth)[0], return_counts=True)
+    return context_tree.weigh(context_tree.longest_contexts(grams, n), depth + 1)[0]
+
+
+def test_probabilities_of_all_bytes_sum_to_one():
+    tree = tree_of([prose(i, 50).encode() for i in range(20)] + [b""], 3)
     contexts = np.unique(context_tree.text_grams([b"the river", b"zzz", b""], 3)[0] >> np.uint64(8)) << np.uint64(8)
     each = np.array([10 ** context_tree.log10_probability(tree, contexts | np.uint64(b)) for b in range(256)])
     assert each.sum(axis=0) == pytest.approx(1, abs=1e-6)
-    grams = contexts | np.uint64(ord("e"))
-    assert context_tree.score_grams(tree, seen, grams) == pytest.approx(context_tree.log10_probability(tree, grams), abs=1e-5)
+
+
+def test_sharded_tree_scores_like_a_whole_one(spark, monkeypatch):
+    monkeypatch.setattr(context_tree, "BYTES_AT_ONCE", 5000)  # several batches
+    docs = documents(spark, [(prose(i, 200), "en", "s", 0, "") for i in range(200, 240)])
+    got = {r["doc_id"]: r["score"] for r in context_tree.score_texts(docs, F.col("doc_id") % 4 != 1).collect()}
+    texts = {r["doc_id"]: (r["text"] or "").encode().lower() for r in docs.collect()}
+    tree = tree_of([t for i, t in texts.items() if i % 4 != 1], context_tree.DEPTH)
+    for i, text in texts.items():
+        assert got[i] == pytest.approx(context_tree.log10_probability(tree, context_tree.text_grams([text])[0]).sum(), rel=1e-4)
 
 
 def test_weighting_matches_the_recursion():
@@ -30,9 +42,8 @@ def test_weighting_matches_the_recursion():
         return p
 
     # after byte 1 the next byte is 128 three times; after byte 2 it is 0 twice: only the first bit differs
-    rows = np.array([1, 2], np.uint64), np.array([128, 0], np.uint64), np.array([3.0, 2.0])
-    top = np.zeros(2, np.uint64), np.array([0, 128], np.uint64), np.array([2.0, 3.0])
-    tree = context_tree.build_tree([rows, top])
+    grams = np.array([1 << 8 | 128, 2 << 8 | 0], np.uint64)
+    tree, _ = context_tree.weigh(context_tree.longest_contexts(grams, np.array([3, 2])), 2)
     own = kt(2, 3) / (kt(2, 3) + kt(0, 3) * kt(2, 0))
     keys, _, _, share = tree[0]
     assert share[np.searchsorted(keys, 1)] == pytest.approx(own, rel=1e-6)
