@@ -23,6 +23,7 @@ from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,14 +34,14 @@ from fabscope.session import scratch_path
 DEPTH = 6
 SHARED_LENGTHS = 3  # contexts of 0, 1 and 2 bytes are shared, longer ones lie in shards
 MAX_COMMON_WORDS = 1 << 18
-BYTES_AT_ONCE = 1 << 24
+BYTES_AT_ONCE = 1 << 23
 GRAMS_AT_ONCE = 1 << 21
 END = 0xFF  # never part of UTF-8; stands before and after every text
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """Natural logarithm of the gamma function for x > 0, by Stirling's series from x + 8 on."""
-    shift = sum(np.log(x + i) for i in range(8))
+    shift = np.log(np.prod([x + i for i in range(8)], axis=0))
     z = x + 8.0
     return (z - 0.5) * np.log(z) - z + 0.5 * np.log(2 * np.pi) + 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5) - shift
 
@@ -59,12 +60,18 @@ def text_grams(texts: list[bytes], depth: int = DEPTH) -> tuple[np.ndarray, np.n
     pad = bytes([END]) * depth
     data = np.frombuffer(pad + pad.join(texts) + pad, np.uint8)
     sizes = np.array([len(t) for t in texts], np.int64) + 1
-    first = np.cumsum(sizes + depth - 1) - sizes + 1
-    at = np.arange(sizes.sum()) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
+    # of the padding after a text only the first byte is predicted, as its end
+    ends = np.cumsum(sizes + depth - 1)
+    predicted = np.ones(len(data), bool)
+    predicted[:depth] = False
+    for i in range(1, depth):
+        predicted[ends + i] = False
     grams = np.zeros(len(data), np.uint64)
-    for back in range(1, depth + 1):
-        grams[depth:] = grams[depth:] << np.uint64(8) | data[depth - back:len(data) - back]
-    return (grams << np.uint64(8) | data)[at], sizes
+    following = grams[depth:]
+    for back in (*range(1, depth + 1), 0):
+        following <<= np.uint64(8)
+        following |= data[depth - back:len(data) - back]
+    return grams[predicted], sizes
 
 
 # Binary nodes of all contexts of one length: their keys in order of (context, path of bits), their counts of
@@ -166,12 +173,24 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def pack_array(values: np.ndarray) -> bytes:
+    """The numbers compressed, the first bytes of all of them together, then the second ones and so on."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes())
+
+
+def unpack_array(packed: bytes, kind: str) -> np.ndarray:
+    """The numbers that ``pack_array`` packed, as the numpy type ``kind``."""
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
+
+
 def sort_by_shard(grams: np.ndarray, shards: int, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct grams in order of (shard, gram), their shards, and the place of every given gram among them."""
     at, distinct = pd.factorize(grams)
     latest = distinct >> np.uint64(8 * (depth - SHARED_LENGTHS + 1))
     shard = ((latest * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(shards)
-    order = np.lexsort((distinct, shard))
+    order = np.argsort(distinct)
+    order = order[np.argsort(shard[order].astype(np.min_scalar_type(shards)), kind="stable")]
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
     return distinct[order], shard[order].astype(np.int64), place[at]
@@ -194,8 +213,8 @@ def send_grams(docs: DataFrame, shards: int, folder: str) -> DataFrame:
                 first = np.flatnonzero(np.diff(shard, prepend=-1))
                 yield pd.DataFrame({
                     "batch": write_values(folder, "texts", [(rows, texts)]), "shard": shard[first],
-                    "grams": [distinct[a:z].tobytes() for a, z in zip(first, [*first[1:], len(distinct)])],
-                    "n": [n[a:z].tobytes() for a, z in zip(first, [*first[1:], len(distinct)])]})
+                    "grams": [pack_array(distinct[a:z]) for a, z in zip(first, [*first[1:], len(distinct)])],
+                    "n": [pack_array(n[a:z]) for a, z in zip(first, [*first[1:], len(distinct)])]})
 
     return docs.mapInPandas(run, "batch string, shard long, grams binary, n binary")
 
@@ -212,7 +231,7 @@ def build_shards(sent: DataFrame, shards: int, folder: str) -> DataFrame:
 
             def counted() -> Iterator[tuple[str, int, bytes]]:
                 for r in group:
-                    grams, n = np.frombuffer(r.grams, "<u8"), np.frombuffer(r.n, "<u4")
+                    grams, n = unpack_array(r.grams, "<u8"), unpack_array(r.n, "<u4")
                     counts.append((grams[n > 0], n[n > 0]))
                     if sum(len(g) for g, _ in counts[1:]) > GRAMS_AT_ONCE + len(counts[0][0]):
                         counts[:] = [_sum_counts(counts)]
@@ -239,12 +258,12 @@ def score_grams(files: DataFrame, shared: list[Level], shards: int) -> DataFrame
             levels = [*shipped.value, *longer]
             known = log10_probability(levels, grams)
             for batch, shard, sent in read_values(r.requests):
-                wanted = np.frombuffer(sent, "<u8")
+                wanted = unpack_array(sent, "<u8")
                 at, seen = _find(grams, wanted)
                 score = np.empty(len(wanted), "<f4")
                 score[seen] = known[at[seen]]
                 score[~seen] = log10_probability(levels, wanted[~seen])
-                yield pd.DataFrame({"batch": [batch], "shard": [shard], "scores": [score.tobytes()]})
+                yield pd.DataFrame({"batch": [batch], "shard": [shard], "scores": [pack_array(score)]})
 
     return files.repartition(shards).mapInPandas(run, "batch string, shard long, scores binary")
 
@@ -283,7 +302,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         rows, texts = next(read_values(parts["batch"].iloc[0]))
         grams, sizes = text_grams(texts)
         at = sort_by_shard(grams, shards)[2]
-        score = np.concatenate([np.frombuffer(s, "<f4") for s in parts.sort_values("shard")["scores"]])
+        score = np.concatenate([unpack_array(s, "<f4") for s in parts.sort_values("shard")["scores"]])
         rows["score"] = np.add.reduceat(score[at], np.cumsum(sizes) - sizes, dtype=float)
         found = []
         for words in ([*t.split(), b""] for t in texts):
