@@ -34,7 +34,7 @@ from fabscope.session import scratch_path
 DEPTH = 6
 SHARED_LENGTHS = 3  # contexts of 0, 1 and 2 bytes are shared, longer ones lie in shards
 MAX_COMMON_WORDS = 1 << 18
-BYTES_AT_ONCE = 1 << 23
+BYTES_AT_ONCE = 1 << 22
 GRAMS_AT_ONCE = 1 << 21
 END = 0xFF  # never part of UTF-8; stands before and after every text
 
@@ -145,12 +145,6 @@ def log10_probability(levels: list[Level], grams: np.ndarray) -> np.ndarray:
     return out
 
 
-def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each wanted value in sorted ``values``, and whether it is there."""
-    at = np.minimum(np.searchsorted(values, wanted), max(0, len(values) - 1))
-    return at, values[at] == wanted if len(values) else np.zeros(len(wanted), bool)
-
-
 def _plain(texts: pd.Series) -> list[bytes]:
     """UTF-8 of the texts with A-Z in lower case; null is empty."""
     return [(t or "").encode().lower() for t in texts]
@@ -231,15 +225,14 @@ def build_shards(sent: DataFrame, shards: int, folder: str) -> DataFrame:
 
             def counted() -> Iterator[tuple[str, int, bytes]]:
                 for r in group:
-                    grams, n = unpack_array(r.grams, "<u8"), unpack_array(r.n, "<u4")
-                    counts.append((grams[n > 0], n[n > 0]))
+                    counts.append((unpack_array(r.grams, "<u8"), unpack_array(r.n, "<u4")))
                     if sum(len(g) for g, _ in counts[1:]) > GRAMS_AT_ONCE + len(counts[0][0]):
                         counts[:] = [_sum_counts(counts)]
                     yield r.batch, shard, r.grams
 
             requests = write_values(folder, "requests", counted())
             grams, n = _sum_counts(counts)
-            levels, (node, zeros, ones, split) = weigh(longest_contexts(grams, n), DEPTH + 1 - SHARED_LENGTHS)
+            levels, (node, zeros, ones, split) = weigh(longest_contexts(grams[n > 0], n[n > 0]), DEPTH + 1 - SHARED_LENGTHS)
             tree = write_values(folder, "tree", [(grams, levels)])
             yield pd.DataFrame({"requests": requests, "tree": tree, "node": [0, *node.astype(np.int64)],
                                 "zeros": [0.0, *zeros], "ones": [0.0, *ones], "split": [0.0, *split]})
@@ -255,15 +248,10 @@ def score_grams(files: DataFrame, shared: list[Level], shards: int) -> DataFrame
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for r in (r for b in batches for r in b.itertuples(index=False)):
             grams, longer = next(read_values(r.tree))
-            levels = [*shipped.value, *longer]
-            known = log10_probability(levels, grams)
+            score = log10_probability([*shipped.value, *longer], grams).astype("<f4")
             for batch, shard, sent in read_values(r.requests):
-                wanted = unpack_array(sent, "<u8")
-                at, seen = _find(grams, wanted)
-                score = np.empty(len(wanted), "<f4")
-                score[seen] = known[at[seen]]
-                score[~seen] = log10_probability(levels, wanted[~seen])
-                yield pd.DataFrame({"batch": [batch], "shard": [shard], "scores": [pack_array(score)]})
+                own = score[np.searchsorted(grams, unpack_array(sent, "<u8"))]
+                yield pd.DataFrame({"batch": [batch], "shard": [shard], "scores": [pack_array(own)]})
 
     return files.repartition(shards).mapInPandas(run, "batch string, shard long, scores binary")
 
