@@ -4,9 +4,11 @@ Text of one kind sits under one path of tags: paragraphs under one, menu
 entries under another. For every path of a page the length of its text and
 its punctuation are summed up and set against the number of its text nodes.
 The ratios are smoothed over neighbouring nodes and multiplied, and the paths
-above a threshold are content. The element that holds most of their text is
-the article; everything in it counts except what its markup names as
-something else, such as forms, adverts and comments.
+above a threshold are content.
+
+Markup may name an element as something else than the article, such as a form,
+an advert or comments. The name counts only if the element does not hold the
+page's main content: some pages put everything into one form.
 """
 
 from __future__ import annotations
@@ -26,9 +28,11 @@ from fabscope.llm.common import load
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "rp", "rt",
           "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-# Elements that never hold an article's text.
-NOISE = {"aside", "audio", "button", "canvas", "datalist", "dialog", "fieldset", "footer", "form", "head", "iframe", "input", "label", "math",
-         "menu", "nav", "noscript", "object", "option", "script", "select", "style", "svg", "template", "textarea", "title", "video"}
+# Elements whose text a page does not show as such.
+UNSEEN = {"audio", "canvas", "datalist", "iframe", "object", "option", "script", "select", "style", "svg", "template", "textarea", "title", "video"}
+# Elements beside an article, and others that are so unless they hold the page's main content.
+BESIDE = {"aside", "button", "footer", "label", "math", "menu", "nav"}
+NOISE = BESIDE | {"dialog", "fieldset", "form", "noscript"}
 # Words in class, id or role that name something else than the article.
 NOISE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav\w*"
@@ -39,12 +43,14 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 SMOOTHING = np.array([1.0, 4.0, 6.0, 4.0, 1.0]) / 16
 THRESHOLD = 0.5
 ARTICLE_SHARE = 0.8
+NOISE_SHARE = 0.2
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 Path = tuple[tuple[str, int], ...]  # (tag, number of the element in the page) from the root
 
 
 class _Blocks(HTMLParser):
-    """Text blocks of a page with the elements around them, noise left out."""
+    """Text blocks of a page with the elements around them, and the elements named as noise."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -53,6 +59,7 @@ class _Blocks(HTMLParser):
         self.blocks: list[tuple[Path, str]] = []
         self.text: list[str] = []
         self.path: Path = ()
+        self.noise: dict[int, str] = {}  # number and tag, outer elements first
 
     def end_block(self) -> None:
         # only white space of HTML and Unicode is collapsed; other characters stay
@@ -81,12 +88,18 @@ class _Blocks(HTMLParser):
             return
         given = dict(attrs)
         names = " ".join(given.get(a) or "" for a in ("class", "id", "role"))
-        inside = self.open[-1][2] if self.open else False
         article = any(t in ("article", "main") for t, _, _ in self.open)
         noise = tag in NOISE or tag == "header" and not article or "hidden" in given or given.get("aria-hidden") == "true" or (
             tag not in ("html", "body", "article", "main") and bool(NOISE_NAME.search(names)))
         self.count += 1
-        self.open.append((tag, self.count, inside or noise))
+        if noise:
+            self.noise[self.count] = tag
+        if tag in INLINE:
+            # a part of a block has no path of its own, so its name alone decides
+            unseen = noise or bool(self.open) and self.open[-1][2]
+        else:
+            unseen = tag in UNSEEN or any(t in UNSEEN for t, _, _ in self.open)
+        self.open.append((tag, self.count, unseen))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -103,16 +116,49 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
             if not self.text:
-                self.path = tuple((tag, n) for tag, n, _ in self.open if tag not in INLINE)
+                self.path = tuple((tag, n) for tag, n, _ in self.open if tag not in INLINE or n in self.noise)
             self.text.append(data)
 
 
 def page_blocks(html: str) -> list[tuple[Path, str]]:
+    """The page's text blocks without noise."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks
+    return without_noise(parser.blocks, parser.noise)
+
+
+def without_noise(blocks: list[tuple[Path, str]], noise: dict[int, str]) -> list[tuple[Path, str]]:
+    """Leave out the elements in ``noise``, except those that hold the main content.
+
+    An element holds it if it has a fair share of the page's content, and more
+    than all blocks outside such elements. Where an article lies beside it,
+    and for elements such as menus, it must also hold an article or a main
+    heading of its own: comments can be longer than what they comment on.
+    """
+    if not blocks or not noise:
+        return blocks
+    noise = dict(noise)
+    sizes = [len(text) * bool(content) for (_, text), content in zip(blocks, content_nodes(blocks))]
+    held: dict[int, list[int]] = defaultdict(list)
+    for i, (path, _) in enumerate(blocks):
+        for _, n in path:
+            if n in noise:
+                held[n].append(i)
+    for n in sorted(held):
+        size = sum(sizes[i] for i in held[n])
+        if size < NOISE_SHARE * sum(sizes):
+            continue
+        free = [i for i, (path, _) in enumerate(blocks) if not any(m in noise for _, m in path)]
+        if size <= sum(sizes[i] for i in free):
+            continue
+        around = {m for _, m in blocks[held[n][0]][0] if m < n}
+        own = any(tag in ("article", "main", "h1") and m > n and m not in noise for i in held[n] for tag, m in blocks[i][0])
+        beside = any(tag in ("article", "main") and m not in around for i in free for tag, m in blocks[i][0])
+        if own or not beside and noise[n] not in BESIDE:
+            del noise[n]
+    return [(path, text) for path, text in blocks if not any(n in noise for _, n in path)]
 
 
 def content_nodes(blocks: list[tuple[Path, str]], threshold: float = THRESHOLD) -> np.ndarray:

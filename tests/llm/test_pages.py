@@ -47,6 +47,26 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+# made-up article of the tests below
+STORY = """<h1>Head</h1><p>First of all, a long sentence, with commas. It goes on, and on.</p><p>Second, another one, just as long. It ends here, at last.</p>"""
+STORY_TEXT = "Head First of all, a long sentence, with commas. It goes on, and on. Second, another one, just as long. It ends here, at last."
+MENU = "<nav><a href=/>Home</a> <a href=/b>News</a></nav>"
+FOOTER = "<footer>Imprint, and terms.</footer>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><form action=x>{MENU}<article>{STORY}</article>{FOOTER}</form></body>",
+    f"<body><form action=x>{MENU}<div>{STORY}</div><div class=comments><p>Nice, very nice.</p></div>{FOOTER}</form></body>",
+    f"<body>{MENU}<div class='page has-sidebar'><div>{STORY}</div><div class=sidebar><p>More, and more.</p></div></div>{FOOTER}</body>",
+    f"<body><form><div class=no-sidebar><main>{STORY}</main></div></form>{FOOTER}</body>",
+    f"<body>{MENU}<span class=has-sidebar><div>{STORY}</div></span>{FOOTER}</body>",
+    f"<head><title>T</title><div>{STORY}</div>{FOOTER}",
+    f"<body><article>{STORY}</article><div id=comments>{'<p>I say, this is nice, very nice, and long. Yes, it is.</p>' * 20}</div></body>",
+])
+def test_names_do_not_hide_the_main_content(page):
+    assert html_text.main_text(page) == STORY_TEXT
+
+
 def test_extracted_rows(spark):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
     got = html_text.extract_text(pages).collect()
