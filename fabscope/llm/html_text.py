@@ -4,7 +4,9 @@ Text of one kind sits under one path of tags: paragraphs under one, menu
 entries under another. For every path of a page the length of its text and
 its punctuation are summed up and set against the number of its text nodes.
 The ratios are smoothed over neighbouring nodes and multiplied, and the paths
-above a threshold are content.
+above a threshold are content. The element that holds most of their text is
+the article, and everything in it counts, short list items and captions
+included. So does content outside it, with its headings and what lies between.
 
 Markup may name an element as something else than the article, such as a form,
 an advert or comments. The name counts only if the element does not hold the
@@ -45,6 +47,7 @@ THRESHOLD = 0.5
 ARTICLE_SHARE = 0.8
 NOISE_SHARE = 0.2
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+PARTS = HEADINGS | {"blockquote", "dd", "dl", "dt", "figcaption", "figure", "li", "ol", "p", "pre", "table", "tbody", "tfoot", "thead", "tr", "ul"}
 
 Path = tuple[tuple[str, int], ...]  # (tag, number of the element in the page) from the root
 
@@ -173,10 +176,11 @@ def content_nodes(blocks: list[tuple[Path, str]], threshold: float = THRESHOLD)
         return np.convolve(np.pad(values, 2, mode="edge"), SMOOTHING, mode="valid")
 
     fused = smooth([chars[p] / nodes[p] for p in paths]) * smooth([(1 + marks[p]) / nodes[p] for p in paths])
-    best: dict[str, float] = defaultdict(float)
+    # the mean of a path, so that a menu is not content because its last entry is next to the article
+    total: dict[str, float] = defaultdict(float)
     for p, value in zip(paths, fused):
-        best[p] = max(best[p], value)
-    return np.array([best[p] for p in paths]) >= threshold * fused.mean()
+        total[p] += value
+    return np.array([total[p] / nodes[p] for p in paths]) >= threshold * fused.mean()
 
 
 def main_text(html: str | None) -> str:
@@ -192,13 +196,19 @@ def main_text(html: str | None) -> str:
                 weight[path[:depth]] += len(text)
     # the deepest element that still holds most of the content
     article = max((p for p, n in weight.items() if n >= ARTICLE_SHARE * weight[()]), key=len)
-    if article and article[-1][0] in ("p", "li", "h1", "h2", "h3", "blockquote", "pre"):
-        article = article[:-1]
+    # a list, table or quote is a part of an article; a single table cell with all the content is layout
     for depth, (tag, _) in enumerate(article):
         if tag == "article":
             article = article[:depth + 1]
             break
-    return " ".join(text for path, text in blocks if path[:len(article)] == article)
+    else:
+        while article and article[-1][0] in PARTS:
+            article = article[:-1]
+    kept = [i for i, (path, _) in enumerate(blocks) if chosen[i] or path[:len(article)] == article]
+    first, last = kept[0], kept[-1]
+    while first and any(tag in HEADINGS for tag, _ in blocks[first - 1][0]):
+        first -= 1
+    return " ".join(text for _, text in blocks[first:last + 1])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

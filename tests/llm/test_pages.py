@@ -67,6 +67,22 @@ def test_names_do_not_hide_the_main_content(page):
     assert html_text.main_text(page) == STORY_TEXT
 
 
+LONG = "A long sentence, with commas, goes on, and on. Then it ends, at last."
+INTRO, CLOSING = "An introduction, of one sentence, stands here.", "A closing paragraph, also short, ends it."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<h1>Head</h1><p>{INTRO}</p><div>{f'<p>{LONG}</p>' * 6}</div><p>{CLOSING}</p>", f"Head {INTRO} {' '.join([LONG] * 6)} {CLOSING}"),
+    (f"<main><p>{INTRO}</p><div>{f'<p>{LONG}</p>' * 6}</div><h2>End</h2><p>{CLOSING}</p></main>", f"{INTRO} {' '.join([LONG] * 6)} End {CLOSING}"),
+    *[(f"<div><p>{INTRO}</p>{start}{f'{item}{LONG}' * 12}{end}<p>{CLOSING}</p></div>", f"{INTRO} {' '.join([LONG] * 12)} {CLOSING}")
+      for start, item, end in (("<ul>", "<li>", "</ul>"), ("<table>", "<tr><td>", "</table>"), ("<blockquote>", "<p>", "</blockquote>"))],
+    (f"<div>{f'<p>{LONG}</p>' * 9}</div><ul><li>One<li>Two</ul><div><div>{LONG}</div></div>", f"{' '.join([LONG] * 9)} One Two {LONG}"),
+    (f"<div>{'<a href=/>Home</a><br>' * 30}</div><div>{f'<p>{LONG}</p>' * 6}</div>", " ".join([LONG] * 6)),
+])
+def test_content_outside_the_largest_element(page, text):
+    assert html_text.main_text(page) == text
+
+
 def test_extracted_rows(spark):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
     got = html_text.extract_text(pages).collect()
