@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabscope.llm.common import join_with_heavy_keys, load, stored
+from fabscope.llm.common import join_with_heavy_keys, load, row_key, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -117,9 +117,22 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group; of repeated rows, one stays."""
-    kept = near_duplicate_groups(docs, shingle_words, max_bits).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The document with the smallest doc_id of each near-duplicate group; of repeated rows, one stays.
+
+    Only texts decide on the groups: documents without a doc_id, or with the
+    doc_id of another text, are kept like any other. One without a doc_id
+    stands for its group only if no other document can.
+    """
+    @F.pandas_udf("long")
+    def print_of(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
+
+    keyed = docs.withColumn("_row", row_key())
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").cast("long").alias("doc_id"), F.col("_row").alias("row"))
+    prints = stored(keyed.select(print_of("text").alias("fp"), first.alias("first")).groupBy("fp").agg(F.min("first").alias("first")), "distinct-fingerprints")
+    groups = components(close_pairs(prints.select("fp", F.col("fp").alias("node")), max_bits)).withColumnRenamed("node", "fp")
+    kept = prints.join(groups, "fp", "left").groupBy(F.coalesce("component", "fp")).agg(F.min("first").alias("first")).select(F.col("first.row").alias("_row"))
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

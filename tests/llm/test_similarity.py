@@ -26,6 +26,13 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
     assert simhash.near_duplicate_groups(no_documents(spark)).count() == 0
 
 
+def test_documents_without_an_id_of_their_own_are_kept(spark):
+    rows = [(None, prose(1)), (None, prose(2)), (None, prose(2)), (5, prose(3)), (5, prose(4)), (5, prose(4)), (None, prose(4)), (7, prose(5)), (6, prose(5))]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [(None, prose(1)), (None, prose(2)), (5, prose(3)), (5, prose(4)), (6, prose(5))]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_components_of_a_long_chain(spark):
     pairs = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 101)], "a long, b long")
     got = {r["node"]: r["component"] for r in simhash.components(pairs).collect()}
