@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabscope.llm.common import load, stored
+from fabscope.llm.common import load, row_key, stored
 
 WINDOW = 10
 WINDOWS_AT_ONCE = 500_000
@@ -69,7 +69,7 @@ class WindowIndex:
         for i in [i for i, w in enumerate(words) if w in places]:
             for at, width in places[words[i]]:
                 start = i - at
-                if start >= 0 and start + width <= n and (found := self.items.get(tuple(words[start:start + width]))):
+                if start >= 0 and start + width <= n and (found := self.items.get(tuple(words[start:start + width]))) is not None:
                     spans.append((start, start + width))
                     items.update(found)
         return n, spans, items
@@ -90,7 +90,8 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, width: int = WINDOW, wi
     The benchmark is a query set that is searched for in blocks of at most
     ``windows_at_once`` windows, so what is sent to the executors has a fixed
     size. Each block is one pass over the texts. Null and empty texts have no
-    words and match nothing; repeated rows each get their row.
+    words and match nothing; repeated rows each get their row. Items without an
+    item_id are searched for as well; they count in the words, not in the items.
     """
     spark = docs.sparkSession
     found = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"),
@@ -114,9 +115,11 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, width: int = WINDOW, wi
 
     block: dict[tuple[bytes, ...], list[int]] = {}
     passes = 0
-    for r in items.select("item_id", "text").filter("item_id is not null").toLocalIterator():
+    for r in items.select("item_id", "text").toLocalIterator():
         for w in windows_of(r["text"], width):
-            block.setdefault(w, []).append(r["item_id"])
+            named = block.setdefault(w, [])
+            if r["item_id"] is not None:
+                named.append(r["item_id"])
         if len(block) >= windows_at_once:
             found, block, passes = stored(search(found, block), "benchmark-matches"), {}, passes + 1
     if block or not passes:
@@ -136,9 +139,11 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, width: int = WINDOW, wi
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = WINDOW) -> DataFrame:
-    """The rows of ``docs`` that share no window with the benchmark."""
-    bad = benchmark_overlap(docs, items, width).filter("contaminated").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that share no window with the benchmark, whether or not they have a doc_id of their own."""
+    keyed = docs.withColumn("_row", row_key())
+    found = benchmark_overlap(keyed.select(F.col("_row").alias("doc_id"), "text"), items, width)
+    bad = found.filter("contaminated").select(F.col("doc_id").alias("_row")).distinct()
+    return keyed.join(bad, "_row", "left_anti").select(*docs.columns)
 
 
 def document_overlap(spark: SparkSession, base_dir: str) -> DataFrame:

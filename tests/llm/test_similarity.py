@@ -39,6 +39,16 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 0 for i in range(61)} | {100: 100, 101: 100}
 
 
+def test_passages_without_an_item_id_are_found(spark):
+    items = spark.createDataFrame([(None, prose(1, 12)), (3, prose(2, 12))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, prose(1, 12)), (2, prose(2, 12)), (2, prose(3, 12)), (None, prose(1, 12)), (None, prose(4, 12))], "doc_id long, text string")
+    got = decontamination.benchmark_overlap(docs, items).select("doc_id", "n_hit", "n_items", "contaminated").collect()
+    expected = [(1, 12, 0, True), (2, 12, 1, True), (2, 0, 0, False), (None, 12, 0, True), (None, 0, 0, False)]
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+    clean = decontamination.drop_contaminated(docs, items).collect()
+    assert sorted(map(tuple, clean), key=str) == sorted([(2, prose(3, 12)), (None, prose(4, 12))], key=str)
+
+
 def test_overlap_matches_a_plain_search(spark):
     passage = prose(77, 25)
     items = spark.createDataFrame([(1, passage), (10, passage), (2, "Short, ITEM here"), (3, None), (4, "?!"), (5, prose(78, 10))], "item_id long, text string")
