@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from fabscope.llm.common import load, tokenizer_file
-from fabscope.llm.pieces import PieceIds, gather, joined_texts
+from fabscope.llm.pieces import PieceIds, gather, joined_texts, with_odd_pieces
 
 RANKS = "byte_bpe_50k.tiktoken"
 
@@ -118,9 +118,16 @@ class ByteCodec:
 
     def __init__(self, definition: bytes, classes: np.ndarray):
         ranks = read_ranks(definition)
-        # a pattern that takes a piece as it is: only the merging is left to the library
-        merging = tiktoken.Encoding("merging", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
-        self.ids = PieceIds(lambda pieces: [merging.encode_to_numpy(p.decode()) for p in pieces])
+        # patterns that take a piece as it is: only the merging is left to the library
+        merging, whole = (tiktoken.Encoding("merging", pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (r"[^\x00]+|\x00", r"(?s:.+)"))
+
+        def merge(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+            ids = merging.encode_to_numpy(b"\0".join(pieces).decode())
+            between = ids == ranks[b"\0"]
+            ends = np.flatnonzero(between)
+            return ids[~between], np.concatenate([[0], ends - np.arange(len(ends)), [len(ids) - len(ends)]])
+
+        self.ids = PieceIds(with_odd_pieces(merge, lambda piece: whole.encode_to_numpy(piece.decode())))
         self.classes = classes
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():

@@ -6,7 +6,7 @@ are kept apart from the data: one control byte tells the lengths of four ids,
 so a reader finds all positions with one table lookup per control byte.
 
 A file is a sequence of blocks: a header of four little-endian 64-bit numbers
-(documents, ids, data bytes, 0), the doc_ids, the number of ids of each
+(documents, ids, data bytes, documents without a doc_id, which come first), the doc_ids, the number of ids of each
 document, the control bytes and the data.
 """
 
@@ -17,17 +17,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from fabscope.llm.common import load, stored, tokenizer_file
 from fabscope.llm.files import new_file, open_file
-from fabscope.llm.tokenizing import word_bpe
+from fabscope.llm.pieces import PieceIds, joined_texts
+from fabscope.llm.tokenizing import word_bpe, word_edges
 from fabscope.session import scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 20
+TEXT_AT_ONCE = 1 << 24
 # Lengths in bytes of the four numbers that each control byte describes, two bits each.
 LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3) + 1
 
@@ -54,18 +58,25 @@ def unpack_numbers(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 def _token_ids(docs: DataFrame, tokenizer: bytes, end_id: int) -> DataFrame:
-    """(doc_id, ids) with the ids as little-endian bytes, two each if the vocabulary allows."""
+    """(doc_id, ids, wide) with the ids as little-endian bytes, two each if the vocabulary allows."""
     shipped = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = word_bpe(shipped.value)
-        for b in batches:
-            ids = [np.append(i, np.uint32(end_id)) for i in encode(b["text"].fillna("").tolist())]
-            yield pd.DataFrame({"doc_id": b["doc_id"], "wide": [bool(i.max() > 0xFFFF) for i in ids],
-                                "ids": [i.astype("<u4" if i.max() > 0xFFFF else "<u2").tobytes() for i in ids]})
+    @arrow_udf("struct<ids:binary,wide:boolean>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = PieceIds(word_bpe(shipped.value))
+        for texts in batches:
+            out: list[bytes] = []
+            wide: list[bool] = []
+            for raw, edges in joined_texts(texts, TEXT_AT_ONCE):
+                pieces = word_edges(raw, edges)
+                ids, at = words.encode(raw, pieces)
+                bounds = at[np.searchsorted(pieces, edges)].tolist()
+                for part in (np.append(ids[a:z], np.uint32(end_id)) for a, z in zip(bounds, bounds[1:])):
+                    wide.append(bool(part.max() > 0xFFFF))
+                    out.append(part.astype("<u4" if wide[-1] else "<u2").tobytes())
+            yield pa.StructArray.from_arrays([pa.array(out, pa.binary()), pa.array(wide, pa.bool_())], ["ids", "wide"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {id_type}, wide boolean, ids binary")
+    return docs.select("doc_id", encode("text").alias("_")).select("doc_id", "_.ids", "_.wide")
 
 
 def _numbers(ids: bytes, wide: bool) -> np.ndarray:
@@ -94,7 +105,7 @@ def write_token_files(docs: DataFrame, tokenizer: bytes, end_id: int = END_ID) -
 
     Returns the list of files, (part, path, ids) with part in ascending order
     of doc_id, and the ids by rank that a reader needs. A null text is empty
-    and has only its end id. Null doc_ids come first and are stored as -1.
+    and has only its end id. Documents without a doc_id come first.
     """
     encoded = stored(_token_ids(docs, tokenizer, end_id), "token-ids")
     by_rank = _frequency_order(encoded)
@@ -114,15 +125,18 @@ def write_token_files(docs: DataFrame, tokenizer: bytes, end_id: int = END_ID) -
                 for rows in np.split(np.arange(len(b)), edges):
                     if len(rows):
                         control, data = pack_numbers(rank[np.concatenate([ids[r] for r in rows])])
-                        keys = b["doc_id"].iloc[rows].fillna(-1).to_numpy("<i8")
-                        header = np.array([len(rows), size[rows].sum(), len(data), 0], "<i8")
+                        keys, unnamed = b["doc_id"].to_numpy("<i8")[rows], int(b["unnamed"].to_numpy()[rows].sum())
+                        header = np.array([len(rows), size[rows].sum(), len(data), unnamed], "<i8")
                         for piece in (header.tobytes(), keys.tobytes(), size[rows].astype("<i8").tobytes(), control, data):
                             out.write(piece)
                 total += int(size.sum())
         if part is not None:
             yield pd.DataFrame({"part": [part], "path": [path], "ids": [total]})
 
-    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id())
+    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id").select(
+        # pandas would turn a column with nulls into floating point and round large ids
+        F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"), F.col("doc_id").isNull().alias("unnamed"), "ids", "wide",
+        F.spark_partition_id().alias("part"))
     return stored(ordered.mapInPandas(write, "part int, path string, ids long"), "token-file-list"), by_rank
 
 
@@ -139,12 +153,12 @@ def read_token_files(files: DataFrame, by_rank: np.ndarray) -> DataFrame:
             start = int(first[path])
             with open_file(path) as f:
                 while header := f.read(32):
-                    docs, n, size, _ = np.frombuffer(header, "<i8").tolist()
+                    docs, n, size, unnamed = np.frombuffer(header, "<i8").tolist()
                     keys, counts = np.frombuffer(f.read(8 * docs), "<i8"), np.frombuffer(f.read(8 * docs), "<i8")
                     ids = by_rank[unpack_numbers(f.read(-(-n // 4)), f.read(size), n)].astype("<u4")
                     ends = np.cumsum(counts)
                     yield pd.DataFrame({
-                        "doc_id": keys, "start": start + ends - counts, "n_tokens": counts,
+                        "doc_id": pd.arrays.IntegerArray(keys.astype(np.int64), np.arange(docs) < unnamed), "start": start + ends - counts, "n_tokens": counts,
                         "ids_crc32": [zlib.crc32(ids[e - c:e].tobytes()) for e, c in zip(ends.tolist(), counts.tolist())]})
                     start += n
 

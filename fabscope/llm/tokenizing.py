@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
-from bisect import bisect_left
 from collections.abc import Callable
 
 import numpy as np
@@ -12,12 +10,10 @@ import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-from fabscope.llm.common import groups_of
+from fabscope.llm.pieces import with_odd_pieces
 
 # The pattern by which byte-level BPE splits a text before merging.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 600_000
-CHARS_AT_ONCE = 1 << 22
 
 
 def byte_characters() -> dict[str, int]:
@@ -44,13 +40,21 @@ def byte_bpe(definition: bytes) -> Callable[[str], np.ndarray]:
     return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
 
 
-def word_bpe(definition: bytes) -> Callable[[list[str]], list[np.ndarray]]:
-    """Encoder of lists of texts for a lower-casing BPE file whose words end with a marked character.
+def word_edges(raw: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Where the words of the texts ``raw[edges[i]:edges[i + 1]]`` begin, white space going with the word before it."""
+    blank = np.isin(raw, [*b" \t\n\r"])
+    begins = ~blank
+    begins[1:] &= blank[:-1]
+    begins[edges[:-1][edges[:-1] < len(raw)]] = True
+    return np.append(np.flatnonzero(begins), len(raw))
 
-    No merge reaches over white space, so every word is encoded once and then
-    looked up; up to CACHED_WORDS are remembered. New words are merged by
-    tiktoken, all at once, with a zero byte in place of the end mark. Words
-    that hold a zero byte or a special token go through the tokenizers library.
+
+def word_bpe(definition: bytes) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]:
+    """Ids, joined, and edges of lists of words, for a lower-casing BPE file whose words end with a marked character.
+
+    No merge reaches over white space, so words can be encoded apart. They are
+    merged by tiktoken, all at once, with a zero byte in place of the end mark.
+    Words that hold a zero byte or a special token go through the tokenizers library.
     """
     tokenizer = Tokenizer.from_str(definition.decode())
     parsed = json.loads(definition)
@@ -61,34 +65,22 @@ def word_bpe(definition: bytes) -> Callable[[list[str]], list[np.ndarray]]:
         bytes(to_byte[c] for c in token.removesuffix(mark)) + b"\0" * token.endswith(mark): i
         for token, i in parsed["model"]["vocab"].items() if token not in special}
     merges = tiktoken.Encoding("word-end", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks, special_tokens={})
-    parts = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}\x00]+|\x00")
-    known: dict[str, bytes] = {}
-
-    def learn(words: list[str]) -> None:
-        text = "\0".join(words)
-        text = text.lower() if text.isascii() else tokenizer.normalizer.normalize_str(text)
-        # a zero byte between words is a part of its own, which makes two zero tokens in a row
-        ids = merges.encode_to_numpy("\0".join(parts.findall(text)) + "\0").astype("<u4")
-        zeros = 4 * np.flatnonzero(ids == ranks[b"\0"])
-        raw = ids.tobytes()
-        known.update(zip(words, (raw[a:z] for a, z in zip([0, *(zeros[1::2] + 4)], [*zeros[::2], len(raw)]))))
-
-    def encode(texts: list[str]) -> list[np.ndarray]:
-        out = []
-        for group in groups_of(texts, CHARS_AT_ONCE):
-            split = [re.findall(r"[^ \t\n\r]+", t) for t in group]
-            new = {w for words in split for w in words if w not in known}
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = {w for words in split for w in words}
-            odd = {w for w in new if "\0" in w or "<|" in w}
-            known.update((w, np.array(tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()) for w in odd)
-            plain = sorted(new - odd, key=str.isascii)
-            first = bisect_left(plain, True, key=str.isascii)
-            for words in (plain[:first], plain[first:]):
-                if words:
-                    learn(words)
-            out += [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
-        return out
-
-    return encode
+    normal = tokenizer.normalizer.normalize_str
+    parts = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+
+    def split(word: bytes) -> str:
+        """The parts of the word in lower case, a zero byte after each."""
+        word = word.rstrip(b" \t\n\r")
+        if word.isalpha():  # ASCII letters only
+            return word.lower().decode() + "\0"
+        text = word.lower().decode() if word.isascii() else normal(word.decode())
+        return "".join([p + "\0" for p in parts.findall(text)])
+
+    def merge(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        # two more zero bytes between words become two tokens of their own
+        ids = merges.encode_to_numpy("\0\0".join(map(split, words)))
+        between = ids == ranks[b"\0"]
+        ends = np.flatnonzero(between)[:2 * len(words) - 2:2]
+        return ids[~between], np.concatenate([[0], ends - 2 * np.arange(len(ends)), [len(ids) - np.count_nonzero(between)]])
+
+    return with_odd_pieces(merge, lambda w: np.array(tokenizer.encode(w.decode(), add_special_tokens=False).ids, "<u4"), (b"\0", b"<|"))

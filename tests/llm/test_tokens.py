@@ -3,12 +3,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from fabscope.llm import packing, token_counts, token_store, tokenizing
 from fabscope.llm.common import tokenizer_file
+from fabscope.llm.pieces import PieceIds, joined_texts
 from rows import documents, no_documents, prose
 
 ODD = ["", " ", "a<|endoftext|>b", "  a  b \n\n c\t\td ", "it's I'LL", "é ́x", "a\0b \0 c", "\x0b \x85 \xa0", "x\x1cy", "ΟΔΟΣ İ ǅ", "<|startoftext|>"]
@@ -23,8 +25,12 @@ def test_encoders_give_the_ids_of_the_library():
     texts = ODD + [prose(i) for i in range(5)]
     byte_level = tokenizing.byte_bpe(tokenizer_file("byte_bpe_50k.json"))
     assert [byte_level(t).tolist() for t in texts] == library_ids("byte_bpe_50k.json", texts)
-    by_word = tokenizing.word_bpe(tokenizer_file("word_bpe_49k.json"))
-    assert [i.tolist() for i in by_word(texts)] == library_ids("word_bpe_49k.json", texts)
+    by_word = PieceIds(tokenizing.word_bpe(tokenizer_file("word_bpe_49k.json")))
+    (raw, edges), = joined_texts(pa.array([None, *texts, "", None]))
+    pieces = tokenizing.word_edges(raw, edges)
+    ids, at = by_word.encode(raw, pieces)
+    got = np.split(ids, at[np.searchsorted(pieces, edges[1:-1])])
+    assert [i.tolist() for i in got] == [[], *library_ids("word_bpe_49k.json", texts), [], []]
 
 
 def test_spliced_counts_equal_whole_counts():
@@ -88,3 +94,10 @@ def test_token_files_round_trip(spark):
         start += len(ids)
     assert list(map(tuple, got)) == expected
     assert token_store.read_token_files(*token_store.write_token_files(no_documents(spark), tokenizer)).count() == 0
+
+
+def test_token_files_keep_large_missing_and_negative_ids(spark):
+    ids = [2**62 + 1, None, -1, None, 7]
+    docs = spark.createDataFrame([(i, prose(n)) for n, i in enumerate(ids)], "doc_id long, text string")
+    got = token_store.read_token_files(*token_store.write_token_files(docs, tokenizer_file(token_store.TOKENIZER))).orderBy("start")
+    assert [r["doc_id"] for r in got.collect()] == [None, None, -1, 7, 2**62 + 1]
