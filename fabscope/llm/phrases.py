@@ -3,9 +3,9 @@
 A phrase is scored at its weakest cut: how much likelier its two parts are to
 stand together than apart. Such a score cannot exceed n / f for a phrase that
 begins or ends with a word of frequency f, in a language of n words. So the
-search is best first: phrases are grown word by word between the rarest words,
-whose bound is highest, and between more frequent ones only while one of their
-phrases could still be among the best of its language.
+search is best first: from frequent pairs of words, phrases are grown word by
+word between the rarest words, whose bound is highest, and between more frequent
+ones only while one of their phrases could still be among the best of its language.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fabscope.llm.common import load, stored
@@ -32,7 +32,7 @@ FIRST_REACH = 16
 FURTHER = 100
 # Words are looked up in bit fields of this size. A word that shares its bit with a wanted one costs work, never changes a result.
 FIELD_BITS = 1 << 26
-TEXT_AT_ONCE = 1 << 23
+TEXT_AT_ONCE = 1 << 22
 
 # Bytes that end a piece of text, those that separate words in it, and all bytes with A-Z in lower case.
 ENDS = np.isin(np.arange(256), [*b".,;:!?\n\v\f\r"])
@@ -78,14 +78,23 @@ def word_counts(texts: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     return counted.filter((F.col("n") >= least) | (F.col("phrase") == ""))
 
 
-def _bit_fields(words: DataFrame, marks: list[str]) -> list[np.ndarray]:
-    """A bit field for each boolean column in ``marks``, with the bits of the words that have it set."""
-    bit = F.pmod(F.xxhash64(F.concat_ws(" ", "lang", "phrase")), F.lit(FIELD_BITS))
+def _hash(*columns: str) -> Column:
+    return F.xxhash64(F.concat_ws(" ", "lang", *columns))
+
+
+def _bit_field(hashes: DataFrame) -> np.ndarray:
+    """A bit field with one bit set for each value of the column ``hash``."""
+    bit = F.pmod("hash", F.lit(FIELD_BITS))
     one = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(bit, F.lit(64)).cast("int"))
-    found = words.groupBy(F.floor(bit / 64).alias("at")).agg(*[F.bit_or(F.when(F.col(m), one).otherwise(0)).alias(m) for m in marks]).toPandas()
-    fields = np.zeros((len(marks), FIELD_BITS // 64), np.int64)  # the driver gets no more rows than these
-    fields[:, found["at"]] = found[marks].to_numpy(np.int64).T
-    return [f.view(np.uint8) for f in fields]
+    found = hashes.groupBy(F.floor(bit / 64).alias("at")).agg(F.bit_or(one).alias("bits")).toPandas()
+    field = np.zeros(FIELD_BITS // 64, np.int64)  # the driver gets no more rows than this
+    field[found["at"]] = found["bits"]
+    return field.view(np.uint8)
+
+
+def _marked(field: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes & (FIELD_BITS - 1)
+    return (field[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def _runs(codes: np.ndarray, others: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -99,53 +108,64 @@ def _runs(codes: np.ndarray, others: list[np.ndarray]) -> tuple[np.ndarray, np.n
     return order[starts], np.diff(np.append(starts, len(order))), shared
 
 
-def _grown(vocabulary: pa.Array, words: np.ndarray, piece: np.ndarray, hashes: np.ndarray, frequent: np.ndarray, near: np.ndarray,
-           longest: int) -> Iterator[pa.RecordBatch]:
-    """(phrase, n, left, right) of the phrases that begin or end with a near word, one length after the other.
+def _grown(vocabulary: pa.Array, words: np.ndarray, joined: np.ndarray, ends: np.ndarray, beside: list[np.ndarray],
+           lengths: range) -> Iterator[pa.RecordBatch]:
+    """(phrase, n, left, right) of the phrases that begin or end with one of the ``ends``, one length after the other.
 
-    A phrase grows from the one without its last word, through frequent words
-    only. ``left`` and ``right`` are hashes of the words beside it, null if they differ.
+    A phrase grows from the one without its last word, where ``joined`` says
+    that this word may go with the next. ``left`` and ``right`` are hashes of
+    the words beside a phrase, null if they differ or are missing.
     """
-    n = len(words)
-    same = np.append(piece[1:] == piece[:-1], False)
-    neighbour = hashes[words] | 1  # never 0
-    right = np.where(same, np.append(neighbour[1:], 0), 0)
-    left = np.append(0, np.where(same[:-1], neighbour[:-1], 0))
-    at, codes, size = np.flatnonzero(frequent[words]), words[frequent[words]], len(vocabulary)
-    for length in range(2, longest + 1):
+    left, right = beside
+    at, codes, size = np.arange(len(words)), words, len(vocabulary)
+    for length in range(2, lengths.stop):
+        goes_on = joined[at + length - 2]
+        at, codes = at[goes_on], codes[goes_on]
         last = at + length - 1
-        goes_on = last < n
-        goes_on[goes_on] = same[last[goes_on] - 1] & frequent[words[last[goes_on]]]
-        at, codes, last = at[goes_on], codes[goes_on], last[goes_on]
         if size * len(vocabulary) >= 2**63:
             codes = np.unique(codes, return_inverse=True)[1]
             size = len(codes)
         codes, size = codes * len(vocabulary) + words[last], size * len(vocabulary)
-        wanted = np.flatnonzero(near[words[at]] | near[words[last]])
+        wanted = np.flatnonzero(ends[words[at]] | ends[words[last]]) if length in lengths else []
         if len(wanted):
             example, count, shared = _runs(codes[wanted], [left[at[wanted]], right[last[wanted]]])
             first = at[wanted[example]]
             texts = pc.binary_join_element_wise(*[vocabulary.take(pa.array(words[first + i])) for i in range(length)], pa.scalar(b" ", vocabulary.type))
-            beside = [pa.array(s, mask=s == 0) for s in shared]
-            yield pa.RecordBatch.from_arrays([texts.cast(pa.binary()).cast(pa.string()), pa.array(count), *beside], ["phrase", "n", "left", "right"])
+            neighbours = [pa.array(s, mask=s == 0) for s in shared]
+            yield pa.RecordBatch.from_arrays([texts.cast(pa.binary()).cast(pa.string()), pa.array(count), *neighbours], ["phrase", "n", "left", "right"])
 
 
-def phrase_counts(texts: DataFrame, words: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST) -> DataFrame:
-    """(lang, phrase, n, inside) of phrases of two words or more that occur ``least`` times or more.
+def phrase_counts(texts: DataFrame, words: DataFrame, ends: DataFrame, pairs: DataFrame | None = None, least: int = LEAST_COUNT,
+                  longest: int = LONGEST) -> DataFrame:
+    """(lang, phrase, n, inside) of phrases of several words that occur ``least`` times or more.
 
-    Holds every such phrase that begins or ends with one of the ``words`` marked
-    as near. ``inside`` tells that a longer phrase occurs just as often.
+    ``words`` are the frequent words. Without ``pairs``, the phrases are pairs
+    of them; with the frequent ``pairs``, they are the longer phrases made of
+    these. Only phrases that begin or end with one of the words in ``ends``
+    are counted. ``inside`` tells that a longer phrase occurs just as often.
     """
-    shipped = texts.sparkSession.sparkContext.broadcast(_bit_fields(words, ["frequent", "near"]))
+    fields = [_bit_field(words.select(_hash("phrase").alias("hash"))), _bit_field(ends.select(_hash("phrase").alias("hash")))]
+    if pairs is not None:
+        first, second = (F.split("phrase", " ")[i] for i in (0, 1))
+        hashed = pairs.select("lang", first.alias("first"), second.alias("second")).select(_hash("first").alias("a"), _hash("second").alias("b"))
+        fields.append(_bit_field(hashed.select(F.col("a").bitwiseXOR(F.shiftleft("b", 1)).alias("hash"))))
+    shipped = texts.sparkSession.sparkContext.broadcast(fields)
+    lengths = range(2, 3) if pairs is None else range(3, longest + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields = shipped.value
+        frequent, ends, *pairs = shipped.value
         for lang, vocabulary, numbers, piece in _by_language(batches):
             prefix = f"{lang} ".encode()
-            hashes = np.fromiter((xxhash.xxh64_intdigest(prefix + w, 42) for w in vocabulary.to_pylist()), np.uint64, len(vocabulary))
-            bit = (hashes % np.uint64(FIELD_BITS)).astype(np.int64)
-            frequent, near = ((f[bit >> 3] >> (bit & 7) & 1).astype(bool) for f in fields)
-            for grown in _grown(vocabulary, numbers, piece, hashes.view(np.int64), frequent, near, longest):
+            hashes = np.fromiter((xxhash.xxh64_intdigest(prefix + w, 42) for w in vocabulary.to_pylist()), np.uint64, len(vocabulary)).view(np.int64)
+            known, of_word = _marked(frequent, hashes)[numbers], hashes[numbers]
+            same = np.append(piece[1:] == piece[:-1], False)  # a word follows in the same piece
+            joined = same & known & np.append(known[1:], False)
+            for field in pairs:
+                at = np.flatnonzero(joined)
+                joined[at] = _marked(field, of_word[at] ^ of_word[at + 1] << 1)
+            beside = of_word | 1  # never 0
+            neighbours = [np.append(0, np.where(same, beside, 0)[:-1]), np.where(same, np.append(beside[1:], 0), 0)]
+            for grown in _grown(vocabulary, numbers, joined, _marked(ends, hashes), neighbours, lengths):
                 yield grown.add_column(0, "lang", pa.array([lang] * len(grown)))
 
     counted = texts.mapInArrow(run, "lang string, phrase string, n long, left long, right long").groupBy("lang", "phrase").agg(
@@ -195,10 +215,13 @@ def best_phrases(docs: DataFrame, top: int = TOP, least: int = LEAST_COUNT, long
     # one row per language: how frequent the words may be between which phrases are grown
     goals = counted.groupBy("lang").agg(F.max(F.when(F.col("phrase") == "", F.col("n"))).alias("n"), F.max(F.when(F.col("phrase") != "", F.col("n"))).alias("most"))
     goals = stored(goals.filter("most is not null").withColumn("reach", F.lit(first_reach * least).cast("long")), "phrase-goals")
+    pairs = stored(phrase_counts(texts, words, words, None, least, longest), "word-pairs")
     settled = []
     while not goals.isEmpty():
-        marked = words.join(goals.select("lang", "reach"), "lang").select("lang", "phrase", "n", F.lit(True).alias("frequent"), (F.col("n") <= F.col("reach")).alias("near"))
-        phrases = stored(phrase_counts(texts.join(goals.select("lang"), "lang", "left_semi"), marked, least, longest), "phrase-counts")
+        open_texts, open_words, open_pairs = (t.join(goals.select("lang", "reach"), "lang") for t in (texts, words, pairs))
+        near = open_words.filter(F.col("n") <= F.col("reach"))
+        longer = stored(phrase_counts(open_texts.drop("reach"), open_words, near, open_pairs, least, longest), "longer-phrases")
+        phrases = open_pairs.drop("reach").unionAll(longer)
         order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
         ranked = stored(scored_phrases(phrases, words, goals).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top), "best-phrases")
         # no phrase with a more frequent word at an end scores higher than `rest`
