@@ -285,21 +285,23 @@ def scatter_sample(spark: SparkSession, table_dir: str, factor: str = "step05_r1
 
 
 TARGET_COLUMNS = ["yield_pct", *FAIL_SHARES]
+HOLDOUT_SHARE = 0.09
 
 
-def _holdout_flag(df, share):
+def holdout_flag(df: DataFrame, share: float) -> DataFrame:
+    """Mark the wafers of lots that are held out blind in ``_hold``."""
     return df.withColumn("_hold", key_uniform("lot_id", "holdout") < share)
 
 
-def holdout_blind_split(spark: SparkSession, table_dir: str, share: float = 0.09) -> DataFrame:
+def holdout_blind_split(spark: SparkSession, table_dir: str, share: float = HOLDOUT_SHARE) -> DataFrame:
     """Answer key of the lots held out blind: wafer id, lot and the targets."""
-    w = _holdout_flag(wafers(spark, table_dir, [KEY, "lot_id", *TARGET_COLUMNS]), share)
+    w = holdout_flag(wafers(spark, table_dir, [KEY, "lot_id", *TARGET_COLUMNS]), share)
     return w.where("_hold").select(KEY, "lot_id", *TARGET_COLUMNS)
 
 
-def run_holdout_blind_split(spark: SparkSession, table_dir: str, out_dir: str, share: float = 0.09) -> DataFrame:
+def run_holdout_blind_split(spark: SparkSession, table_dir: str, out_dir: str, share: float = HOLDOUT_SHARE) -> DataFrame:
     """Write the target-free holdout table and the training table; return the answer key."""
-    w = _holdout_flag(wafers(spark, table_dir), share)
+    w = holdout_flag(wafers(spark, table_dir), share)
     dropped = [c for c in w.columns if c in TARGET_COLUMNS or c.startswith("fr_") or c.startswith("fb_")]
     features, _ = feat.blind_split(w.where("_hold").drop("_hold"), KEY, dropped)
     features.write.mode("overwrite").parquet(os.path.join(out_dir, "holdout_features"))

@@ -91,12 +91,13 @@ def test_recent_mean_best_row_and_logo(spark):
 
 
 def test_bin_numbers_keep_order_and_mark_missing(spark):
-    from fabscope.plans.yield_models import bin_numbers
+    from fabscope.operators.boosting import bin_edges, bin_number
 
     rows = [(float(i), None, 7.0) for i in range(40)] + [(None, None, None)]
-    got = bin_numbers(spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"], bins=4).collect()
-    assert [r["a"] for r in got] == [1.0 + i // 10 for i in range(40)] + [0.0]
-    assert {r["b"] for r in got} == {0.0} and {r["c"] for r in got[:40]} == {1.0} and got[40]["c"] == 0.0
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    got = df.select([bin_number(c, at).alias(c) for c, at in bin_edges(df, df.columns, 4).items()]).collect()
+    assert [r["a"] for r in got] == [1 + i // 10 for i in range(40)] + [0]
+    assert {r["b"] for r in got} == {0} and {r["c"] for r in got[:40]} == {1} and got[40]["c"] == 0
 
 
 def test_constant_factor_has_one_bin(spark):
