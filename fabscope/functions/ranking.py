@@ -19,12 +19,19 @@ Two further rules keep the answers exact and repeatable:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fabscope.session import cut_lineage
 
+# Quantile sketches err by at most one in SKETCH of the rows. Groups of up to COUNTED_WHOLE rows need no bracket.
+SKETCH = 2_000
+COUNTED_WHOLE = 10_000
+# Most rows of a table of groups that every executor gets a copy of.
+BROADCAST_ROWS = 100_000
+
 
 def _sliced(df: DataFrame, by: Sequence[str], order: Sequence[Column], num_slices: int | None) -> DataFrame:
     """Range-partition on (by, order) and tag every row with its slice, once.
@@ -41,6 +48,13 @@ def _sliced(df: DataFrame, by: Sequence[str], order: Sequence[Column], num_slice
     return cut_lineage(tagged)
 
 
+def _join_null_safe(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join on ``keys``, where NULL is a key like any other."""
+    renamed = other.withColumnsRenamed({k: f"_w_{k}" for k in keys})
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_w_{k}")) for k in keys], F.lit(True))
+    return df.join(renamed, same).drop(*[f"_w_{k}" for k in keys])
+
+
 def weighted_cumulative(
     df: DataFrame,
     by: Sequence[str],
@@ -64,7 +78,7 @@ def weighted_cumulative(
     offsets = sizes.select(
         "_slice", *by, *[F.coalesce(F.sum(f"_s_{w}").over(w_prev), F.lit(0)).alias(f"_o_{w}") for w in weights]
     )
-    out = local.join(offsets, ["_slice", *by])
+    out = _join_null_safe(local, offsets, ["_slice", *by])
     for w in weights:
         out = out.withColumn(f"_cum_{w}", F.col(f"_o_{w}") + F.col(f"_l_{w}"))
     return out.drop("_slice", *[f"_l_{w}" for w in weights], *[f"_o_{w}" for w in weights])
@@ -91,6 +105,24 @@ def midranks(df: DataFrame, by: Sequence[str], value: str, out: str, num_slices:
     return df.join(ranks, [*by, value])
 
 
+def _brackets(vals: DataFrame, by: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Per group and quantile: the position wanted and two values that it lies between, from a sketch of fixed size."""
+    slack = 2 / SKETCH
+    marks = F.percentile_approx("_v", [min(max(p + d, 0.0), 1.0) for d in (-slack, slack) for p in probs], SKETCH)
+    sketch = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), marks.alias("_m")).where(F.col("_n") > 0)
+    few = F.col("_n") <= COUNTED_WHOLE
+
+    def bracket(i: int, p: float) -> Column:
+        low = F.when(few | F.lit(p <= slack), F.lit(float("-inf"))).otherwise(F.col("_m")[i])
+        high = F.when(few | F.lit(p >= 1 - slack), F.lit(float("inf"))).otherwise(F.col("_m")[i + len(probs)])
+        return F.struct(F.lit(float(p)).alias("p"), low.alias("_low"), high.alias("_high"))
+
+    at = (F.col("_n") - 1) * F.col("p")
+    # 0.7 x 90 is 62.99...: a position that misses a whole number only by rounding is that number
+    at = F.when(F.abs(at - F.round(at)) <= 1e-12 * F.col("_n"), F.round(at)).otherwise(at)
+    return sketch.select(*by, "_n", F.inline(F.array(*[bracket(i, p) for i, p in enumerate(probs)]))).withColumn("_at", at).drop("_n")
+
+
 def exact_quantiles(
     df: DataFrame,
     by: Sequence[str],
@@ -98,40 +130,31 @@ def exact_quantiles(
     probs: Sequence[float],
     num_slices: int | None = None,
 ) -> DataFrame:
-    """Exact, linearly interpolated quantiles per group, without one task per group.
+    """Exact, linearly interpolated quantiles per group, without sorting or storing all values.
 
     The quantile at p sits at 0-based position (n - 1) * p of the sorted
     present values and interpolates between its two neighbours, as
-    ``percentile`` in Spark SQL does. Returns ``by`` columns, ``p`` and ``q``;
+    ``percentile`` in Spark SQL does. A mergeable sketch first brackets each
+    quantile; a second pass counts the values below the bracket, and only the
+    few inside it are ordered. Returns ``by`` columns, ``p`` and ``q``;
     groups without present values are absent.
     """
     by = list(by)
-    vals = df.select(*by, F.col(value).cast("double").alias("_v"))
-    ranked = value_counts_ranked(vals, by, "_v", num_slices)
-    counts = ranked.groupBy(*by).agg(F.sum("_c").alias("_n"))
-    req = (
-        counts.select(*by, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
-        .withColumn("_at", (F.col("_n") - 1) * F.col("p"))
-        # 0.7 x 90 is 62.99...: a position that misses a whole number only by rounding is that number
-        .withColumn("_at", F.when(F.abs(F.col("_at") - F.round("_at")) <= 1e-12 * F.col("_n"), F.round("_at")).otherwise(F.col("_at")))
-        .withColumn("_lo", F.floor("_at").cast("long"))
-        .withColumn("_hi", F.ceil("_at").cast("long"))
-        .withColumn("_frac", F.col("_at") - F.col("_lo"))
-    )
-    wanted = req.select(
-        *[F.col(b).alias(f"_w_{b}") for b in by], F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_k")
-    ).distinct()
-    # A distinct value covers 0-based positions [cum - c, cum - 1] of its group.
-    cover = (F.col("_k") >= F.col("_cum__c") - F.col("_c")) & (F.col("_k") < F.col("_cum__c"))
-    on = cover
-    for c in [F.col(b).eqNullSafe(F.col(f"_w_{b}")) for b in by]:
-        on = on & c
-    # One row per requested position: bounded by groups x probabilities.
-    picked = ranked.join(F.broadcast(wanted), on).select(*by, "_k", "_v")
-    lo = picked.select(*by, F.col("_k").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(*by, F.col("_k").alias("_hi"), F.col("_v").alias("_vhi"))
-    res = req.join(lo, [*by, "_lo"]).join(hi, [*by, "_hi"])
-    return res.select(*by, "p", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("q"))
+    vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    wanted = cut_lineage(_brackets(vals, by, probs))
+    asked = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
+    near = _join_null_safe(vals, asked, by).where(F.col("_v") <= F.col("_high"))
+    # values below the bracket share one row, which sorts before the others
+    counts = near.groupBy(*by, "p", "_at", F.when(F.col("_v") >= F.col("_low"), F.col("_v")).alias("_key")).agg(F.count(F.lit(1)).alias("_c"))
+    ranked = weighted_cumulative(counts, [*by, "p"], "_key", ["_c"], num_slices=num_slices)
+
+    def value_at(position: Column) -> Column:
+        # a distinct value covers 0-based positions [cum - c, cum - 1] of its group
+        return F.max(F.when((position >= F.col("_cum__c") - F.col("_c")) & (position < F.col("_cum__c")), F.col("_key")))
+
+    found = ranked.groupBy(*by, "p").agg(value_at(F.floor("_at")).alias("_lo"), value_at(F.ceil("_at")).alias("_hi"), F.max(F.col("_at") - F.floor("_at")).alias("_part"))
+    q = F.col("_lo") + F.when(F.col("_part") > 0, (F.col("_hi") - F.col("_lo")) * F.col("_part")).otherwise(0.0)
+    return found.select(*by, "p", F.coalesce(q, F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double")).alias("q"))
 
 
 def exact_median(df: DataFrame, by: Sequence[str], value: str, out: str = "median") -> DataFrame:
@@ -161,7 +184,7 @@ def ordered_positions(
     w_prev = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_slice", *by, F.coalesce(F.sum("_n_s").over(w_prev), F.lit(0)).alias("_off"))
     return (
-        local.join(offsets, ["_slice", *by])
+        _join_null_safe(local, offsets, ["_slice", *by])
         .withColumn(out, F.col("_off") + F.col("_rn_l") - 1)
         .drop("_slice", "_rn_l", "_off")
     )

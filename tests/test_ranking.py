@@ -2,7 +2,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from fabscope.functions.ranking import exact_quantiles, midranks, ordered_positions, weighted_cumulative
+from fabscope.functions import ranking
+from fabscope.functions.ranking import _sliced, exact_quantiles, midranks, ordered_positions, weighted_cumulative
 
 
 def _skewed(n=600, seed=3):
@@ -31,6 +32,32 @@ def test_exact_quantiles_match_linear_interpolation(spark):
     assert np.allclose(got["q"].values, want["x"].values)
 
 
+def test_large_groups_have_exact_quantiles(spark):
+    rng = np.random.default_rng(2)
+    tied = np.where(rng.random(60_000) < 0.4, 3.0, np.round(rng.gamma(0.3, 50, 60_000), 2))  # one value on 40 % of the rows, a long tail
+    pdf = pd.DataFrame({"g": ["big"] * 60_000 + [None] * 15_000 + ["small"] * 11, "x": np.concatenate([tied, rng.normal(size=15_000), np.arange(11.0)])})
+    df = spark.createDataFrame(list(pdf.itertuples(index=False, name=None)), "g string, x double").repartition(7)
+    probs = [0.0, 0.0004, 0.05, 0.3, 0.5, 0.77, 0.999, 1.0]
+    got = {(r["g"], r["p"]): r["q"] for r in exact_quantiles(df, ["g"], "x", probs).collect()}
+    want = {(None if g == "none" else g, p): q for (g, p), q in pdf.fillna({"g": "none"}).groupby("g")["x"].quantile(probs).items()}
+    assert got.keys() == want.keys()
+    assert all(np.isclose(got[k], want[k], rtol=1e-12, atol=1e-12) for k in want)
+
+
+def test_only_values_near_a_quantile_are_ordered(spark, monkeypatch):
+    ordered = []
+
+    def sliced(df, *args):
+        ordered.append(df.agg(F.sum("_c"), F.count("*"), F.sum(F.when(F.col("_key").isNotNull(), F.col("_c")))).first())
+        return _sliced(df, *args)
+
+    monkeypatch.setattr(ranking, "_sliced", sliced)
+    df = spark.range(200_000).select((F.col("id") * 7919 % 200_003).alias("x"))
+    assert exact_quantiles(df, [], "x", [0.5]).count() == 1
+    (_, rows, near), = ordered
+    assert rows < 1_000 and near < 1_000
+
+
 def test_global_quantile_and_single_value_group(spark):
     df = spark.createDataFrame([(1, 5.0), (2, 5.0), (3, 5.0)], "id int, x double")
     got = exact_quantiles(df, [], "x", [0.1, 0.5]).collect()
