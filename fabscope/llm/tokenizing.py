@@ -37,7 +37,16 @@ def byte_bpe(definition: bytes) -> Callable[[str], np.ndarray]:
     to_byte = byte_characters()
     ranks = {bytes(to_byte[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in special}
     encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+    library = Tokenizer.from_str(definition.decode())
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # the pattern gives up on about a million blanks in a row; the slower library does not
+            return np.array(library.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
 def word_edges(raw: np.ndarray, edges: np.ndarray) -> np.ndarray:

@@ -33,6 +33,11 @@ def test_encoders_give_the_ids_of_the_library():
     assert [i.tolist() for i in got] == [[], *library_ids("word_bpe_49k.json", texts), [], []]
 
 
+def test_a_long_run_of_blanks_is_encoded():
+    text = "a" + " " * 1_100_000 + "b"
+    assert tokenizing.byte_bpe(tokenizer_file("byte_bpe_50k.json"))(text).tolist() == library_ids("byte_bpe_50k.json", [text])[0]
+
+
 def test_spliced_counts_equal_whole_counts():
     vocabulary = token_counts.PieceVocabulary(tokenizer_file("piece_bpe_32k.model"))
     r = random.Random(1)
