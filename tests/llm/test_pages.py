@@ -1,4 +1,5 @@
 import hashlib
+import time
 
 import pytest
 
@@ -83,6 +84,25 @@ def test_content_outside_the_largest_element(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("part, text", [
+    (f"<section class=related-work><h2>Others</h2><p>{LONG}</p></section>", f"Others {LONG}"),
+    (f"<p class=share-price>{LONG}</p>", LONG), (f"<div id=search-for-life><p>{LONG}</p></div>", LONG),
+    ("<p>Then <math><msup><mi>x</mi><mn>2</mn></msup><annotation>x^2</annotation></math>, a square, is large, they say.</p>", "Then x2, a square, is large, they say."),
+    ("<div class=related><a href=/>One</a><br><a href=/>Two</a></div>", ""), ("<div class='share social'><a href=/>Send</a></div>", ""),
+])
+def test_names_about_the_subject_do_not_hide_text(part, text):
+    page = f"<body>{MENU}<article>{STORY}{part}<p>{LONG}</p></article>{FOOTER}</body>"
+    assert html_text.main_text(page) == " ".join(filter(None, [STORY_TEXT, text, LONG]))
+
+
+def test_deeply_nested_elements():
+    texts = [f"Sentence {i}, of some length, ends here." for i in range(3000)]
+    start = time.process_time()
+    assert html_text.main_text("".join(f"<div>{t}" for t in texts)) == " ".join(texts)
+    assert html_text.main_text("".join(f"<div class=notice>{t}" for t in texts))
+    assert time.process_time() - start < 20  # several minutes if it grew with the cube of the depth
+
+
 def test_extracted_rows(spark):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
     got = html_text.extract_text(pages).collect()
