@@ -32,7 +32,7 @@ FIRST_REACH = 16
 FURTHER = 100
 # Words are looked up in bit fields of this size. A word that shares its bit with a wanted one costs work, never changes a result.
 FIELD_BITS = 1 << 26
-TEXT_AT_ONCE = 1 << 22
+ROWS_AT_ONCE = 2_000
 
 # Bytes that end a piece of text, those that separate words in it, and all bytes with A-Z in lower case.
 ENDS = np.isin(np.arange(256), [*b".,;:!?\n\v\f\r"])
@@ -58,10 +58,10 @@ def words_of(raw: np.ndarray, edges: np.ndarray) -> tuple[pa.Array, np.ndarray,
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray]]:
     """(language, vocabulary, words, pieces) of groups of texts that share their language."""
-    for b in batches:
+    for b in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
         for lang in b.column("lang").unique().to_pylist():
             texts = b.column("text").filter(pc.equal(b.column("lang"), lang))
-            for raw, edges in joined_texts(texts, TEXT_AT_ONCE):
+            for raw, edges in joined_texts(texts, rows=ROWS_AT_ONCE):
                 if len(raw):
                     yield lang, *words_of(raw, edges)
 

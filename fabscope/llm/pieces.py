@@ -8,23 +8,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BYTES_AT_ONCE = 1 << 22
-KNOWN_PIECES = 600_000
+# Bounds of the memory that a task needs for its texts and for the pieces it remembers.
+BYTES_AT_ONCE = 1 << 21
+ROWS_AT_ONCE = 1_000
+KNOWN_PIECES = 250_000
 
 
-def joined_texts(texts: pa.Array, size: int = BYTES_AT_ONCE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def joined_texts(texts: pa.Array, size: int = BYTES_AT_ONCE, rows: int = ROWS_AT_ONCE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(bytes, edges) of groups of texts: text i of a group is ``bytes[edges[i]:edges[i + 1]]``.
 
-    A group has about ``size`` bytes, or one text if that is longer. A null text is empty.
+    A group has up to ``rows`` texts and about ``size`` bytes, or one text if that is longer. A null text is empty.
     """
-    texts = pa.concat_arrays([pc.fill_null(texts, "").cast(pa.large_binary())])
-    edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    first = 0
-    while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(edges, edges[first] + size, side="right")) - 1)
-        yield raw[edges[first]:edges[last]], edges[first:last + 1] - edges[first]
-        first = last
+    for at in range(0, len(texts), rows):
+        part = pa.concat_arrays([pc.fill_null(texts.slice(at, rows), "").cast(pa.large_binary())])
+        edges = np.frombuffer(part.buffers()[1], np.int64)[part.offset:part.offset + len(part) + 1]
+        raw = np.frombuffer(part.buffers()[2] or b"", np.uint8)
+        first = 0
+        while first < len(part):
+            last = max(first + 1, int(np.searchsorted(edges, edges[first] + size, side="right")) - 1)
+            yield raw[edges[first]:edges[last]], edges[first:last + 1] - edges[first]
+            first = last
 
 
 def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

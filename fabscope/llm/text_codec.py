@@ -181,7 +181,14 @@ class TextCodec:
             codec = ByteCodec(*shipped.value)
             yield from map(codec.decode, batches)
 
-        self._encode, self._decode = encode, decode
+        @arrow_udf("struct<ids:array<int>,decoded:binary>")
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = ByteCodec(*shipped.value)
+            for texts in batches:
+                ids = codec.encode(texts).field("ids")
+                yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column | str) -> Column:
         """Struct of ``ids`` and ``starts``, the byte of the text at which each token begins."""
@@ -191,12 +198,16 @@ class TextCodec:
         """Bytes of the text that the ids stand for."""
         return self._decode(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """Struct of ``ids`` and ``decoded``, the bytes they stand for, made in one pass: half the memory of two."""
+        return self._round_trip(text)
+
 
 def document_codec_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every document and decode its ids again; digests of both, per document."""
     codec = TextCodec(spark, tokenizer_file(RANKS))
-    encoded = load(spark, base_dir, "documents").select("doc_id", codec.encode("text")["ids"].alias("ids"))
+    encoded = load(spark, base_dir, "documents").select("doc_id", codec.round_trip("text").alias("_")).select("doc_id", "_.*")
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))

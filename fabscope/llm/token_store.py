@@ -67,7 +67,7 @@ def _token_ids(docs: DataFrame, tokenizer: bytes, end_id: int) -> DataFrame:
         for texts in batches:
             out: list[bytes] = []
             wide: list[bool] = []
-            for raw, edges in joined_texts(texts, TEXT_AT_ONCE):
+            for raw, edges in joined_texts(texts, TEXT_AT_ONCE, len(texts)):
                 pieces = word_edges(raw, edges)
                 ids, at = words.encode(raw, pieces)
                 bounds = at[np.searchsorted(pieces, edges)].tolist()
