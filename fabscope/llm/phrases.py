@@ -32,7 +32,9 @@ FIRST_REACH = 16
 FURTHER = 100
 # Words are looked up in bit fields of this size. A word that shares its bit with a wanted one costs work, never changes a result.
 FIELD_BITS = 1 << 26
-ROWS_AT_ONCE = 2_000
+# Texts whose words are in memory together.
+ROWS_AT_ONCE = 1_000
+BYTES_AT_ONCE = 1 << 20
 
 # Bytes that end a piece of text, those that separate words in it, and all bytes with A-Z in lower case.
 ENDS = np.isin(np.arange(256), [*b".,;:!?\n\v\f\r"])
@@ -50,8 +52,8 @@ def words_of(raw: np.ndarray, edges: np.ndarray) -> tuple[pa.Array, np.ndarray,
     before, after = np.append(False, solid[:-1]), np.append(solid[1:], False)
     start = np.flatnonzero(solid & (~before | first[:-1]))
     stop = np.flatnonzero(solid & (~after | first[1:])) + 1
-    piece = np.cumsum(end)[start] + np.searchsorted(edges, start, side="right")
-    slices = [None, pa.py_buffer(np.append(0, np.cumsum(stop - start)).astype(np.int64)), pa.py_buffer(raw[solid])]
+    piece = np.searchsorted(np.flatnonzero(end), start) + np.searchsorted(edges, start, side="right")
+    slices = [None, pa.py_buffer(np.append(0, np.cumsum(stop - start))), pa.py_buffer(raw[solid])]
     coded = pa.Array.from_buffers(pa.large_binary(), len(start), slices).dictionary_encode()
     return coded.dictionary, coded.indices.to_numpy().astype(np.int64), piece
 
@@ -61,9 +63,10 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Ar
     for b in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
         for lang in b.column("lang").unique().to_pylist():
             texts = b.column("text").filter(pc.equal(b.column("lang"), lang))
-            for raw, edges in joined_texts(texts, rows=ROWS_AT_ONCE):
+            for raw, edges in joined_texts(texts, BYTES_AT_ONCE, ROWS_AT_ONCE):
                 if len(raw):
                     yield lang, *words_of(raw, edges)
+                    pa.default_memory_pool().release_unused()  # or it stays with the worker, beside the heap of its executor
 
 
 def word_counts(texts: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
