@@ -18,6 +18,7 @@ from fabscope.functions.ranking import exact_quantiles
 from fabscope.functions.stats import clip, pearson_agg
 from fabscope.operators import checks as chk
 from fabscope.operators.aggregates import value_counts
+from fabscope.operators.evaluation import standardize
 from fabscope.operators import features as feat
 from fabscope.operators import screening as scr
 from fabscope.operators import trends as tr
@@ -153,7 +154,12 @@ def series_health(daily: DataFrame, limits: DataFrame, trend: DataFrame, recent:
         F.stddev_samp("mean_value").alias("_sd"),
         F.avg("mean_value").alias("_mu"),
     )
-    j = stats.join(F.broadcast(limits), "variable").join(trend.select(*SERIES, "n_days", "total_change"), SERIES, "left")
+    return scored_health(stats.join(trend.select(*SERIES, "n_days", "total_change"), SERIES, "left"), limits, SERIES)
+
+
+def scored_health(stats: DataFrame, limits: DataFrame, keys: list[str]) -> DataFrame:
+    """Level, maturity, urgency and index of series whose means, spread and trend are known."""
+    j = stats.join(F.broadcast(limits), "variable")
     sigma = F.greatest(F.col("sigma"), F.lit(1e-9))
     cv = F.when(F.col("_nd") <= 1, F.lit(0.0)).otherwise(F.col("_sd") / F.greatest(F.abs("_mu"), F.lit(1e-9)))
     level = 100 * (1 - F.abs(F.col("recent_mean") - F.col("center")) / (3 * sigma))
@@ -161,18 +167,23 @@ def series_health(daily: DataFrame, limits: DataFrame, trend: DataFrame, recent:
     change = F.when(F.col("n_days") >= tr.MIN_POINTS, F.coalesce(F.abs("total_change"), F.lit(0.0))).otherwise(0.0)
     urgency = clip(change / (2 * sigma), 0.0, 1.0)
     j = j.select(
-        *SERIES, "recent_mean", "center", "sigma", level.alias("level"), maturity.alias("maturity"), urgency.alias("urgency")
+        *keys, "recent_mean", "center", "sigma", level.alias("level"), maturity.alias("maturity"), urgency.alias("urgency")
     )
     return j.withColumn("index", 10 + (F.col("level") - 10) * (1 - 0.45 * F.greatest("maturity", "urgency")))
 
 
 def health_index(daily: DataFrame, limits: DataFrame, trend: DataFrame, recent: int = 14) -> DataFrame:
     """The health of each machine is that of its worst variable."""
-    worst = series_health(daily, limits, trend, recent).groupBy("machine_id").agg(
+    return worst_series(series_health(daily, limits, trend, recent), ["machine_id"])
+
+
+def worst_series(health: DataFrame, by: list[str]) -> DataFrame:
+    """The series with the lowest index of each group."""
+    worst = health.groupBy(*by).agg(
         F.min_by(F.struct("index", "variable", "level", "maturity", "urgency"), F.struct("index", "variable")).alias("w")
     )
     return worst.select(
-        "machine_id", F.col("w.index").alias("health_index"), F.col("w.variable").alias("worst_variable"),
+        *by, F.col("w.index").alias("health_index"), F.col("w.variable").alias("worst_variable"),
         F.col("w.level").alias("level"), F.col("w.maturity").alias("maturity"), F.col("w.urgency").alias("urgency"),
     )
 
@@ -185,6 +196,63 @@ def machine_health_index(spark: SparkSession, table_dir: str) -> DataFrame:
     return health_index(daily, limits, trend)
 
 
+def weekly_stats(daily: DataFrame, recent: int = 14) -> DataFrame:
+    """What ``scored_health`` needs of every series as it stood at the end of each week with data of its machine.
+
+    All statistics are running ones over the days of a series (one row per
+    day), so that no week is fitted on its own.
+    """
+    days = Window.partitionBy(*SERIES).orderBy("day_index")
+    so_far = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    week = F.floor(F.col("day_index") / 7)
+    slope = F.regr_slope(F.col("mean_value"), F.col("day_index")).over(so_far)
+    running = daily.select(
+        *SERIES, "day_index", week.alias("_from"), F.avg("mean_value").over(days.rowsBetween(1 - recent, 0)).alias("recent_mean"),
+        F.count("mean_value").over(so_far).alias("n_days"), F.stddev_samp("mean_value").over(so_far).alias("_sd"),
+        F.avg("mean_value").over(so_far).alias("_mu"), (slope * (F.col("day_index") - F.min("day_index").over(so_far))).alias("total_change"),
+        F.lead(week).over(days).alias("_until"),
+    ).withColumn("_nd", F.col("n_days"))
+    last_of_week = running.where(F.col("_until").isNull() | (F.col("_until") > F.col("_from"))).drop("day_index")
+    weeks = daily.select("machine_id", week.alias("week")).distinct()
+    # a series without data in a week stands as it did before
+    holds = (F.col("week") >= F.col("_from")) & (F.col("_until").isNull() | (F.col("week") < F.col("_until")))
+    return last_of_week.join(weeks, "machine_id").where(holds).drop("_from", "_until")
+
+
+def machine_health_weekly(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Health score per dicing machine as it stood at the end of every week, with its change since the week before.
+
+    The fleet's center and spread are those of all readings, so weeks compare.
+    """
+    limits = small_result(fleet_limits(spark, table_dir))
+    keys = [*SERIES, "week"]
+    health = worst_series(scored_health(weekly_stats(_daily(spark, table_dir)), limits, keys), ["machine_id", "week"])
+    before = F.lag("health_index").over(Window.partitionBy("machine_id").orderBy("week"))
+    return health.withColumn("change", F.col("health_index") - before)
+
+
+def defect_rate_by_setting_deviation(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rate of every defect by how many standard deviations a setting was away from its fleet median.
+
+    ``lift`` compares a band's rate with that of all strips with the setting.
+    """
+    flags = [f"{d}_flag" for d in DEFECT_KINDS]
+    z = standardize(strips(spark, table_dir, [*FDC_SETTINGS, *flags]), FDC_SETTINGS, center="median")
+    settings = F.array(*[F.struct(F.lit(c).alias("variable"), F.col(f"z_{c}").alias("z")) for c in FDC_SETTINGS])
+    long = z.select(*flags, F.inline(settings)).where(F.col("z").isNotNull())
+    band = F.lit(-3)
+    for edge, code in ((-3, -2), (-2, -1), (-1, 0), (1, 1), (2, 2), (3, 3)):
+        band = F.when(F.col("z") > edge, code).otherwise(band)
+    counted = long.groupBy("variable", band.alias("band")).agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(f) == 1).alias(f) for f in flags])
+    defects = F.array(*[F.struct(F.lit(d).alias("defect"), F.col(f).alias("n_defect")) for d, f in zip(DEFECT_KINDS, flags)])
+    per = counted.select("variable", "band", "n", F.inline(defects))
+    # At most seven bands per setting and defect.
+    whole = Window.partitionBy("variable", "defect")
+    rate = F.col("n_defect") / F.col("n")
+    usual = F.sum("n_defect").over(whole) / F.sum("n").over(whole)
+    return per.select("variable", "band", "defect", "n", "n_defect", rate.alias("rate"), F.try_divide(rate, usual).alias("lift"))
+
+
 def machine_variable_health(spark: SparkSession, table_dir: str) -> DataFrame:
     """Health of every setting of every dicing machine, the weakest first, with its trend over all days."""
     daily = _daily(spark, table_dir)

@@ -315,29 +315,50 @@ def approx_distinct_devices(spark: SparkSession, table_dir: str, rsd: float = 0.
     return d.groupBy("vendor", "product_family").agg(F.approx_count_distinct("device_uid", rsd).alias("approx_devices"))
 
 
+def device_wear_forecast(spark: SparkSession, table_dir: str, knee: float = 0.7) -> DataFrame:
+    """Days until each device reaches the wear-out knee, from its wear between its first and its last collection round.
+
+    ``days_to_knee`` counts from the last round. A device with one round, or
+    one that did not wear, has no forecast.
+    """
+    d = devices(spark, table_dir, ["vendor", "product_family", "pe_ratio", "collect_date"])
+    seen = F.struct("vendor", "product_family", "pe_ratio", "collect_date")
+    ends = d.groupBy("device_uid").agg(F.min_by(seen, "collect_round").alias("first"), F.max_by(seen, "collect_round").alias("last"))
+    days = F.datediff("last.collect_date", "first.collect_date")
+    worn = F.when(days > 0, (F.col("last.pe_ratio") - F.col("first.pe_ratio")) / days)
+    status = F.when(F.col("pe_ratio") > knee, "past_knee").when(F.col("pe_ratio").isNotNull() & (F.col("wear_per_day") > 0), "forecast").otherwise("unknown")
+    left = F.when(F.col("status") == "past_knee", 0.0).when(F.col("status") == "forecast", F.try_divide(knee - F.col("pe_ratio"), F.col("wear_per_day")))
+    per = ends.select("device_uid", "last.vendor", "last.product_family", "last.pe_ratio", worn.alias("wear_per_day"))
+    return per.withColumn("status", status).withColumn("days_to_knee", left)
+
+
 def ingest_device_health(spark: SparkSession, table_dir: str) -> DataFrame:
     """The cleaned upload: one row per (device, round), the latest collect_date winning, fw_version trimmed."""
     d = read_table(spark, table_dir, "device_health").dropDuplicates()
     return latest_per_key(d.withColumn("fw_version", F.trim("fw_version")))
 
 
-def latest_per_key(df: DataFrame) -> DataFrame:
-    """Keep the row with the latest collect_date per key (max_by keeps it one pass, map-side combined)."""
+def latest_per_key(df: DataFrame, *then: str) -> DataFrame:
+    """Keep the row with the latest collect_date per key, and of these the one with the largest ``then`` (one pass, map-side combined)."""
     cols = [c for c in df.columns if c not in KEY]
-    g = df.groupBy(*KEY).agg(F.max_by(F.struct(*cols), F.col("collect_date")).alias("_r"))
+    g = df.groupBy(*KEY).agg(F.max_by(F.struct(*cols), F.struct("collect_date", *then)).alias("_r"))
     return g.select(*[F.col(k) for k in KEY], *[F.col(f"_r.{c}").alias(c) for c in cols]).select(*df.columns)
 
 
 def run_ingest_device_health(spark: SparkSession, table_dir: str, target: str) -> DataFrame:
     """Merge the upload into the target table by (device_uid, collect_round), partitioned by round.
 
-    Existing keys are replaced by the winning new row and new keys added. The
-    merged result is checkpointed before it overwrites the partitions it
+    The row with the latest collect_date wins, so an older upload loaded again
+    replaces nothing; of equal dates the upload wins. The merged result is checkpointed before it overwrites the partitions it
     came from, so the job never reads and rewrites the same files at once.
     """
     new = ingest_device_health(spark, table_dir)
     old = read_existing(spark, target, SCHEMAS["device_health"])
-    merged = old.select(*new.columns).join(new.select(*KEY), KEY, "left_anti").unionByName(new) if old else new
+    if old:
+        both = old.select(*new.columns, F.lit(0).alias("_upload")).unionByName(new.withColumn("_upload", F.lit(1)))
+        merged = latest_per_key(both, "_upload").drop("_upload")
+    else:
+        merged = new
     merged = cut_lineage(merged)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("collect_round").parquet(target))
     return merged

@@ -10,10 +10,12 @@ its limits are always taken per process, never pooled.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fabscope.functions.stats import key_uniform
 from fabscope.operators.features import site_features
 from fabscope.session import small_result
 from fabscope.sources.tables import RECIPE_PARAMS, SITE_MEASURES, load_clean, read_table
@@ -100,15 +102,41 @@ def site_spec_flags(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def clip_sites_to_spec(spark: SparkSession, table_dir: str) -> DataFrame:
     """Out-of-spec measures moved to the nearest limit; a NULL limit does not clip its side."""
-    s = with_limits(sites(spark, table_dir), etch_limits(spark, table_dir))
-    out, changed = [], []
+    s = clip_to_spec(with_limits(sites(spark, table_dir), etch_limits(spark, table_dir)))
+    return s.select("sample_no", "process", *SITE_MEASURES, "n_clipped")
+
+
+def clip_to_spec(df: DataFrame, share: Column | None = None) -> DataFrame:
+    """Move out-of-spec measures to the nearest limit and count them in ``n_clipped`` (limits joined beforehand).
+
+    With a ``share`` from 0 to 1, only that part of them moves. Each value has
+    a fixed number drawn from its sample and measure, so that a value moved at
+    one share is also moved at every larger one.
+    """
+    moved = {}
     for m in SITE_MEASURES:
-        sh = SHORT[m]
-        x, lo, hi = F.col(m), F.col(f"lsl_{sh}"), F.col(f"usl_{sh}")
-        v = F.when(hi.isNotNull() & (x > hi), hi).when(lo.isNotNull() & (x < lo), lo).otherwise(x)
-        out.append(v.alias(m))
-        changed.append(F.coalesce(v != x, F.lit(False)).cast("int"))
-    return s.select("sample_no", "process", *out, sum(changed).cast("int").alias("n_clipped"))
+        x, lo, hi = F.col(m), F.col(f"lsl_{SHORT[m]}"), F.col(f"usl_{SHORT[m]}")
+        chosen = F.lit(True) if share is None else key_uniform(F.concat(F.col("sample_no").cast("string"), F.lit(f"#{m}")), "clip") < share
+        moved[m] = F.when(chosen & (x > hi), hi).when(chosen & (x < lo), lo).otherwise(x)
+    n_clipped = sum(F.coalesce(v != F.col(m), F.lit(False)).cast("int") for m, v in moved.items())
+    return df.withColumns({**moved, "n_clipped": n_clipped})
+
+
+def gauge_saturation_sensitivity(spark: SparkSession, table_dir: str, clip_pcts: Sequence[int] = (0, 25, 50, 75, 100)) -> DataFrame:
+    """Recipe ranking if a gauge records part of its out-of-spec readings at the spec limit.
+
+    One ranking for each percentage of such readings, with the shift of every
+    recipe against its rank at 0 percent.
+    """
+    needed = ["sample_no", "process", "rev_no", "wafer_id", *SITE_MEASURES]
+    copies = sites(spark, table_dir).select(*needed, F.explode(F.array(*[F.lit(p) for p in clip_pcts])).alias("clip_pct"))
+    clipped = clip_to_spec(with_limits(copies, etch_limits(spark, table_dir)), F.col("clip_pct") / 100)
+    wafers = quality_score(spec_flags(clipped), ("clip_pct", "process", "wafer_id"), {"n_clipped": F.sum("n_clipped")})
+    recipes = wafers.groupBy("clip_pct", "process", "rev_no").agg(F.sum("n_clipped").alias("n_clipped"), F.avg("score").alias("score"))
+    # One row per recipe revision and percentage: ranking them is small.
+    rank = F.row_number().over(Window.partitionBy("clip_pct", "process").orderBy(F.col("score").desc(), F.col("rev_no").asc()))
+    at_zero = F.max(F.when(F.col("clip_pct") == 0, F.col("rank"))).over(Window.partitionBy("process", "rev_no"))
+    return recipes.withColumn("rank", rank).withColumn("rank_shift", F.col("rank") - at_zero)
 
 
 def position_features(df: DataFrame) -> DataFrame:
@@ -137,8 +165,8 @@ def first_seen_codes(spark: SparkSession, table_dir: str) -> DataFrame:
     return first_seen(sites(spark, table_dir), "process", ["tool_id", "chamber_id"], "measured_at", "sample_no")
 
 
-def quality_score(flagged: DataFrame, unit=("process", "wafer_id")) -> DataFrame:
-    """0-100 score per unit: 60% pass rate, 25% uniformity, 15% closeness to the spec midpoint."""
+def quality_score(flagged: DataFrame, unit=("process", "wafer_id"), totals: dict[str, Column] | None = None) -> DataFrame:
+    """0-100 score per unit: 60% pass rate, 25% uniformity, 15% closeness to the spec midpoint; ``totals`` are further aggregates."""
     unit = list(unit)
     aggs = [F.count(F.lit(1)).alias("n_sites"), F.min("rev_no").alias("rev_no")]
     aggs.append(F.avg(sum(F.col(f"{SHORT[m]}_pass").cast("double") for m in SITE_MEASURES) / len(SITE_MEASURES)).alias("pass_rate"))
@@ -147,7 +175,8 @@ def quality_score(flagged: DataFrame, unit=("process", "wafer_id")) -> DataFrame
         aggs += [F.avg(m).alias(f"_mu_{s}"), F.stddev_pop(m).alias(f"_sd_{s}"),
                  F.first(F.col(f"lsl_{s}"), True).alias(f"_l_{s}"), F.first(F.col(f"usl_{s}"), True).alias(f"_u_{s}"),
                  F.first(F.col(f"target_{s}"), True).alias(f"_t_{s}")]
-    g = flagged.groupBy(*unit).agg(*aggs)
+    totals = totals or {}
+    g = flagged.groupBy(*unit).agg(*aggs, *[c.alias(name) for name, c in totals.items()])
     unis, proxs = [], []
     for m in SITE_MEASURES:
         s = SHORT[m]
@@ -164,7 +193,7 @@ def quality_score(flagged: DataFrame, unit=("process", "wafer_id")) -> DataFrame
 
     out = g.withColumn("uniformity", mean_present(unis)).withColumn("proximity", mean_present(proxs))
     score = 100 * (0.60 * F.col("pass_rate") + 0.25 * F.col("uniformity") + 0.15 * F.col("proximity"))
-    return out.select(*unit, "rev_no", F.col("n_sites").cast("long"), "pass_rate", "uniformity", "proximity", score.alias("score"))
+    return out.select(*unit, "rev_no", F.col("n_sites").cast("long"), "pass_rate", "uniformity", "proximity", score.alias("score"), *totals)
 
 
 def flagged_sites(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -20,12 +20,14 @@ from fabscope.operators.aggregates import histogram
 from fabscope.operators import features as feat
 from fabscope.operators import sampling as smp
 from fabscope.operators import screening as scr
+from fabscope.operators.rank_sum import rank_sum_test
 from fabscope.session import small_result
 from fabscope.sources.tables import (
     DEFECT_FACTORS, FAIL_SHARES, RESPONSE_FACTORS, WAFER_FACTORS, YIELD_TARGETS, load_clean, read_table,
 )
 
 KEY = "wafer_id"
+STEPS = [f"step{s:02d}" for s in range(1, 25)]
 MIN_N, RHO_MIN, Q_MAX, WINDOW_BINS = 300, 0.15, 0.05, 10
 
 
@@ -128,6 +130,46 @@ def measurement_coverage(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def unit_observations(df: DataFrame) -> DataFrame:
+    """(step, level, peers, tool, chamber, lot_id, lot_mean): mean yield of every lot on each tool and chamber it used.
+
+    ``peers`` names what a unit is compared within: a tool within its step, a
+    chamber within its tool. Wafers without a full 'step|tool|chamber' entry
+    are left out of that step.
+    """
+    def unit(step: str):
+        parts = F.transform(F.split(f"{step}_config", r"\|"), lambda p: F.upper(F.trim(p)))
+        return F.struct(F.lit(step).alias("step"), F.when((F.size(parts) == 3) & ~F.array_contains(parts, ""), parts).alias("parts"))
+
+    used = df.where(F.col("yield_pct").isNotNull()).select("lot_id", "yield_pct", F.inline(F.array(*[unit(s) for s in STEPS]))).where(F.col("parts").isNotNull())
+    lots = used.groupBy("step", F.col("parts")[1].alias("tool"), F.col("parts")[2].alias("chamber"), "lot_id").agg(F.sum("yield_pct").alias("s"), F.count(F.lit(1)).alias("n"))
+    tools = lots.groupBy("step", "tool", "lot_id").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+    # Means are rounded so that those that should tie do tie, whatever the summation order.
+    mean = F.round(F.col("s") / F.col("n"), 9).alias("lot_mean")
+    by_tool = tools.select("step", F.lit("tool").alias("level"), F.col("step").alias("peers"), "tool", F.lit(None).cast("string").alias("chamber"), "lot_id", mean)
+    by_chamber = lots.select("step", F.lit("chamber").alias("level"), F.concat_ws("|", "step", "tool").alias("peers"), "tool", "chamber", "lot_id", mean)
+    return by_tool.unionByName(by_chamber)
+
+
+def yield_tool_commonality(spark: SparkSession, table_dir: str, alpha: float = 0.05, min_lots: int = 3) -> DataFrame:
+    """Tools and chambers whose lots yield less than lots run elsewhere at the same step.
+
+    Every tool is compared with the other tools of its step, every chamber
+    with the other chambers of its tool, and all of them make up one family
+    of tests. Where all lots yield the same there is nothing to test.
+    """
+    obs = unit_observations(wafers(spark, table_dir, [KEY, "lot_id", "yield_pct", *[f"{s}_config" for s in STEPS]]))
+    unit = F.struct("step", "level", "tool", "chamber")
+    found = rank_sum_test(obs.select("peers", unit.alias("unit"), "lot_mean"), "peers", "unit", "lot_mean", min_lots)
+    rows = small_result(found.select(
+        "unit.*", "n_lots", F.col("pass_rate").alias("mean_yield"), F.col("other_tools_pass_rate").alias("other_mean_yield"),
+        (F.col("pass_rate") - F.col("other_tools_pass_rate")).alias("delta"), "p_value",
+    ))
+    tested = scr.bh_fdr(rows.where(F.col("p_value").isNotNull()))
+    untested = rows.where(F.col("p_value").isNull()).withColumn("q_value", F.lit(None).cast("double"))
+    return tested.unionByName(untested).withColumn("flagged", F.coalesce(F.col("q_value") <= alpha, F.lit(False)))
+
+
 def loss_share_closure(spark: SparkSession, table_dir: str, cap: float = 38.0, total: int = 100) -> DataFrame:
     """Cap total fail share at ``cap``, round shares to 2 places, and set yield to the remainder.
 

@@ -41,12 +41,14 @@ def finite_or_null(df: DataFrame) -> DataFrame:
             return F.when(~F.isnan(c) & (F.abs(c) != float("inf")), c)
         return c
 
+    def fix_all(c, element):
+        return F.transform(c, lambda e: F.struct(*[fix(e[s.name], s.dataType).alias(s.name) for s in element.fields]))
+
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StructType):
-            st = f.dataType.elementType
-            c = F.transform(c, lambda e, st=st: F.struct(*[fix(e[s.name], s.dataType).alias(s.name) for s in st.fields]))
+            c = fix_all(c, f.dataType.elementType)
         else:
             c = fix(c, f.dataType)
         cols.append(c.alias(f.name))

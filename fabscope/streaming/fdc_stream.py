@@ -31,6 +31,7 @@ from fabscope.sources.io import read_existing
 from fabscope.sources.tables import FDC_OUTCOMES, FDC_SETTINGS, SCHEMAS, clean_doubles, read_table
 
 LATENESS = "7 days"
+ALERT = "strip_id string, machine_id string, ts timestamp_ntz, variable string, value double, lower double, upper double"
 
 
 def telemetry_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
@@ -43,6 +44,12 @@ def telemetry_stream(spark: SparkSession, folder: str, file_glob: str = "*.parqu
     return df.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in doubles})
 
 
+def table_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Stream the telemetry table, be it one file or a folder of part files."""
+    # Only as a pattern does a stream's path also match a single file.
+    return telemetry_stream(spark, os.path.join(table_dir, "{fdc_readings}.parquet"))
+
+
 def _on_time(df: DataFrame):
     return F.col("received_at") <= F.col("ts") + F.expr(f"INTERVAL {LATENESS}")
 
@@ -84,8 +91,11 @@ def late_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_daily_means(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The closed days written by the stream, in the long (machine, variable, day) form."""
-    d = spark.read.parquet(os.path.join(out_dir, "daily_changes"))
+    """The days written by the stream, in the long (machine, variable, day) form; none if nothing has arrived yet."""
+    sums = ", ".join(f"s_{c} double, n_{c} long" for c in FDC_SETTINGS)
+    schema = f"machine_id string, day_index long, w struct<start: timestamp, end: timestamp>, {sums}, batch_id long"
+    d = read_existing(spark, os.path.join(out_dir, "daily_changes"), schema)
+    d = spark.createDataFrame([], schema) if d is None else d
     vals = [c for c in d.columns if c[:2] in ("s_", "n_")]
     # The latest update of each (machine, day, window) is its current value.
     d = d.groupBy("machine_id", "day_index", "w").agg(F.max_by(F.struct(*vals), F.col("batch_id")).alias("_v"))
@@ -101,7 +111,7 @@ def read_daily_means(spark: SparkSession, out_dir: str) -> DataFrame:
 def fdc_stream_daily_means(spark: SparkSession, table_dir: str) -> DataFrame:
     """Run the daily-means stream over the telemetry table until caught up, and return the result table."""
     out = scratch_path(spark, "fdc-daily-stream")
-    q1, q2 = daily_means_stream(telemetry_stream(spark, table_dir, "fdc_readings.parquet"), out, os.path.join(out, "_checkpoints"))
+    q1, q2 = daily_means_stream(table_stream(spark, table_dir), out, os.path.join(out, "_checkpoints"))
     q1.awaitTermination()
     q2.awaitTermination()
     return read_daily_means(spark, out)
@@ -129,11 +139,10 @@ def alerts_of(batch: DataFrame, bounds: DataFrame) -> DataFrame:
 def limit_alerts_stream(stream: DataFrame, bounds: DataFrame, sink: str, checkpoint: str, trigger_once: bool = True):
     """Start the alert stream; every batch appends only alerts the sink does not hold yet."""
     spark = stream.sparkSession
-    schema = "strip_id string, machine_id string, ts timestamp_ntz, variable string, value double, lower double, upper double"
 
     def write_batch(batch: DataFrame, batch_id: int):
         new = alerts_of(batch, bounds)
-        existing = read_existing(spark, sink, schema)
+        existing = read_existing(spark, sink, ALERT)
         if existing:
             new = new.join(existing.select("strip_id", "variable"), ["strip_id", "variable"], "left_anti")
         new.write.mode("append").parquet(sink)
@@ -146,12 +155,12 @@ def fdc_stream_limit_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Run the alert stream over the telemetry table until caught up, and return the alert sink."""
     out = scratch_path(spark, "fdc-alert-stream")
     q = limit_alerts_stream(
-        telemetry_stream(spark, table_dir, "fdc_readings.parquet"), dicing_bounds(spark, table_dir),
+        table_stream(spark, table_dir), dicing_bounds(spark, table_dir),
         os.path.join(out, "alerts"), os.path.join(out, "_checkpoint"),
     )
     q.awaitTermination()
-    schema = "strip_id string, machine_id string, ts timestamp_ntz, variable string, value double, lower double, upper double"
-    return spark.read.schema(schema).parquet(os.path.join(out, "alerts"))
+    alerts = read_existing(spark, os.path.join(out, "alerts"), ALERT)
+    return spark.createDataFrame([], ALERT) if alerts is None else alerts
 
 
 def batch_daily_means(df: DataFrame) -> DataFrame:

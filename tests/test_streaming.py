@@ -75,3 +75,19 @@ def test_readings_later_than_a_week_are_dropped_and_counted(spark, sf001, tmp_pa
     counted = {r["machine_id"]: r["n_late"] for r in fdc_stream.late_counts(spark, str(tmp_path / "out")).collect()}
     assert counted == {machine: raw.where(late).select("strip_id").distinct().count()}
     assert fdc_stream.read_daily_means(spark, str(tmp_path / "out")).where(late).count() == 0
+
+
+def test_streams_read_a_table_of_many_files_and_one_without_rows(spark, sf001, tmp_path):
+    raw = read_table(spark, sf001, "fdc_readings")
+    limits = read_table(spark, sf001, "spec_limits")
+    for folder, rows in (("many", raw.repartition(5)), ("none", raw.limit(0))):
+        rows.write.parquet(str(tmp_path / folder / "fdc_readings.parquet"))
+        limits.write.parquet(str(tmp_path / folder / "spec_limits.parquet"))
+    (tmp_path / "nothing" / "fdc_readings.parquet").mkdir(parents=True)
+    limits.write.parquet(str(tmp_path / "nothing" / "spec_limits.parquet"))
+    for job in (fdc_stream.fdc_stream_daily_means, fdc_stream.fdc_stream_limit_alerts):
+        one_file = job(spark, sf001)
+        assert job(spark, str(tmp_path / "many")).count() == one_file.count() > 0
+        for empty in ("none", "nothing"):
+            got = job(spark, str(tmp_path / empty))
+            assert got.count() == 0 and got.columns == one_file.columns
