@@ -5,6 +5,7 @@ from fabscope.operators import checks as chk
 from fabscope.operators import evaluation as ev
 from fabscope.operators import features as feat
 from fabscope.operators import sampling as smp
+from fabscope.operators import screening as scr
 
 
 def test_threshold_filter_missing_fails(spark):
@@ -177,3 +178,13 @@ def test_factor_ranks_are_shared_only_between_targets_with_the_same_rows(spark):
     for t in "abc":
         both = p[["f", t]].dropna().rank()
         assert abs(got[t] - both["f"].corr(both[t])) < 1e-9
+
+
+def test_pairs_are_never_broadcast_to_their_ranks(spark, capsys):
+    wafers = spark.createDataFrame([(f"w{i}", float(i), float(i % 7), float(-i)) for i in range(50)], "k string, a double, b double, t double")
+    pairs = scr.complete_pairs(wafers, "k", ["a", "b"], ["t"]).localCheckpoint()
+    corr = scr.rank_correlation(pairs)
+    corr.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin [factor#") == 2 and "BroadcastHashJoin [factor#" not in plan
+    assert {r["factor"]: round(r["spearman"], 6) for r in corr.collect()}["a"] == -1.0
