@@ -138,6 +138,36 @@ def _grown(vocabulary: pa.Array, words: np.ndarray, joined: np.ndarray, ends: np
             yield pa.RecordBatch.from_arrays([texts.cast(pa.binary()).cast(pa.string()), pa.array(count), *neighbours], ["phrase", "n", "left", "right"])
 
 
+def _joined(lang: str, vocabulary: pa.Array, numbers: np.ndarray, piece: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the vocabulary, whether another word follows each word in its piece, and whether both of these are frequent."""
+    prefix = f"{lang} ".encode()
+    hashes = np.fromiter((xxhash.xxh64_intdigest(prefix + w, 42) for w in vocabulary.to_pylist()), np.uint64, len(vocabulary)).view(np.int64)
+    known = _marked(frequent, hashes)[numbers]
+    same = np.append(piece[1:] == piece[:-1], False)
+    return hashes, same, same & known & np.append(known[1:], False)
+
+
+def likely_pairs(texts: DataFrame, frequent: np.ndarray, least: int = LEAST_COUNT) -> DataFrame:
+    """Hashes of the pairs of ``frequent`` words that may occur ``least`` times or more.
+
+    Most pairs are rare. They are counted by short hashes, which take a fraction
+    of the room of the words. Pairs that share a hash are counted together, so
+    every frequent pair is found.
+    """
+    shipped = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, vocabulary, numbers, piece in _by_language(batches):
+            hashes, _, joined = _joined(lang, vocabulary, numbers, piece, shipped.value)
+            at = np.flatnonzero(joined)
+            pairs = hashes[numbers[at]] ^ hashes[numbers[at + 1]] << 1
+            found, n = np.unique(pairs.astype(np.int32), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n.astype(np.int32))], ["hash", "n"])
+
+    counted = texts.mapInArrow(run, "hash int, n int").groupBy("hash").agg(F.sum("n").alias("n"))
+    return counted.filter(F.col("n") >= least).select("hash")
+
+
 def phrase_counts(texts: DataFrame, words: DataFrame, ends: DataFrame, pairs: DataFrame | None = None, least: int = LEAST_COUNT,
                   longest: int = LONGEST) -> DataFrame:
     """(lang, phrase, n, inside) of phrases of several words that occur ``least`` times or more.
@@ -147,25 +177,24 @@ def phrase_counts(texts: DataFrame, words: DataFrame, ends: DataFrame, pairs: Da
     these. Only phrases that begin or end with one of the words in ``ends``
     are counted. ``inside`` tells that a longer phrase occurs just as often.
     """
-    fields = [_bit_field(words.select(_hash("phrase").alias("hash"))), _bit_field(ends.select(_hash("phrase").alias("hash")))]
-    if pairs is not None:
+    frequent, wanted = (_bit_field(w.select(_hash("phrase").alias("hash"))) for w in (words, ends))
+    if pairs is None:
+        hashed = likely_pairs(texts, frequent, least)
+    else:
         first, second = (F.split("phrase", " ")[i] for i in (0, 1))
         hashed = pairs.select("lang", first.alias("first"), second.alias("second")).select(_hash("first").alias("a"), _hash("second").alias("b"))
-        fields.append(_bit_field(hashed.select(F.col("a").bitwiseXOR(F.shiftleft("b", 1)).alias("hash"))))
+        hashed = hashed.select(F.col("a").bitwiseXOR(F.shiftleft("b", 1)).alias("hash"))
+    fields = [frequent, wanted, _bit_field(hashed)]
     shipped = texts.sparkSession.sparkContext.broadcast(fields)
     lengths = range(2, 3) if pairs is None else range(3, longest + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, ends, *pairs = shipped.value
+        frequent, ends, pairs = shipped.value
         for lang, vocabulary, numbers, piece in _by_language(batches):
-            prefix = f"{lang} ".encode()
-            hashes = np.fromiter((xxhash.xxh64_intdigest(prefix + w, 42) for w in vocabulary.to_pylist()), np.uint64, len(vocabulary)).view(np.int64)
-            known, of_word = _marked(frequent, hashes)[numbers], hashes[numbers]
-            same = np.append(piece[1:] == piece[:-1], False)  # a word follows in the same piece
-            joined = same & known & np.append(known[1:], False)
-            for field in pairs:
-                at = np.flatnonzero(joined)
-                joined[at] = _marked(field, of_word[at] ^ of_word[at + 1] << 1)
+            hashes, same, joined = _joined(lang, vocabulary, numbers, piece, frequent)
+            of_word = hashes[numbers]
+            at = np.flatnonzero(joined)
+            joined[at] = _marked(pairs, of_word[at] ^ of_word[at + 1] << 1)
             beside = of_word | 1  # never 0
             neighbours = [np.append(0, np.where(same, beside, 0)[:-1]), np.where(same, np.append(beside[1:], 0), 0)]
             for grown in _grown(vocabulary, numbers, joined, _marked(ends, hashes), neighbours, lengths):

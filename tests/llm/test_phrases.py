@@ -54,6 +54,20 @@ def test_phrases_are_those_of_a_full_count(spark, top, first_reach):
     assert sorted(map(tuple, got.collect())) == expected
 
 
+def test_rare_pairs_are_dropped_by_their_hashes(spark):
+    # made-up words: one frequent pair among many pairs that occur once
+    rows = [("en", f"solid state w{i % 40} x{i // 40}") for i in range(1600)]
+    texts = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    words = phrases.word_counts(texts, 8).filter("phrase != ''")
+    frequent = phrases._bit_field(words.select(phrases._hash("phrase").alias("hash")))
+    pairs = sum((Counter(zip(t.split(), t.split()[1:])) for _, t in rows), Counter())
+    often = {" ".join(p): n for p, n in pairs.items() if n >= 50}
+    assert len(pairs) > 1600 and len(often) == 1
+    assert phrases.likely_pairs(texts, frequent, 50).count() == 1
+    got = phrases.phrase_counts(texts, words, words, None, 50).collect()
+    assert {r["phrase"]: r["n"] for r in got} == often
+
+
 def test_phrases_of_odd_documents(spark):
     docs = documents(spark)
     assert sorted(map(tuple, phrases.best_phrases(docs, least=3).collect())) == plain_phrases([(r["lang"], r["text"]) for r in docs.collect()], 2000, 3)
