@@ -188,3 +188,18 @@ def test_pairs_are_never_broadcast_to_their_ranks(spark, capsys):
     plan = capsys.readouterr().out
     assert plan.count("SortMergeJoin [factor#") == 2 and "BroadcastHashJoin [factor#" not in plan
     assert {r["factor"]: round(r["spearman"], 6) for r in corr.collect()}["a"] == -1.0
+
+
+def test_rank_sum_reads_its_observations_once(spark):
+    from fabscope.operators.rank_sum import rank_sum_test
+
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def value(i):
+        read.add(1)
+        return float(i)
+
+    obs = spark.range(12).select(F.lit("m").alias("module"), F.concat(F.lit("t"), F.col("id") % 2).alias("tool"), value.asNondeterministic()("id").alias("v"))
+    assert rank_sum_test(obs, "module", "tool", "v").count() == 2
+    assert read.value == 12
